@@ -34,7 +34,7 @@ def int_div(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     num, den = _col(numerator), _col(denominator)
     # num - num % den is an exact multiple of den, so the decimal quotient is
     # an exact integer at any magnitude (a double would lose digits past 2^53).
-    exact = (num - F.try_remainder(num, den)).cast("decimal(38,0)") / den.cast("decimal(38,0)")
+    exact = (num - num % den).cast("decimal(38,0)") / den.cast("decimal(38,0)")
     return F.when(den != 0, exact.cast("long"))
 
 

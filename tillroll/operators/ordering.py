@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll import session
+
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 16_384
 SAMPLES_PER_BUCKET = 40
@@ -243,14 +245,18 @@ def plan_buckets(df: DataFrame, keys: list[SortKey], *, n_rows: int | None = Non
 # public operators
 
 def with_running_sums(df: DataFrame, keys: list[SortKey], sums: dict[str, str | None], *,
-                      rows_per_bucket: int = ROWS_PER_BUCKET, n_rows: int | None = None
-                      ) -> tuple[DataFrame, dict[str, int]]:
+                      rows_per_bucket: int = ROWS_PER_BUCKET, n_rows: int | None = None,
+                      materialize: bool = False) -> tuple[DataFrame, dict[str, int]]:
     """Add running sums over the total order ``keys``.
 
     ``sums`` maps an output column to a non-NULL numeric input column, or to
     None for a running row count (the 1-based row number).  Returns the new
-    DataFrame and the grand total of each sum (Python ints).
+    DataFrame and the grand total of each sum (Python ints).  ``materialize``
+    checkpoints ``df`` first: worth it when ``df`` is an aggregate of a much
+    larger input, which the planning jobs would otherwise recompute.
     """
+    if materialize:
+        df = session.materialize(df)
     plan = plan_buckets(df, keys, n_rows=n_rows, rows_per_bucket=rows_per_bucket)
     weights = {out: (F.lit(1).cast("long") if src is None else F.col(src).cast("long"))
                for out, src in sums.items()}
@@ -278,10 +284,11 @@ def with_running_sums(df: DataFrame, keys: list[SortKey], sums: dict[str, str |
 
 
 def with_row_number(df: DataFrame, keys: list[SortKey], out: str, *,
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+                    rows_per_bucket: int = ROWS_PER_BUCKET, materialize: bool = False) -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``keys``.
     Returns the DataFrame and the row count."""
-    result, totals = with_running_sums(df, keys, {out: None}, rows_per_bucket=rows_per_bucket)
+    result, totals = with_running_sums(df, keys, {out: None}, rows_per_bucket=rows_per_bucket,
+                                       materialize=materialize)
     return result, totals[out]
 
 

@@ -30,7 +30,8 @@ def value_ranks(df: DataFrame, value: str, *, descending: bool = False, nulls_fi
     key = SortKey("__value", descending, nulls_first)
     counts = df.groupBy(F.col(value).alias("__value")).agg(F.count(F.lit(1)).alias("__count"))
     sums = {"__through": "__count", "__distinct": None}
-    ranked, totals = ordering.with_running_sums(counts, [key], sums, rows_per_bucket=rows_per_bucket)
+    ranked, totals = ordering.with_running_sums(counts, [key], sums, rows_per_bucket=rows_per_bucket,
+                                                materialize=True)
     n_rows = totals["__through"]
     cols = []
     if rank:

@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "tillroll", shuffle_
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -48,14 +49,24 @@ def shared_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tillroll-")
     sc.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    return sc.getCheckpointDir() or root
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root, unique per call."""
     return posixpath.join(shared_root(spark), "tillroll", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame that
+    reads it back, cutting its lineage.  Used for small aggregates that
+    several later jobs read, so the large input behind them is scanned once."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
