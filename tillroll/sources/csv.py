@@ -3,7 +3,8 @@
 Reading turns the usual "no value" texts into NULL.  Writing quotes values
 that hold commas, quotes or line breaks and doubles embedded quotes, so text
 survives a round trip unchanged; reading therefore enables multi-line records.
-Output is a folder of part files written in parallel.
+Output is a folder of part files written in parallel.  CSV has one spelling
+for an empty field, so an empty text reads back as NULL.
 """
 
 from __future__ import annotations
