@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll.operators import ordering
 from tillroll.operators.ordering import SortKey
 
@@ -38,6 +39,7 @@ def exact_quantiles(df: DataFrame, values: dict[str, Column], probs=QUARTILES, *
     long = _long_form(values, df)
     counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
     keys = [SortKey("name"), SortKey("value")]
+    counts = session.materialize(counts)
     cum, _ = ordering.with_running_sums(counts, keys, {"through": "n"}, rows_per_bucket=rows_per_bucket)
     per_name = {r["name"]: int(r["total"]) for r in counts.groupBy("name").agg(F.sum("n").alias("total")).collect()}
     start, offset = {}, 0

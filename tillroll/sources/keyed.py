@@ -9,6 +9,9 @@ removing them is left to the owner of the folder.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,22 +19,22 @@ from pyspark.sql import types as T
 from tillroll.operators.versions import latest_versions, merge_latest
 
 VERSION = "__version"
+_VERSION_DIR = re.compile(VERSION + r"=(\d+)(/|$)")
+
 
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers stored under ``root`` (empty if there is no table yet).
 
-def _exists(spark: SparkSession, root: str) -> bool:
+    Read from the partition folder names of the file listing; no job runs.
+    """
     try:
-        spark.read.parquet(root).select(VERSION).limit(1).collect()
-        return True
-    except Exception as exc:  # a missing folder is reported as an analysis error
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
         raise
-
-
-def versions(spark: SparkSession, root: str) -> list[int]:
-    if not _exists(spark, root):
-        return []
-    return sorted(r[0] for r in spark.read.parquet(root).select(VERSION).distinct().collect())
+    found = {int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m}
+    return sorted(found)
 
 
 def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int) -> DataFrame:
