@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll.functions import coalesce_default, day_diff, full_name, int_div
 from tillroll.operators import ordering, ranking
 from tillroll.operators.ordering import sort_keys
@@ -34,6 +35,8 @@ def customer_sales_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers ranked by total sales, highest first (NULL totals last)."""
     per = tables.orders(spark, tables_dir).groupBy("CustomerID").agg(
         F.sum("Sales").cast("long").alias("CustomerSales"))
+    # Stored once: the rank is computed from it and joined back onto it.
+    per = session.materialize(per)
     return ranking.value_ranks(per, "CustomerSales", descending=True, rank="CustomerRank")
 
 
@@ -52,7 +55,7 @@ def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     get NULL figures.
     """
     o = tables.orders(spark, tables_dir)
-    per = customer_totals(o).select("CustomerID", "TotalSales", "LastOrderDate")
+    per = session.materialize(customer_totals(o).select("CustomerID", "TotalSales", "LastOrderDate"))
     ranked = ranking.value_ranks(per, "TotalSales", descending=True, rank="CustomerRank")
     ranked = ranked.withColumn("CustomerSegments", segment("TotalSales"))
     c = tables.customers(spark, tables_dir).select("CustomerID", "FirstName", "LastName")
@@ -84,6 +87,7 @@ def customer_loyalty_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     o = tables.orders(spark, tables_dir)
     per = o.groupBy("CustomerID").agg(
         int_div(day_diff(F.min("OrderDate"), F.max("OrderDate")), F.count(F.lit(1)) - 1).alias("AvgDays"))
+    per = session.materialize(per)
     return ranking.value_ranks(per, "AvgDays", descending=False, nulls_first=False, rank="CustomerRank")
 
 
