@@ -2,6 +2,7 @@
 stays inside Spark's built-in expressions, so plans keep whole-stage codegen."""
 
 from tillroll.functions.columns import (
+    bands,
     coalesce_default,
     day_diff,
     full_name,
@@ -15,6 +16,6 @@ from tillroll.functions.columns import (
 )
 
 __all__ = [
-    "coalesce_default", "day_diff", "full_name", "int_div", "month_name", "month_number", "month_start",
+    "bands", "coalesce_default", "day_diff", "full_name", "int_div", "month_name", "month_number", "month_start",
     "percent_change", "seconds_since_epoch", "year_diff",
 ]

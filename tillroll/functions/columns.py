@@ -23,6 +23,19 @@ def full_name(first: ColumnOrName, last: ColumnOrName, sep: str = " ") -> Column
     return F.concat(F.coalesce(_col(first), F.lit("")), F.lit(sep), F.coalesce(_col(last), F.lit("")))
 
 
+def bands(c: ColumnOrName, thresholds: list[tuple[object, str]], default: str | None = None) -> Column:
+    """Label by the first threshold the value is strictly above, checked in the
+    given order; anything else (NULL included) gets ``default``."""
+    col = _col(c)
+    expr = None
+    for threshold, label in thresholds:
+        expr = (F.when(col > threshold, F.lit(label)) if expr is None
+                else expr.when(col > threshold, F.lit(label)))
+    if expr is None:
+        return F.lit(default)
+    return expr.otherwise(F.lit(default))
+
+
 def coalesce_default(c: ColumnOrName, default) -> Column:
     """Replace NULL with ``default``."""
     return F.coalesce(_col(c), F.lit(default))

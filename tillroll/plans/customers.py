@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import session
-from tillroll.functions import coalesce_default, day_diff, full_name, int_div
-from tillroll.operators import ordering, ranking
+from tillroll.functions import bands, coalesce_default, day_diff, full_name, int_div
+from tillroll.operators import ordering, ranking, relations
 from tillroll.operators.ordering import sort_keys
 from tillroll.sources import tables
 
@@ -42,9 +42,7 @@ def customer_sales_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment(total: str, high: int = SEGMENT_HIGH, medium: int = SEGMENT_MEDIUM):
     """'High' above ``high``, 'Medium' above ``medium``, else (NULL too) 'Low'."""
-    return (F.when(F.col(total) > high, F.lit("High"))
-            .when(F.col(total) > medium, F.lit("Medium"))
-            .otherwise(F.lit("Low")))
+    return bands(total, [(high, "High"), (medium, "Medium")], "Low")
 
 
 def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +122,8 @@ def customer_full_name_score(spark: SparkSession, tables_dir: str, bonus: int =
 def orders_of_german_customers(spark: SparkSession, tables_dir: str, country: str = "Germany") -> DataFrame:
     """Orders whose customer's Country is exactly ``country``."""
     o = tables.orders(spark, tables_dir)
-    c = tables.customers(spark, tables_dir).where(F.col("Country") == country).select(
-        F.col("CustomerID").alias("__cid"))
-    return o.join(c, o["CustomerID"] == c["__cid"], "left_semi")
+    c = tables.customers(spark, tables_dir).where(F.col("Country") == country)
+    return relations.in_subquery(o, "CustomerID", c, "CustomerID")
 
 
 def distinct_person_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import full_name, year_diff
-from tillroll.operators import hierarchy, joins
+from tillroll.operators import hierarchy, joins, relations
 from tillroll.sources import tables
 
 EMPLOYEE_COLUMNS = [f.name for f in tables.EMPLOYEES_SCHEMA.fields]
@@ -64,23 +64,16 @@ def _gender(e: DataFrame, value: str) -> DataFrame:
 
 def female_paid_above_any_male(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Female employees paid more than at least one male employee
-    (``Salary > ANY (male salaries)``): above the lowest male salary."""
+    (``Salary > ANY (male salaries)``)."""
     e = tables.employees(spark, tables_dir)
-    lowest = _gender(e, "M").select(F.min("Salary")).scalar()
-    return _gender(e, "F").where(F.col("Salary") > lowest).select(*EMPLOYEE_COLUMNS)
+    return relations.greater_than_any(_gender(e, "F"), "Salary", _gender(e, "M"), "Salary").select(*EMPLOYEE_COLUMNS)
 
 
 def female_paid_above_all_male(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Female employees paid more than every male employee
-    (``Salary > ALL (male salaries)``): with no male rows every row passes; a
-    NULL male salary makes the comparison unknown, so no row passes."""
+    (``Salary > ALL (male salaries)``)."""
     e = tables.employees(spark, tables_dir)
-    males = _gender(e, "M").agg(F.count(F.lit(1)).alias("n"), F.count("Salary").alias("nn"),
-                                F.max("Salary").alias("hi"))
-    stats = males.select(F.struct("n", "nn", "hi")).scalar()
-    passes = (stats.getField("n") == 0) | ((stats.getField("n") == stats.getField("nn"))
-                                           & (F.col("Salary") > stats.getField("hi")))
-    return _gender(e, "F").where(passes).select(*EMPLOYEE_COLUMNS)
+    return relations.greater_than_all(_gender(e, "F"), "Salary", _gender(e, "M"), "Salary").select(*EMPLOYEE_COLUMNS)
 
 
 def salesperson_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,8 +128,9 @@ def retail_monthly_sales_for_year(spark: SparkSession, tables_dir: str, year: in
     start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     in_year = (F.col("Date") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")) & (
         F.col("Date") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
+    # At most 12 rows, returned in month order for plotting.
     return (df.where(in_year).groupBy(F.month("Date").alias("Month"))
-            .agg(F.sum("Sales").alias("Sales")))
+            .agg(F.sum("Sales").alias("Sales")).orderBy("Month"))
 
 
 def retail_monthly_sales_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
