@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from tillroll import session
 
+# Rows per bucket when the caller gives no size (read at call time).
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 16_384
 SAMPLES_PER_BUCKET = 40
@@ -211,11 +212,12 @@ def _key_types(df: DataFrame, keys: list[SortKey]) -> list[T.DataType]:
 
 
 def plan_buckets(df: DataFrame, keys: list[SortKey], *, n_rows: int | None = None,
-                 rows_per_bucket: int = ROWS_PER_BUCKET, payload: list[str] = (),
+                 rows_per_bucket: int | None = None, payload: list[str] = (),
                  lower_inclusive: bool = True) -> Bucketing:
     """Choose cut points for ``df`` ordered by ``keys`` (which must be unique)."""
     n = df.count() if n_rows is None else n_rows
-    wanted = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
+    wanted = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, per_bucket))))
     plan = Bucketing(keys, n, lower_inclusive=lower_inclusive)
     if wanted <= 1:
         return plan
@@ -245,7 +247,7 @@ def plan_buckets(df: DataFrame, keys: list[SortKey], *, n_rows: int | None = Non
 # public operators
 
 def with_running_sums(df: DataFrame, keys: list[SortKey], sums: dict[str, str | None], *,
-                      rows_per_bucket: int = ROWS_PER_BUCKET, n_rows: int | None = None,
+                      rows_per_bucket: int | None = None, n_rows: int | None = None,
                       materialize: bool = False) -> tuple[DataFrame, dict[str, int]]:
     """Add running sums over the total order ``keys``.
 
@@ -284,7 +286,7 @@ def with_running_sums(df: DataFrame, keys: list[SortKey], sums: dict[str, str |
 
 
 def with_row_number(df: DataFrame, keys: list[SortKey], out: str, *,
-                    rows_per_bucket: int = ROWS_PER_BUCKET, materialize: bool = False) -> tuple[DataFrame, int]:
+                    rows_per_bucket: int | None = None, materialize: bool = False) -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``keys``.
     Returns the DataFrame and the row count."""
     result, totals = with_running_sums(df, keys, {out: None}, rows_per_bucket=rows_per_bucket,
@@ -306,7 +308,7 @@ def ntile_of(row_number: Column, n_rows: int, tiles: int) -> Column:
 
 def with_neighbours(df: DataFrame, keys: list[SortKey], values: dict[str, str], *, direction: str = "next",
                     group: list[str] = (), exists: str | None = None,
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int | None = None) -> DataFrame:
     """Add the values of the next (``direction="next"``) or previous row.
 
     ``values`` maps an input column to its output column.  With ``group`` (the

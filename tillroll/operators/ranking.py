@@ -19,7 +19,7 @@ from tillroll.operators.ordering import SortKey
 
 def value_ranks(df: DataFrame, value: str, *, descending: bool = False, nulls_first: bool | None = None,
                 rank: str | None = None, dense_rank: str | None = None, cume_dist: str | None = None,
-                rows_per_bucket: int = ordering.ROWS_PER_BUCKET,
+                rows_per_bucket: int | None = None,
                 max_broadcast_rows: int = joins.BROADCAST_ROWS) -> DataFrame:
     """Add rank columns ordered by ``value`` (ties share a rank).
 

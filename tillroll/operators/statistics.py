@@ -34,7 +34,7 @@ def _long_form(values: dict[str, Column], df: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, values: dict[str, Column], probs=QUARTILES, *,
-                    rows_per_bucket: int = ordering.ROWS_PER_BUCKET) -> dict[str, list[float | None]]:
+                    rows_per_bucket: int | None = None) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of several columns, computed together."""
     long = _long_form(values, df)
     counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -87,7 +87,7 @@ def exact_quantiles(df: DataFrame, values: dict[str, Column], probs=QUARTILES, *
 
 
 def describe(df: DataFrame, values: dict[str, Column], *, no_std: tuple[str, ...] = (), approximate: bool = False,
-             rows_per_bucket: int = ordering.ROWS_PER_BUCKET) -> DataFrame:
+             rows_per_bucket: int | None = None) -> DataFrame:
     """One row per named column: Count, Mean, Std, Min, Q25, Q50, Q75, Max.
 
     ``values`` maps output names to numeric expressions over ``df``; names in
