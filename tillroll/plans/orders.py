@@ -3,8 +3,9 @@ shipping durations and monthly summaries.
 
 Every function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 Totals "over" a group are computed as a grouped aggregate joined back (partial
-aggregation keeps hot products or customers cheap); orderings over the whole
-table use :mod:`tillroll.operators.ordering`, never a single-partition window.
+aggregation keeps hot products or customers cheap); orderings of all orders
+use :mod:`tillroll.operators.ordering`.  Plain windows appear only over small
+aggregates (one row per month or per day).
 """
 
 from __future__ import annotations
@@ -234,6 +235,17 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_totals(tables.orders(spark, tables_dir))
 
 
+def order_status_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and sales per calendar month and OrderStatus (NULL is a status of
+    its own), with the status's share of the month's orders in percent."""
+    o = tables.orders(spark, tables_dir)
+    per = o.groupBy(month_start("OrderDate").alias("OrderMonth"), "OrderStatus").agg(
+        F.count(F.lit(1)).cast("long").alias("Orders"), F.sum("Sales").cast("long").alias("TotalSales"))
+    # One row per (month, status): the month total is a window over the small aggregate.
+    month_orders = F.sum("Orders").over(Window.partitionBy("OrderMonth"))
+    return per.withColumn("OrderShare", F.round(F.col("Orders") * 100.0 / month_orders, 1))
+
+
 def monthly_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales with the running total from the first month."""
     months = monthly_totals(tables.orders(spark, tables_dir)).select("OrderMonth", "TotalSales")

@@ -138,6 +138,14 @@ def retail_monthly_sales_2023(spark: SparkSession, tables_dir: str) -> DataFrame
     return retail_monthly_sales_for_year(spark, tables_dir, 2023)
 
 
+def retail_monthly_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and rows per calendar year and month number: the monthly chart's
+    data for every year at once, so years can be drawn side by side."""
+    df = cleaned(spark, tables_dir)
+    return df.groupBy(F.year("Date").alias("Year"), F.month("Date").alias("Month")).agg(
+        F.sum("Sales").alias("Sales"), F.count(F.lit(1)).cast("long").alias("Transactions"))
+
+
 def retail_segment_gender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Female and male rows per customer segment (0 when absent)."""
     df = cleaned(spark, tables_dir)
