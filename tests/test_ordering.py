@@ -6,6 +6,8 @@ inputs include NULL keys, ties and one key value holding a third of the rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import random
 
 import pytest
@@ -123,3 +125,18 @@ def test_no_single_partition_window_when_bucketed(skewed, capsys):
     got.explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "SinglePartition" not in plan
+
+
+def test_row_number_over_timestamps_decimals_and_doubles(spark):
+    rows = []
+    for i in range(400):
+        ts = None if i % 37 == 0 else dt.datetime(2024, 1, 1, 0, 0, 0) + dt.timedelta(seconds=i % 50, microseconds=i * 7)
+        dec = None if i % 41 == 0 else decimal.Decimal(i % 13) / decimal.Decimal(7)
+        dbl = [float("nan"), float("inf"), -0.0, 0.0, -1.5, None][i % 6] if i % 5 == 0 else float(i % 9)
+        rows.append((i, ts, dec, dbl))
+    df = spark.createDataFrame(rows, "id long, ts timestamp_ntz, dec decimal(20,6), dbl double")
+    for spec in (["ts desc", "id"], ["dec", "dbl desc", "id"], ["dbl asc nulls last", "ts", "id desc"]):
+        keys = sort_keys(*spec)
+        got, _ = ordering.with_row_number(df, keys, "rn", rows_per_bucket=11)
+        native = df.withColumn("rn2", F.row_number().over(Window.orderBy(*[k.order() for k in keys])))
+        assert _mismatches(got, native, "id", "rn", "rn2") == 0, spec

@@ -26,8 +26,8 @@ points are real rows of the input and are looked up again in the final job.
 
 from __future__ import annotations
 
-import datetime as _dt
 import decimal as _decimal
+import json
 import math
 from dataclasses import dataclass, field
 
@@ -88,49 +88,51 @@ def sort_keys(*specs: str | SortKey) -> list[SortKey]:
 # ---------------------------------------------------------------------------
 # literals
 
-def sql_literal(value, dtype: T.DataType) -> str:
-    """A SQL literal of ``value`` with exactly the type ``dtype``."""
-    type_name = dtype.simpleString()
+_JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+                 "allowNonNumericNumbers": "true"}
+
+
+def _json_token(value, dtype: T.DataType) -> str:
+    """``value`` as a JSON token that ``from_json`` reads back exactly as ``dtype``."""
     if value is None:
-        return f"CAST(NULL AS {type_name})"
-    if isinstance(dtype, T.StringType):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
+        return "null"
     if isinstance(dtype, T.BooleanType):
         return "true" if value else "false"
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return f"CAST({int(value)} AS {type_name})"
+        return str(int(value))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         if math.isnan(value):
-            text = "NaN"
-        elif math.isinf(value):
-            text = "Infinity" if value > 0 else "-Infinity"
-        else:
-            text = repr(float(value))
-        return f"CAST('{text}' AS {type_name})"
+            return "NaN"
+        if math.isinf(value):
+            return "Infinity" if value > 0 else "-Infinity"
+        return repr(float(value))
     if isinstance(dtype, T.DecimalType):
-        return f"CAST('{_decimal.Decimal(value)}' AS {type_name})"
+        return str(_decimal.Decimal(value))
+    if isinstance(dtype, T.StringType):
+        return json.dumps(value)
     if isinstance(dtype, T.DateType):
-        return f"DATE'{value.isoformat()}'"
+        return json.dumps(value.isoformat())
     if isinstance(dtype, T.TimestampNTZType):
-        assert isinstance(value, _dt.datetime)
-        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
-    raise TypeError(f"sort keys of type {type_name} are not supported")
+        return json.dumps(value.isoformat(sep=" "))
+    raise TypeError(f"sort keys of type {dtype.simpleString()} are not supported")
 
 
 def _struct_array_literal(rows: list[tuple], names: list[str], types: list[T.DataType]) -> Column:
-    """An array literal of structs ``{names[i]: row[i]}``, built in one SQL expression."""
-    def one(row):
-        parts = ", ".join(f"'{n}', {sql_literal(v, t)}" for n, v, t in zip(names, row, types))
-        return f"named_struct({parts})"
-    if not rows:
-        parts = ", ".join(f"'{n}', {sql_literal(None, t)}" for n, t in zip(names, types))
-        return F.expr(f"slice(array(named_struct({parts})), 1, 0)")
-    return F.expr("array(" + ", ".join(one(r) for r in rows) + ")")
+    """An array literal of structs ``{names[i]: row[i]}``.
+
+    Written as one JSON string and read with ``from_json``; Spark folds that
+    into a constant while planning, so even thousands of entries cost one
+    small string in the query instead of thousands of expressions.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(n, t) for n, t in zip(names, types)]))
+    text = "[" + ",".join(
+        "{" + ",".join(f"{json.dumps(n)}:{_json_token(v, t)}" for n, v, t in zip(names, row, types)) + "}"
+        for row in rows) + "]"
+    return F.from_json(F.lit(text), schema, _JSON_OPTIONS)
 
 
 def long_array_literal(values: list[int]) -> Column:
-    return F.expr("array(" + ", ".join(f"CAST({int(v)} AS BIGINT)" for v in values) + ")")
+    return F.from_json(F.lit("[" + ",".join(str(int(v)) for v in values) + "]"), T.ArrayType(T.LongType()))
 
 
 # ---------------------------------------------------------------------------
