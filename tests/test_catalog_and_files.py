@@ -60,7 +60,9 @@ def test_current_state_upsert_is_idempotent_and_live_wins_ties(spark, tmp_path):
     by_id = {r["OrderID"]: r for r in first}
     assert by_id[1]["OrderStatus"] == "Closed"  # newer archive version replaces the live row
     assert len(by_id) == 8
-    assert keyed.versions(spark, root) == [1, 2, 3]
+    # one folder per key bucket, however often the table is upserted
+    folders = {f.split(keyed.BUCKET + "=")[1].split("/")[0] for f in spark.read.parquet(root).inputFiles()}
+    assert 0 < len(folders) <= 8
 
 
 def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):

@@ -74,7 +74,7 @@ def test_latest_versions_stream_equals_batch(spark, odd, work):
     _feed(list(reversed(files))[3:], source)
     jobs.start_latest_versions(file_stream(spark, source, tables.ORDERS_SCHEMA, max_files_per_trigger=1),
                                root).awaitTermination()
-    got, _ = keyed.read_current(spark, os.path.join(root, "table"), tables.ORDERS_SCHEMA)
+    got = keyed.read_table(spark, os.path.join(root, "table"), tables.ORDERS_SCHEMA)
     expected = archive.archive_latest_versions(spark, odd)
     assert_same_bag(got.columns, got.collect(), expected.columns, expected.collect(), "upsert stream")
 

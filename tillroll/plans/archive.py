@@ -32,11 +32,10 @@ def orders_union_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_current_state(spark: SparkSession, live: DataFrame, archive: DataFrame, root: str) -> DataFrame:
     """Upsert ``archive`` versions into a stored current-orders table at
     ``root`` seeded with ``live``; a live row wins a tie on CreationTime."""
-    if not keyed.versions(spark, root):
+    if keyed.read_table(spark, root, live.schema) is None:
         keyed.upsert_latest(spark, root, live, "OrderID", "CreationTime")
     keyed.upsert_latest(spark, root, archive, "OrderID", "CreationTime")
-    current, _ = keyed.read_current(spark, root, live.schema)
-    return current
+    return keyed.read_table(spark, root, live.schema)
 
 
 def orders_current_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

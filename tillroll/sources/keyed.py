@@ -1,76 +1,66 @@
 """A stored table keyed by one column, upserted with "newest version wins".
 
-The table is a Parquet folder partitioned by a version number; each upsert
-writes the merged table as the next version and readers take the highest.
-Writing version ``n`` again (a retried micro-batch) overwrites only that
-partition, so an upsert can be repeated safely.  Old versions stay readable;
-removing them is left to the owner of the folder.
+The table is a Parquet folder partitioned into hash buckets of the key.  An
+upsert reads only the buckets its keys fall in, merges them with the new rows
+(a row is replaced only by a strictly newer version), stores the merge in the
+shared checkpoint folder and then overwrites just those bucket partitions.
+Untouched buckets are not read or written, and the folder does not grow with
+the number of upserts.
+
+Merging is idempotent: applying the same rows again changes nothing.  So a
+retried micro-batch, or a retry after a job failed half way through replacing
+buckets, ends in the same table.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll import session
 from tillroll.operators.versions import latest_versions, merge_latest
 
-VERSION = "__version"
-_VERSION_DIR = re.compile(VERSION + r"=(\d+)(/|$)")
+BUCKET = "__key_bucket"
+DEFAULT_BUCKETS = 256
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers stored under ``root`` (empty if there is no table yet).
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
 
-    Read from the partition folder names of the file listing; no job runs.
-    """
+
+def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The stored rows (without the bucket column), or None if nothing is stored."""
     try:
-        files = spark.read.parquet(root).inputFiles()
+        files = spark.read.schema(_with_bucket(schema)).parquet(root).inputFiles()
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return []
+            return None
         raise
-    found = {int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m}
-    return sorted(found)
-
-
-def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.IntegerType())])
-    return (spark.read.schema(full).parquet(root).where(F.col(VERSION) == version).drop(VERSION))
-
-
-def read_current(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
-                 ) -> tuple[DataFrame | None, int]:
-    """The newest stored version (below ``before`` if given) and its number (0 if none)."""
-    found = [v for v in versions(spark, root) if before is None or v < before]
-    if not found:
-        return None, 0
-    return read_version(spark, root, schema, found[-1]), found[-1]
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    (df.withColumn(VERSION, F.lit(version).cast("int")).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(VERSION).parquet(root))
+    if not files:
+        return None
+    return spark.read.schema(_with_bucket(schema)).parquet(root).drop(BUCKET)
 
 
 def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, version_col: str, *,
-                  as_version: int | None = None) -> int:
-    """Merge ``updates`` into the table at ``root``: insert new keys, replace a
-    row only by a strictly newer ``version_col``.  Returns the version written.
-
-    ``as_version`` pins the version number (a micro-batch id); the merge then
-    starts from the newest version below it, so a retried batch gives the same
-    result.
-    """
-    current, number = read_current(spark, root, updates.schema, before=as_version)
-    target = as_version if as_version is not None else number + 1
-    if current is None:
+                  buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``updates`` into the table at ``root``: insert new keys and replace
+    a row only by a strictly newer ``version_col``."""
+    touched = [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]  # at most ``buckets``
+    if not touched:
+        return
+    if read_table(spark, root, updates.schema) is None:
         merged = latest_versions(updates, key, version_col)
     else:
-        merged = merge_latest(current, updates, key, version_col)
-    write_version(merged, root, target)
-    return target
+        old = (spark.read.schema(_with_bucket(updates.schema)).parquet(root)
+               .where(F.col(BUCKET).isin(touched)).drop(BUCKET))
+        merged = merge_latest(old, updates, key, version_col)
+    # Stored first, so the overwrite below does not read the files it replaces.
+    merged = session.materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)))
+    (merged.repartition(max(1, len(touched)), BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))

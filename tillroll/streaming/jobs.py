@@ -6,7 +6,7 @@ where it left off without losing or repeating rows:
 * ``ingest_orders``: append orders to a Parquet table (the file sink's commit
   log makes the output exactly-once);
 * ``monthly_summary_stream``: running monthly totals kept in the state store,
-  changed months upserted into a stored table after each micro-batch;
+  changed months upserted (newest micro-batch wins) into a stored table;
 * ``latest_versions_stream``: archive versions upserted into a table keyed by
   OrderID, newest version winning;
 * ``clean_retail_stream``: the retail cleaning per micro-batch, with streaming
@@ -88,7 +88,7 @@ def start_monthly_summary(stream: DataFrame, root: str, *, available_now: bool =
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("__batch", F.lit(batch_id).cast("long"))
-        keyed.upsert_latest(batch.sparkSession, table, changed, "OrderMonth", "__batch", as_version=batch_id + 1)
+        keyed.upsert_latest(batch.sparkSession, table, changed, "OrderMonth", "__batch")
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
@@ -99,7 +99,7 @@ def read_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
         T.StructField("OrderMonth", T.DateType()), T.StructField("TotalSales", T.LongType()),
         T.StructField("TotalOrders", T.LongType()), T.StructField("TotalQuantities", T.LongType()),
         T.StructField("__batch", T.LongType())])
-    current, _ = keyed.read_current(spark, _paths(root)[0], schema)
+    current = keyed.read_table(spark, _paths(root)[0], schema)
     if current is None:
         return spark.createDataFrame([], schema).drop("__batch")
     return current.drop("__batch")
@@ -121,13 +121,13 @@ def start_latest_versions(stream: DataFrame, root: str, *, available_now: bool =
                           interval: str | None = None) -> StreamingQuery:
     """Upsert each micro-batch of versions into the table keyed by OrderID.
 
-    The batch id pins the table version written, so a replayed batch rewrites
-    the same version from the same predecessor.
+    The merge is idempotent, so a micro-batch replayed after a failure leaves
+    the same table.
     """
     table, checkpoint = _paths(root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert_latest(batch.sparkSession, table, batch, "OrderID", "CreationTime", as_version=batch_id + 1)
+        keyed.upsert_latest(batch.sparkSession, table, batch, "OrderID", "CreationTime")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, interval).start()
@@ -139,7 +139,7 @@ def archive_stream_upsert_latest(spark: SparkSession, tables_dir: str, root: str
     root = root or session.fresh_dir(spark, "archive_stream_upsert_latest")
     stream = table_stream(spark, tables_dir, "shop_orders_archive", max_files_per_trigger=max_files_per_trigger)
     start_latest_versions(stream, root).awaitTermination()
-    current, _ = keyed.read_current(spark, _paths(root)[0], tables.ORDERS_SCHEMA)
+    current = keyed.read_table(spark, _paths(root)[0], tables.ORDERS_SCHEMA)
     if current is None:
         return spark.createDataFrame([], tables.ORDERS_SCHEMA)
     return current.select(*tables.ORDER_COLUMNS)
