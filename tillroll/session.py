@@ -12,6 +12,7 @@ import posixpath
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -68,7 +69,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a DataFrame that
-    reads it back, cutting its lineage.  Used for small aggregates that
-    several later jobs read, so the large input behind them is scanned once."""
+    reads it back, cutting its lineage.  Used for aggregates that several
+    later jobs read, so the larger input behind them is processed once.
+
+    The rows are persisted (memory, spilling to disk) while the checkpoint is
+    written, so they are computed once rather than once per job.
+    """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

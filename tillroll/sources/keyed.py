@@ -1,6 +1,8 @@
 """A stored table keyed by one column, upserted with "newest version wins".
 
-The table is a Parquet folder partitioned into hash buckets of the key.  An
+The table is a Parquet folder partitioned into hash buckets of the key (the
+bucket count is chosen from the first upsert's size and kept in the folder
+names).  An
 upsert reads only the buckets its keys fall in, merges them with the new rows
 (a row is replaced only by a strictly newer version), stores the merge in the
 shared checkpoint folder and then overwrites just those bucket partitions.
@@ -14,6 +16,8 @@ buckets, ends in the same table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,38 +27,59 @@ from tillroll import session
 from tillroll.operators.versions import latest_versions, merge_latest
 
 BUCKET = "__key_bucket"
-DEFAULT_BUCKETS = 256
+# Target rows per bucket when a table is created; the bucket count is then
+# fixed for the table's life and recorded in its partition folder names.
+ROWS_PER_KEY_BUCKET = 5_000_000
+MAX_BUCKETS = 4096
+_BUCKETS_IN_NAME = re.compile(BUCKET + r"=\d+-of-(\d+)")
 
 
 def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    """Partition value ``'<bucket>-of-<buckets>'`` of a key (hash bucket)."""
+    return F.format_string(f"%05d-of-{buckets:05d}", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
 
 def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    return T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.StringType())])
 
 
-def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The stored rows (without the bucket column), or None if nothing is stored."""
+def _files(spark: SparkSession, root: str, schema: T.StructType) -> list[str]:
     try:
-        files = spark.read.schema(_with_bucket(schema)).parquet(root).inputFiles()
+        return spark.read.schema(_with_bucket(schema)).parquet(root).inputFiles()
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+            return []
         raise
-    if not files:
+
+
+def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The stored rows (without the bucket column), or None if nothing is stored."""
+    if not _files(spark, root, schema):
         return None
     return spark.read.schema(_with_bucket(schema)).parquet(root).drop(BUCKET)
 
 
 def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, version_col: str, *,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
+                  buckets: int | None = None) -> None:
     """Merge ``updates`` into the table at ``root``: insert new keys and replace
-    a row only by a strictly newer ``version_col``."""
+    a row only by a strictly newer ``version_col``.
+
+    A new table gets ``buckets`` hash buckets (by default one per
+    ``ROWS_PER_KEY_BUCKET`` rows of the first upsert); an existing table keeps
+    the count recorded in its folder names.
+    """
+    files = _files(spark, root, updates.schema)
+    if files:
+        found = {int(m.group(1)) for f in files for m in [_BUCKETS_IN_NAME.search(f)] if m}
+        if len(found) != 1:
+            raise ValueError(f"{root} does not hold one consistently bucketed table")
+        buckets = found.pop()
+    elif buckets is None:
+        buckets = min(MAX_BUCKETS, max(1, -(-updates.count() // ROWS_PER_KEY_BUCKET)))
     touched = [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]  # at most ``buckets``
     if not touched:
         return
-    if read_table(spark, root, updates.schema) is None:
+    if not files:
         merged = latest_versions(updates, key, version_col)
     else:
         old = (spark.read.schema(_with_bucket(updates.schema)).parquet(root)
@@ -62,5 +87,5 @@ def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str,
         merged = merge_latest(old, updates, key, version_col)
     # Stored first, so the overwrite below does not read the files it replaces.
     merged = session.materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)))
-    (merged.repartition(max(1, len(touched)), BUCKET).write.mode("overwrite")
+    (merged.repartition(len(touched), BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
