@@ -22,8 +22,6 @@ from tillroll.operators.ordering import SortKey
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
 
-STAT_COLUMNS = ["Count", "Mean", "Std", "Min", "Q25", "Q50", "Q75", "Max"]
-
 
 def _long_form(values: dict[str, Column], df: DataFrame) -> DataFrame:
     """One row per (column name, non-NULL value) as doubles."""
