@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators import ordering, ranking
+from tillroll.operators import ordering, ranking, versions
 from tillroll.operators.ordering import sort_keys
 
 
@@ -140,3 +140,31 @@ def test_row_number_over_timestamps_decimals_and_doubles(spark):
         got, _ = ordering.with_row_number(df, keys, "rn", rows_per_bucket=11)
         native = df.withColumn("rn2", F.row_number().over(Window.orderBy(*[k.order() for k in keys])))
         assert _mismatches(got, native, "id", "rn", "rn2") == 0, spec
+
+
+@pytest.mark.parametrize("spec", [["grp", "d", "id"], ["grp desc", "val desc", "id"], ["txt", "id desc"]])
+def test_running_sums_restart_per_group(skewed, spec):
+    keys = sort_keys(*spec)
+    group = [keys[0].column]
+    weighted = skewed.withColumn("w", F.coalesce(F.col("val"), F.lit(1)))
+    got, _ = ordering.with_running_sums(weighted, keys, {"run": "w", "rn": None}, group=group, rows_per_bucket=53)
+    w = (Window.partitionBy(*group).orderBy(*[k.order() for k in keys])
+         .rowsBetween(Window.unboundedPreceding, 0))
+    native = weighted.withColumn("run2", F.sum("w").over(w)).withColumn("rn2", F.row_number().over(w))
+    assert _mismatches(got, native, "id", "run", "run2") == 0
+    assert _mismatches(got, native, "id", "rn", "rn2") == 0
+
+
+def test_numbered_versions_with_many_versions_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 37)
+    monkeypatch.setattr(versions, "COPY_CHUNK", 5)
+    rows = []
+    for v in range(120):  # one key with many versions, some copied many times
+        rows += [(1, v, f"s{v % 3}")] * (1 + (v % 4 == 0) * 11)
+    rows += [(2, 0, "a"), (2, 1, "b"), (3, 5, None), (3, 5, None), (None, 1, "x")]
+    df = spark.createDataFrame(rows, "k long, ver int, s string")
+    got = versions.numbered_versions(df, "k", "ver", "rn")
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(F.col("ver").desc())))
+    g = sorted((r["k"] or -1, r["ver"], r["s"] or "", r["rn"]) for r in got.collect())
+    e = sorted((r["k"] or -1, r["ver"], r["s"] or "", r["rn"]) for r in expected.collect())
+    assert g == e

@@ -249,42 +249,78 @@ def plan_buckets(df: DataFrame, keys: list[SortKey], *, n_rows: int | None = Non
 # public operators
 
 def with_running_sums(df: DataFrame, keys: list[SortKey], sums: dict[str, str | None], *,
-                      rows_per_bucket: int | None = None, n_rows: int | None = None,
+                      group: list[str] = (), rows_per_bucket: int | None = None, n_rows: int | None = None,
                       materialize: bool = False) -> tuple[DataFrame, dict[str, int]]:
     """Add running sums over the total order ``keys``.
 
     ``sums`` maps an output column to a non-NULL numeric input column, or to
-    None for a running row count (the 1-based row number).  Returns the new
-    DataFrame and the grand total of each sum (Python ints).  ``materialize``
+    None for a running row count (the 1-based row number).  With ``group``
+    (the leading sort columns) the sums restart for every group, like
+    ``SUM(...) OVER (PARTITION BY group ORDER BY ...)``; a group spanning
+    several buckets carries its sum across them.  Returns the new DataFrame
+    and the grand total of each sum (Python ints).  ``materialize``
     checkpoints ``df`` first: worth it when ``df`` is an aggregate of a much
     larger input, which the planning jobs would otherwise recompute.
     """
+    group = list(group)
+    assert [k.column for k in keys[: len(group)]] == group, "group columns must lead the sort keys"
     if materialize:
         df = session.materialize(df)
     plan = plan_buckets(df, keys, n_rows=n_rows, rows_per_bucket=rows_per_bucket)
     weights = {out: (F.lit(1).cast("long") if src is None else F.col(src).cast("long"))
                for out, src in sums.items()}
     bucketed = plan.assign(df, _key_types(df, keys))
-    per_bucket = (bucketed.groupBy(BUCKET)
-                  .agg(*[F.sum(w).alias(out) for out, w in weights.items()])
-                  .collect())
-    totals = {out: 0 for out in sums}
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    names = ["present"] + [f"g{i}" for i in range(len(group))]
+    types = [T.BooleanType()] + [fields[g] for g in group]
+    absent = (False, *([None] * len(group)))
+    # first[b]: group of the first row of bucket b (cut b-1); unknown for bucket 0.
+    first = [absent] + [(True, *c[: len(group)]) for c in plan.cuts]
+
+    def same_group(struct: Column) -> Column:
+        cond = struct.getField("present")
+        for i, g in enumerate(group):
+            cond = cond & F.col(g).eqNullSafe(struct.getField(f"g{i}"))
+        return F.coalesce(cond, F.lit(False))
+
+    aggs = [F.sum(w).alias(out) for out, w in weights.items()]
+    if group and plan.n_buckets > 1:
+        # Weight of the rows of each bucket that continue into the next bucket's first group.
+        bucketed = bucketed.withColumn("__next", F.element_at(_struct_array_literal(first[1:] + [absent], names, types),
+                                                              F.col(BUCKET) + 1))
+        aggs += [F.sum(F.when(same_group(F.col("__next")), w)).alias(f"__carry_{out}") for out, w in weights.items()]
+    per_bucket = bucketed.groupBy(BUCKET).agg(*aggs).collect()
     by_bucket = {r[BUCKET]: r for r in per_bucket}
+    totals = {out: 0 for out in sums}
     offsets = {out: [] for out in sums}
+    carries = {out: [] for out in sums}
     for b in range(plan.n_buckets):
         row = by_bucket.get(b)
         for out in sums:
             offsets[out].append(totals[out])
             totals[out] += int(row[out] or 0) if row is not None else 0
-    window = (Window.partitionBy(BUCKET).orderBy(*[k.order() for k in keys])
+            if group:
+                prev = by_bucket.get(b - 1)
+                into = int(prev[f"__carry_{out}"] or 0) if (b > 0 and prev is not None) else 0
+                through = carries[out][-1] if b > 1 and first[b - 1][1:] == first[b][1:] else 0
+                carries[out].append(into + through)
+    partition = [BUCKET] + group
+    window = (Window.partitionBy(*partition).orderBy(*[k.order() for k in keys])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out_df = bucketed
+    out_df = bucketed.drop("__next")
+    if group and plan.n_buckets > 1:
+        out_df = out_df.withColumn("__first", F.element_at(_struct_array_literal(first, names, types),
+                                                           F.col(BUCKET) + 1))
     for out, w in weights.items():
         local = F.row_number().over(window).cast("long") if sums[out] is None else F.sum(w).over(window)
         if plan.n_buckets > 1:
-            local = local + F.element_at(long_array_literal(offsets[out]), F.col(BUCKET) + 1)
+            if group:
+                carry = F.element_at(long_array_literal(carries[out]), F.col(BUCKET) + 1)
+                local = local + F.when(same_group(F.col("__first")), carry).otherwise(F.lit(0).cast("long"))
+            else:
+                local = local + F.element_at(long_array_literal(offsets[out]), F.col(BUCKET) + 1)
         out_df = out_df.withColumn(out, local)
-    return out_df.drop(BUCKET), totals
+    return out_df.drop(BUCKET, "__first"), totals
 
 
 def with_row_number(df: DataFrame, keys: list[SortKey], out: str, *,

@@ -6,9 +6,13 @@ A versioned table holds several rows per key that differ in a version column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import session
+from tillroll.operators import ordering
+from tillroll.operators.ordering import sort_keys
+
 # Versions whose copies exceed this many rows are numbered in chunks that are
 # spread over tasks, so one heavily copied row does not load a single task.
 COPY_CHUNK = 1_000_000
@@ -35,30 +39,37 @@ def numbered_versions(df: DataFrame, key: str, version: str, number: str = "rn")
     """Every row with its position ``number`` among the rows of its key, newest
     first (``ROW_NUMBER() OVER (PARTITION BY key ORDER BY version DESC)``).
 
-    Copies are counted once per distinct row first, so the window sorts one
-    row per version rather than every copy.  A row with ``c`` copies at
-    position ``s`` stands for positions ``s .. s+c-1``; they are generated by
-    ``explode``, in chunks spread over tasks when ``c`` is large.
+    Copies are counted once per distinct row first, and the distinct rows are
+    numbered with distributed running sums of their copy counts that restart
+    per key, so neither a heavily copied row nor a key with very many versions
+    lands in a single task.  A row with ``c`` copies at position ``s`` stands
+    for positions ``s .. s+c-1``; they are generated by ``explode``, in chunks
+    spread over tasks when ``c`` is large.
     """
     cols = df.columns
-    versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    window = Window.partitionBy(key).orderBy(F.col(version).desc())
-    before = F.coalesce(F.sum("__copies").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    versions = versions.withColumn("__start", before + 1)
-
-    small = versions.where(F.col("__copies") <= COPY_CHUNK)
-    small_rows = small.select(
-        F.explode(F.sequence(F.col("__start"), F.col("__start") + F.col("__copies") - 1)).alias(number), *cols)
-
-    large = versions.where(F.col("__copies") > COPY_CHUNK)
-    chunk_starts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / COPY_CHUNK).cast("long"))
-    chunks = (large.select("*", F.explode(chunk_starts).alias("__chunk"))
-              .repartition(key, "__chunk"))
-    lo = F.col("__start") + F.col("__chunk") * COPY_CHUNK
-    hi = F.least(lo + COPY_CHUNK - 1, F.col("__start") + F.col("__copies") - 1)
-    large_rows = chunks.select(F.explode(F.sequence(lo, hi)).alias(number), *cols)
-    return (small_rows.unionByName(large_rows)
-            .select(F.col(number).cast("int").alias(number), *cols))
+    versions = session.materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")))
+    most_copies = versions.agg(F.max("__copies")).collect()[0][0] or 0
+    # Distinct rows are unique on all columns, which settles ties on the version.
+    keys = sort_keys(key, f"{version} desc", *[c for c in cols if c not in (key, version)])
+    versions, _ = ordering.with_running_sums(versions, keys, {"__through": "__copies"}, group=[key])
+    versions = versions.withColumn("__start", F.col("__through") - F.col("__copies") + 1)
+
+    def expand(rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode(F.sequence(F.col("__start"), F.col("__start") + F.col("__copies") - 1))
+                           .alias(number), *cols)
+
+    if most_copies <= COPY_CHUNK:
+        out = expand(versions)
+    else:
+        large = versions.where(F.col("__copies") > COPY_CHUNK)
+        chunk_starts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / COPY_CHUNK).cast("long"))
+        chunks = (large.select("*", F.explode(chunk_starts).alias("__chunk"))
+                  .repartition(key, "__chunk"))
+        lo = F.col("__start") + F.col("__chunk") * COPY_CHUNK
+        hi = F.least(lo + COPY_CHUNK - 1, F.col("__start") + F.col("__copies") - 1)
+        large_rows = chunks.select(F.explode(F.sequence(lo, hi)).alias(number), *cols)
+        out = expand(versions.where(F.col("__copies") <= COPY_CHUNK)).unionByName(large_rows)
+    return out.select(F.col(number).cast("int").alias(number), *cols)
 
 
 def stale_versions(df: DataFrame, key: str, version: str, number: str = "rn") -> DataFrame:
