@@ -10,8 +10,10 @@ from tillroll.operators import joins, ranking
 from tillroll.operators.ordering import sort_keys
 from tillroll.sources import tables
 
-# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++):
+# 0.015 gives 2^13 registers, a standard error of about 1.2%, so a 5% error is
+# over four standard errors away, while the sketch stays small.
+DISTINCT_RSD = 0.015
 # Accuracy of percentile_approx: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
