@@ -168,3 +168,15 @@ def test_numbered_versions_with_many_versions_and_copies(spark, monkeypatch):
     g = sorted((r["k"] or -1, r["ver"], r["s"] or "", r["rn"]) for r in got.collect())
     e = sorted((r["k"] or -1, r["ver"], r["s"] or "", r["rn"]) for r in expected.collect())
     assert g == e
+
+
+def test_top_n_per_group_limits_before_the_shuffle(skewed, capsys):
+    keys = sort_keys("val desc nulls last", "id")
+    got = ranking.top_n_per_group(skewed, ["grp"], keys, 3, "pos")
+    got.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out
+    by_group = {}
+    for r in skewed.select("grp", "val", "id").collect():
+        by_group.setdefault(r["grp"], []).append((r["val"] is None, -(r["val"] or 0), r["id"]))
+    expected = {(g, sorted(rows)[i][2], i + 1) for g, rows in by_group.items() for i in range(min(3, len(rows)))}
+    assert {(r["grp"], r["id"], r["pos"]) for r in got.collect()} == expected

@@ -9,7 +9,7 @@ billion times is one row), ordered with the distributed running sums of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,3 +77,17 @@ def first_per_group(df: DataFrame, group: list[str], order: list[SortKey], colum
     picked = df.groupBy(*group).agg(best)
     return picked.select(*[F.col(g) if g in group else F.col("__best").getField(f"p_{g}").alias(g)
                            for g in columns])
+
+
+def top_n_per_group(df: DataFrame, group: list[str], order: list[SortKey], n: int, number: str) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered 1..n in ``number``
+    (``ROW_NUMBER() OVER (PARTITION BY group ORDER BY ...) <= n``).
+
+    Spark plans this filter with a partial group limit before the shuffle:
+    each task sorts its own split and sends on at most ``n`` rows per group,
+    so a group holding a large share of the rows still shuffles only ``n``
+    rows per task (for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``).
+    ``order`` should end with a unique key so the chosen rows are well defined.
+    """
+    window = Window.partitionBy(*group).orderBy(*[k.order() for k in order])
+    return df.withColumn(number, F.row_number().over(window)).where(F.col(number) <= n)
