@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import session
+
 # A side is broadcast only after it has been counted and found no larger than
 # this many rows; otherwise Spark shuffles both sides (and adaptive execution
 # splits skewed partitions).
@@ -29,9 +31,16 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
 
 
 def attach(detail: DataFrame, summary: DataFrame, keys: list[str], *, how: str = "left",
-           max_broadcast_rows: int = BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
+           max_broadcast_rows: int = BROADCAST_ROWS, known_rows: int | None = None,
+           materialize: bool = False) -> DataFrame:
     """Join ``summary`` (one row per key) back onto ``detail`` by ``keys``, NULL
-    matching NULL, keeping ``detail``'s columns first and the key columns once."""
+    matching NULL, keeping ``detail``'s columns first and the key columns once.
+
+    ``materialize`` stores ``summary`` first (it is usually an aggregate of the
+    detail rows), so sizing it and joining it do not aggregate twice.
+    """
+    if materialize:
+        summary = session.materialize(summary)
     renamed = summary
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__key_{k}")
@@ -45,8 +54,8 @@ def attach_group_aggregates(df: DataFrame, keys: list[str], aggregates: list[Col
     """Add per-group aggregates to every row, like ``agg(...) OVER (PARTITION BY keys)``.
 
     The aggregate runs with map-side partial aggregation, so a key holding a
-    large share of the rows costs no more than any other; the (small) result
-    is joined back instead of sorting all rows of a group in one task.
+    large share of the rows costs no more than any other; the result is stored
+    once and joined back instead of sorting all rows of a group in one task.
     """
     summary = df.groupBy(*keys).agg(*aggregates)
-    return attach(df, summary, keys, how="inner", max_broadcast_rows=max_broadcast_rows)
+    return attach(df, summary, keys, how="inner", max_broadcast_rows=max_broadcast_rows, materialize=True)

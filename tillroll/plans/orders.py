@@ -175,7 +175,7 @@ def days_since_previous_order(spark: SparkSession, tables_dir: str) -> DataFrame
     per_day = o.groupBy("OrderDate").agg(F.min("OrderID").alias("__first_id"))
     # One row per calendar day with orders: small enough for an ordered window.
     per_day = per_day.withColumn("__prev_day", F.lag("OrderDate").over(Window.orderBy("OrderDate")))
-    out = joins.attach(o, per_day, ["OrderDate"], how="inner")
+    out = joins.attach(o, per_day, ["OrderDate"], how="inner", materialize=True)
     prev = F.when(F.col("OrderID") == F.col("__first_id"), F.col("__prev_day")).otherwise(F.col("OrderDate"))
     return out.select("OrderID", "OrderDate", prev.alias("PrevOrder"),
                       day_diff(prev, "OrderDate").alias("DaysBetweenOrders"))
