@@ -180,3 +180,13 @@ def test_top_n_per_group_limits_before_the_shuffle(skewed, capsys):
         by_group.setdefault(r["grp"], []).append((r["val"] is None, -(r["val"] or 0), r["id"]))
     expected = {(g, sorted(rows)[i][2], i + 1) for g, rows in by_group.items() for i in range(min(3, len(rows)))}
     assert {(r["grp"], r["id"], r["pos"]) for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_value_ranks_within_groups(skewed, descending):
+    got = ranking.value_ranks(skewed, "val", descending=descending, group=["grp"], rank="r", dense_rank="dr",
+                              rows_per_bucket=5)
+    w = Window.partitionBy("grp").orderBy(ordering.SortKey("val", descending).order())
+    native = skewed.select("id", F.rank().over(w).alias("r2"), F.dense_rank().over(w).alias("dr2"))
+    assert _mismatches(got, native, "id", "r", "r2") == 0
+    assert _mismatches(got, native, "id", "dr", "dr2") == 0

@@ -18,19 +18,24 @@ from tillroll.operators.ordering import SortKey
 
 
 def value_ranks(df: DataFrame, value: str, *, descending: bool = False, nulls_first: bool | None = None,
-                rank: str | None = None, dense_rank: str | None = None, cume_dist: str | None = None,
-                rows_per_bucket: int | None = None,
+                group: list[str] = (), rank: str | None = None, dense_rank: str | None = None,
+                cume_dist: str | None = None, rows_per_bucket: int | None = None,
                 max_broadcast_rows: int = joins.BROADCAST_ROWS) -> DataFrame:
-    """Add rank columns ordered by ``value`` (ties share a rank).
+    """Add rank columns ordered by ``value`` (ties share a rank), over the whole
+    table or within each ``group`` (``PARTITION BY group``).
 
     * ``rank``: 1 + number of rows strictly before (gaps after ties), int;
     * ``dense_rank``: 1 + number of distinct values strictly before, int;
-    * ``cume_dist``: rows at or before (ties included) / all rows, double.
+    * ``cume_dist``: rows at or before (ties included) / all rows, double
+      (whole-table ranks only).
     """
-    key = SortKey("__value", descending, nulls_first)
-    counts = df.groupBy(F.col(value).alias("__value")).agg(F.count(F.lit(1)).alias("__count"))
+    group = list(group)
+    if cume_dist and group:
+        raise ValueError("cume_dist is computed over the whole table only")
+    keys = [SortKey(g) for g in group] + [SortKey("__value", descending, nulls_first)]
+    counts = df.groupBy(*group, F.col(value).alias("__value")).agg(F.count(F.lit(1)).alias("__count"))
     sums = {"__through": "__count", "__distinct": None}
-    ranked, totals = ordering.with_running_sums(counts, [key], sums, rows_per_bucket=rows_per_bucket,
+    ranked, totals = ordering.with_running_sums(counts, keys, sums, group=group, rows_per_bucket=rows_per_bucket,
                                                 materialize=True)
     n_rows = totals["__through"]
     cols = []
@@ -40,8 +45,8 @@ def value_ranks(df: DataFrame, value: str, *, descending: bool = False, nulls_fi
         cols.append(F.col("__distinct").cast("int").alias(dense_rank))
     if cume_dist:
         cols.append((F.col("__through").cast("double") / F.lit(float(max(n_rows, 1)))).alias(cume_dist))
-    summary = ranked.select(F.col("__value").alias(value), *cols)
-    return joins.attach(df, summary, [value], how="inner", max_broadcast_rows=max_broadcast_rows,
+    summary = ranked.select(*group, F.col("__value").alias(value), *cols)
+    return joins.attach(df, summary, [*group, value], how="inner", max_broadcast_rows=max_broadcast_rows,
                         known_rows=totals["__distinct"])
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import full_name, year_diff
-from tillroll.operators import hierarchy, joins, relations
+from tillroll.operators import hierarchy, joins, ranking, relations
 from tillroll.sources import tables
 
 EMPLOYEE_COLUMNS = [f.name for f in tables.EMPLOYEES_SCHEMA.fields]
@@ -81,10 +81,9 @@ def salesperson_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = tables.employees(spark, tables_dir)
     per = (tables.orders(spark, tables_dir).groupBy(F.col("SalesPersonID").alias("__sid"))
            .agg(F.count(F.lit(1)).alias("__orders"), F.sum("Sales").cast("long").alias("TotalSales")))
-    out = e.join(per, e["EmployeeID"] == per["__sid"], "left")
-    # One row per employee: a department window over the employee table.
-    dept = Window.partitionBy("Department").orderBy(F.col("TotalSales").desc_nulls_last())
-    return out.select(
+    out = e.join(per, e["EmployeeID"] == per["__sid"], "left").select(
         "EmployeeID", full_name("FirstName", "LastName").alias("SalesName"), "Department",
-        F.coalesce(F.col("__orders"), F.lit(0)).cast("long").alias("TotalOrders"), "TotalSales",
-        F.rank().over(dept).alias("DeptRank"))
+        F.coalesce(F.col("__orders"), F.lit(0)).cast("long").alias("TotalOrders"), "TotalSales")
+    # Ranks within a department come from (department, total) counts, so a
+    # department holding most employees is not ranked in a single task.
+    return ranking.value_ranks(out, "TotalSales", descending=True, group=["Department"], rank="DeptRank")
