@@ -38,8 +38,10 @@ def exact_quantiles(df: DataFrame, values: dict[str, Column], probs=QUARTILES, *
     counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
     keys = [SortKey("name"), SortKey("value")]
     counts = session.materialize(counts)
-    cum, _ = ordering.with_running_sums(counts, keys, {"through": "n"}, rows_per_bucket=rows_per_bucket)
-    per_name = {r["name"]: int(r["total"]) for r in counts.groupBy("name").agg(F.sum("n").alias("total")).collect()}
+    per_name_rows = counts.groupBy("name").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("rows")).collect()
+    per_name = {r["name"]: int(r["total"]) for r in per_name_rows}
+    cum, _ = ordering.with_running_sums(counts, keys, {"through": "n"}, rows_per_bucket=rows_per_bucket,
+                                        n_rows=sum(int(r["rows"]) for r in per_name_rows))
     start, offset = {}, 0
     for name in sorted(per_name):
         start[name] = offset
