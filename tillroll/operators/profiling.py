@@ -28,9 +28,12 @@ def column_info(df: DataFrame) -> DataFrame:
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
-    """One row: ``HasDuplicates`` and ``ExtraRows`` (rows minus distinct rows)."""
-    total = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    both = total.select(F.col("rows"), distinct.select("distinct_rows").scalar().alias("distinct_rows"))
+    """One row: ``HasDuplicates`` and ``ExtraRows`` (rows minus distinct rows).
+
+    One pass: rows are grouped by every column (copies combine map-side), then
+    the groups and their sizes are totalled.
+    """
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    totals = groups.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     extra = (F.col("rows") - F.col("distinct_rows")).cast("long")
-    return both.select((extra > 0).alias("HasDuplicates"), extra.alias("ExtraRows"))
+    return totals.select((extra > 0).alias("HasDuplicates"), extra.alias("ExtraRows"))
