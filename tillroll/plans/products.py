@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,4 +94,6 @@ def approx_frequent_products(spark: SparkSession, tables_dir: str, support: floa
     o = tables.orders(spark, tables_dir)
     per = o.groupBy("ProductID").agg(F.count(F.lit(1)).cast("long").alias("Orders"))
     n = per.select(F.sum("Orders")).scalar()
-    return per.where(F.col("ProductID").isNotNull() & (F.col("Orders") >= n * F.lit(support)))
+    # Exact decimal arithmetic: a count exactly at the threshold must qualify.
+    threshold = n.cast("decimal(38,0)") * F.lit(decimal.Decimal(str(support)))
+    return per.where(F.col("ProductID").isNotNull() & (F.col("Orders").cast("decimal(38,0)") >= threshold))
