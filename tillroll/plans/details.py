@@ -17,18 +17,23 @@ ORDER_DETAILS_NON_USA_VIEW = "order_details_non_usa"
 MONTHLY_SUMMARY_VIEW = "monthly_summary_view"
 MONTHLY_ORDERS_SNAPSHOT = "monthly_orders_snapshot"
 
-# Every order with its product, customer and salesperson.  A name keeps its
-# separating space even when a part (or the whole match) is missing.
-ORDER_DETAILS_QUERY = """
-SELECT o.OrderID, o.OrderDate, p.Product, p.Category,
-       concat(coalesce(c.FirstName, ''), ' ', coalesce(c.LastName, '')) AS CustomerName,
-       c.Country AS CustomerCountry,
-       concat(coalesce(e.FirstName, ''), ' ', coalesce(e.LastName, '')) AS SalesName,
-       e.Department, o.Sales, o.Quantity
-FROM shop_orders o
-LEFT JOIN shop_products p ON p.ProductID = o.ProductID
-LEFT JOIN shop_customers c ON c.CustomerID = o.CustomerID
-LEFT JOIN shop_employees e ON e.EmployeeID = o.SalesPersonID
+
+def _person_name_sql(table_alias: str) -> str:
+    """SQL twin of :func:`tillroll.functions.full_name`: the space always stays."""
+    return f"concat(coalesce({table_alias}.FirstName, ''), ' ', coalesce({table_alias}.LastName, ''))"
+
+
+# Every order with its product, customer and salesperson.  Names are built
+# after the outer joins, so an order without a match still gets ' '.
+ORDER_DETAILS_QUERY = f"""
+SELECT ord.OrderID, ord.OrderDate, prod.Product, prod.Category,
+       {_person_name_sql("cust")} AS CustomerName, cust.Country AS CustomerCountry,
+       {_person_name_sql("rep")} AS SalesName, rep.Department, ord.Sales, ord.Quantity
+FROM shop_orders AS ord
+LEFT JOIN shop_products AS prod USING (ProductID)
+LEFT JOIN shop_customers AS cust USING (CustomerID)
+LEFT JOIN (SELECT EmployeeID AS SalesPersonID, FirstName, LastName, Department FROM shop_employees) AS rep
+  USING (SalesPersonID)
 """
 
 # The details for a regional team: customers outside the USA (exact text).
