@@ -8,6 +8,7 @@ import inspect
 
 import pytest
 
+from tillroll.__main__ import available_reports, main
 from tillroll.plans import orders
 
 PLAN_MODULES = ["orders", "customers", "products", "employees", "archive", "details", "retail"]
@@ -37,3 +38,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001, capsys):
     orders.product_sales_totals(spark, sf0001).explain()
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<ProductID:bigint,Sales:int>" in plan
+
+
+def test_command_line_runs_a_report(spark, sf0001, tmp_path, capsys):
+    assert "customer_summary" in available_reports()
+    assert main(["total_sales", sf0001, "--show", "1"]) == 0
+    assert "TotalSales" in capsys.readouterr().out
+    out = str(tmp_path / "summary")
+    assert main(["monthly_summary", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
