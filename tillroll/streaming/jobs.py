@@ -87,8 +87,11 @@ def start_monthly_summary(stream: DataFrame, root: str, *, available_now: bool =
         F.sum("Quantity").cast("long").alias("TotalQuantities"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("__batch", F.lit(batch_id).cast("long"))
-        keyed.upsert_latest(batch.sparkSession, table, changed, "OrderMonth", "__batch")
+        changed = batch.withColumn("__batch", F.lit(batch_id).cast("long")).persist()
+        try:
+            keyed.upsert_latest(batch.sparkSession, table, changed, "OrderMonth", "__batch")
+        finally:
+            changed.unpersist()
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
@@ -127,7 +130,12 @@ def start_latest_versions(stream: DataFrame, root: str, *, available_now: bool =
     table, checkpoint = _paths(root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert_latest(batch.sparkSession, table, batch, "OrderID", "CreationTime")
+        # The upsert reads the batch several times (size, touched buckets, merge).
+        held = batch.persist()
+        try:
+            keyed.upsert_latest(batch.sparkSession, table, held, "OrderID", "CreationTime")
+        finally:
+            held.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, interval).start()
