@@ -80,12 +80,12 @@ def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str,
     if not touched:
         return
     if not files:
-        merged = latest_versions(updates, key, version_col)
+        merged = latest_versions(updates, key, version_col).withColumn(BUCKET, bucket_of(key, buckets))
     else:
         old = (spark.read.schema(_with_bucket(updates.schema)).parquet(root)
                .where(F.col(BUCKET).isin(touched)).drop(BUCKET))
         merged = merge_latest(old, updates, key, version_col)
-    # Stored first, so the overwrite below does not read the files it replaces.
-    merged = session.materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)))
+        # Stored first, so the overwrite below does not read the files it replaces.
+        merged = session.materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)))
     (merged.repartition(len(touched), BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
