@@ -47,3 +47,5 @@ def test_command_line_runs_a_report(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "summary")
     assert main(["monthly_summary", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+    assert main(["product_sales_totals", sf0001, "--explain"]) == 0
+    assert "HashAggregate" in capsys.readouterr().out

@@ -3,6 +3,7 @@
     python -m tillroll customer_summary /data/shop --show 20
     python -m tillroll retail_describe /data/shop --output /data/out/describe --format parquet
     python -m tillroll --list
+    python -m tillroll order_sales_rank /data/shop --explain
 
 Any report of ``tillroll.plans`` or ``tillroll.streaming.jobs`` that takes
 ``(spark, tables_dir)`` can be named.  Without ``--output`` the first rows are
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the whole result to this path")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="output format")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of rows")
     args = parser.parse_args(argv)
 
     reports = available_reports()
@@ -63,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master) if args.master else build_session()
     df = reports[args.report](spark, args.tables_dir)
+    if args.explain:
+        df.explain("formatted")
+        return 0
     if args.output:
         if args.format == "csv":
             csv.write_csv(df, args.output)
