@@ -3,20 +3,22 @@
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes
 where it left off without losing or repeating rows:
 
-* ``ingest_orders``: append orders to a Parquet table (the file sink's commit
-  log makes the output exactly-once);
-* ``monthly_summary_stream``: running monthly totals kept in the state store,
+* ``start_ingest_orders``: append orders to a Parquet table (the file sink's
+  commit log makes the output exactly-once);
+* ``start_monthly_summary``: running monthly totals kept in the state store,
   changed months upserted (newest micro-batch wins) into a stored table;
-* ``latest_versions_stream``: archive versions upserted into a table keyed by
+* ``start_latest_versions``: archive versions upserted into a table keyed by
   OrderID, newest version winning;
-* ``clean_retail_stream``: the retail cleaning per micro-batch, with streaming
+* ``start_clean_retail``: the retail cleaning per micro-batch, with streaming
   de-duplication remembering every row already written;
-* ``daily_sales_stream``: daily sales by event time with a watermark; a day is
+* ``start_daily_sales``: daily sales by event time with a watermark; a day is
   written once the watermark passes it and later orders are dropped.
 
-``start_*`` functions return the running query.  The ``*_table`` functions
-run a job over everything available (``availableNow``) into a fresh folder and
-return the stored result.
+``start_*`` functions take a streaming DataFrame and return the running query.
+The report functions (``orders_stream_ingest``, ``orders_stream_monthly_summary``,
+``archive_stream_upsert_latest``, ``retail_stream_clean``,
+``orders_stream_watermarked_daily_sales``) run a job over everything available
+(``availableNow``) into a fresh folder and return the stored result.
 """
 
 from __future__ import annotations
