@@ -40,8 +40,19 @@ def test_pieces_and_places(spark):
             assert offset == end
             end += length
         assert end <= 1024
-    tokens = sum(r.length for r in found)
-    assert len(sequences) <= 1.03 * tokens / 1024 + 1
+    assert len(sequences) <= first_fit([r.length for r in found])
+
+
+def first_fit(lengths):
+    """Sequences that first-fit, longest first, needs."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        at = next((i for i, room in enumerate(rooms) if room >= length), None)
+        if at is None:
+            rooms.append(1024 - length)
+        else:
+            rooms[at] -= length
+    return len(rooms)
 
 
 def test_solution_holds_every_length_once():
