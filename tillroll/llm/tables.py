@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -38,3 +39,14 @@ def sum_by_row(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = np.concatenate(([0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)))
     ends = np.cumsum(lengths)
     return total[ends] - total[ends - lengths]
+
+
+def only_ids(docs: DataFrame, ids: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids`` (one long column ``doc_id``).
+
+    The ids are counted first: up to ``broadcast_rows`` of them (16 MB) go to
+    every task, so texts stay in place; more are matched by a shuffled join.
+    """
+    ids = ids.distinct()
+    few = ids.limit(broadcast_rows + 1).count() <= broadcast_rows
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
