@@ -12,6 +12,7 @@ from tests import fixtures
 from tests.oracle import assert_same_bag
 from tillroll.operators import cleaning
 from tillroll.plans import archive, details, retail
+from tillroll.session import build_session
 from tillroll.sources import catalog, csv, keyed, tables
 
 
@@ -34,10 +35,9 @@ def test_view_reads_current_rows_and_snapshot_does_not(spark, tmp_path):
 
 def test_view_replaces_an_earlier_definition(spark, tmp_path):
     folder = fixtures.write_tables(spark, str(tmp_path / "t"))
-    catalog.register_sources(spark, folder, ["shop_orders"])
     catalog.publish_view(spark, details.MONTHLY_SUMMARY_VIEW,
                          "SELECT trunc(OrderDate, 'MM') AS OrderMonth, sum(Quantity) AS TotalQuantities "
-                         "FROM shop_orders GROUP BY 1")
+                         f"FROM {catalog.files_of(folder, 'shop_orders')} GROUP BY 1")
     assert "TotalQuantities" in spark.table(details.MONTHLY_SUMMARY_VIEW).columns
     details.monthly_summary_view(spark, folder)
     assert "TotalQuantities" not in spark.table(details.MONTHLY_SUMMARY_VIEW).columns
@@ -71,10 +71,10 @@ def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, a string, b string")
     path = str(tmp_path / "csv")
     csv.write_csv(df, path)
-    back = csv.read_csv(spark, path, df.schema, null_texts=[])
+    back = csv.read_csv(spark, path, df.schema, null_texts=[], multi_line=True)
     assert sorted(back.collect()) == sorted(df.collect())
     csv.write_csv(df.where("id = 1"), path)
-    assert csv.read_csv(spark, path, df.schema, null_texts=[]).count() == 1
+    assert csv.read_csv(spark, path, df.schema, null_texts=[], multi_line=True).count() == 1
 
 
 def test_retail_clean_export_round_trips(spark, odd, tmp_path):
@@ -108,3 +108,61 @@ def test_numbers_compare_as_numbers_when_deduplicating(spark):
                                "Transaction_ID string, Name string")
     assert cleaning.deduplicate(df, ["Transaction_ID"]).count() == 2
     assert df.select(F.col("Transaction_ID")).distinct().count() == 4
+
+
+def test_views_keep_their_own_folders(spark, tmp_path):
+    one, two = (fixtures.write_tables(spark, str(tmp_path / name)) for name in "ab")
+    extra = [(100, 11, 1, 2, dt.date(2023, 3, 9), None, "Open", 1, 5, dt.datetime(2023, 3, 9))]
+    spark.createDataFrame(extra, tables.ORDERS_SCHEMA).write.mode("append").parquet(os.path.join(two, "shop_orders.parquet"))
+    details.order_details_view(spark, one)
+    details.monthly_summary_view(spark, two)
+    rows = spark.table(details.ORDER_DETAILS_VIEW).count()
+    assert rows == tables.orders(spark, one).count() == tables.orders(spark, two).count() - 1
+
+
+def test_stored_view_is_seen_by_other_sessions(spark, tmp_path):
+    folder = fixtures.write_tables(spark, str(tmp_path / "t"))
+    query = details.details_query(folder)
+    catalog.publish_view(spark, "order_details_for_all", query, stored=True)
+    try:
+        assert spark.newSession().table("order_details_for_all").count() == tables.orders(spark, folder).count()
+    finally:
+        catalog.drop_if_exists(spark, "order_details_for_all")
+
+
+def test_keyed_table_gains_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_KEY_BUCKET", 100)
+    root, schema = str(tmp_path / "keyed"), "id long, version int, v string"
+    batches = [range(10), range(5000), range(4990, 5010)]
+    for version, ids in enumerate(batches):
+        keyed.upsert_latest(spark, root, spark.createDataFrame([(i, version, "x") for i in ids], schema), "id", "version")
+    stored = keyed.read_table(spark, root, spark.createDataFrame([], schema).schema)
+    assert {r.id: r.version for r in stored.collect()} == {**dict.fromkeys(range(4990), 1), **dict.fromkeys(range(4990, 5010), 2)}
+    assert stored.count() == 5010 and keyed.bucket_count(spark, root) >= 50
+
+
+def test_current_state_takes_later_live_orders_and_live_wins_late(spark, tmp_path):
+    folder, root = fixtures.write_tables(spark, str(tmp_path / "t")), str(tmp_path / "current")
+    live, archived = tables.orders(spark, folder), tables.orders_archive(spark, folder)
+    archive.merge_current_state(spark, live.limit(0), archived, root)  # a run that never got to the live orders
+    extra = [(100, 11, 1, 2, dt.date(2023, 3, 9), None, "Open", 1, 5, dt.datetime(2023, 3, 9))]
+    late = archived.where("OrderID = 1").orderBy(F.desc("CreationTime")).limit(1).withColumn("OrderStatus", F.lit("Live"))
+    live = live.unionByName(spark.createDataFrame(extra, tables.ORDERS_SCHEMA)).unionByName(late)
+    found = {r.OrderID: r for r in archive.merge_current_state(spark, live, archived, root).collect()}
+    assert len(found) == 9 and found[100].Sales == 5 and found[1].OrderStatus == "Live"
+
+
+def test_typed_csv_reads_missing_texts_as_null(spark, tmp_path):
+    path = str(tmp_path / "typed")
+    spark.createDataFrame([("1", "a"), ("NA", "NaN"), ("7", None)], "n string, t string").write.option("header", "true").csv(path)
+    schema = spark.createDataFrame([], "n int, t string").schema
+    assert sorted(map(tuple, csv.read_csv(spark, path, schema).collect()), key=str) == [(1, "a"), (7, None), (None, None)]
+
+
+def test_session_keeps_the_callers_settings(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        assert build_session().conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

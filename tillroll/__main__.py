@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     from tillroll.session import build_session
     from tillroll.sources import csv
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     df = reports[args.report](spark, args.tables_dir)
     if args.explain:
         df.explain("formatted")

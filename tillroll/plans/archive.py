@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import session
 from tillroll.operators import versions
@@ -30,12 +31,16 @@ def orders_union_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_current_state(spark: SparkSession, live: DataFrame, archive: DataFrame, root: str) -> DataFrame:
-    """Upsert ``archive`` versions into a stored current-orders table at
-    ``root`` seeded with ``live``; a live row wins a tie on CreationTime."""
-    if keyed.read_table(spark, root, live.schema) is None:
-        keyed.upsert_latest(spark, root, live, "OrderID", "CreationTime")
-    keyed.upsert_latest(spark, root, archive, "OrderID", "CreationTime")
-    return keyed.read_table(spark, root, live.schema)
+    """Upsert live and archived versions into the current-orders table at ``root``.
+
+    The stored version of a row is its CreationTime and whether it is live, so
+    a live row wins a tie even over an archived one stored earlier.
+    """
+    version = lambda is_live: F.struct("CreationTime", F.lit(is_live).alias("IsLive")).alias("Version")
+    rows = live.select("*", version(True)).unionByName(archive.select("*", version(False)))
+    keyed.upsert_latest(spark, root, rows, "OrderID", "Version")
+    stored = keyed.read_table(spark, root, rows.schema)
+    return live.limit(0) if stored is None else stored.drop("Version")
 
 
 def orders_current_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@ monthly snapshot table, and validation of order references."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,66 +12,66 @@ from tillroll import session
 from tillroll.functions import month_name, month_start
 from tillroll.sources import catalog, tables
 
-SOURCE_TABLES = ["shop_orders", "shop_products", "shop_customers", "shop_employees"]
-
 ORDER_DETAILS_VIEW = "order_details"
 ORDER_DETAILS_NON_USA_VIEW = "order_details_non_usa"
 MONTHLY_SUMMARY_VIEW = "monthly_summary_view"
 MONTHLY_ORDERS_SNAPSHOT = "monthly_orders_snapshot"
 
 
-def _person_name_sql(table_alias: str) -> str:
-    """SQL twin of :func:`tillroll.functions.full_name`: the space always stays."""
-    return f"concat(coalesce({table_alias}.FirstName, ''), ' ', coalesce({table_alias}.LastName, ''))"
-
-
-# Every order with its product, customer and salesperson.  Names are built
-# after the outer joins, so an order without a match still gets ' '.
-ORDER_DETAILS_QUERY = f"""
-SELECT ord.OrderID, ord.OrderDate, prod.Product, prod.Category,
-       {_person_name_sql("cust")} AS CustomerName, cust.Country AS CustomerCountry,
-       {_person_name_sql("rep")} AS SalesName, rep.Department, ord.Sales, ord.Quantity
-FROM shop_orders AS ord
-LEFT JOIN shop_products AS prod USING (ProductID)
-LEFT JOIN shop_customers AS cust USING (CustomerID)
-LEFT JOIN (SELECT EmployeeID AS SalesPersonID, FirstName, LastName, Department FROM shop_employees) AS rep
-  USING (SalesPersonID)
-"""
-
-# The details for a regional team: customers outside the USA (exact text).
-# Orders without a known country fall out, as the comparison is unknown.
-ORDER_DETAILS_NON_USA_QUERY = f"SELECT * FROM {ORDER_DETAILS_VIEW} WHERE CustomerCountry <> 'USA'"
-
-# Monthly sales and order count; this definition replaces an earlier one that
-# also carried the quantity.
-MONTHLY_SUMMARY_VIEW_QUERY = """
-SELECT trunc(OrderDate, 'MM') AS OrderMonth,
-       CAST(sum(Sales) AS BIGINT) AS TotalSales,
-       count(OrderID) AS TotalOrders
-FROM shop_orders
-GROUP BY trunc(OrderDate, 'MM')
-"""
-
+# Order columns that point at another table, with that table and its key.
+REFERENCES = [
+    ("ProductID", "shop_products", "ProductID"),
+    ("CustomerID", "shop_customers", "CustomerID"),
+    ("SalesPersonID", "shop_employees", "EmployeeID"),
+]
 
-def publish_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    catalog.register_sources(spark, tables_dir, SOURCE_TABLES)
-    return catalog.publish_view(spark, ORDER_DETAILS_VIEW, ORDER_DETAILS_QUERY)
+# A missing name part reads as '', and the space between the parts always stays.
+FULL_NAME = "concat(coalesce({0}.FirstName, ''), ' ', coalesce({0}.LastName, ''))"
+
+# Columns of the order details: the table each comes from and how it is made.
+DETAILS = {
+    "OrderID": ("shop_orders", "{0}.OrderID"),
+    "OrderDate": ("shop_orders", "{0}.OrderDate"),
+    "Product": ("shop_products", "{0}.Product"),
+    "Category": ("shop_products", "{0}.Category"),
+    "CustomerName": ("shop_customers", FULL_NAME),
+    "CustomerCountry": ("shop_customers", "{0}.Country"),
+    "SalesName": ("shop_employees", FULL_NAME),
+    "Department": ("shop_employees", "{0}.Department"),
+    "Sales": ("shop_orders", "{0}.Sales"),
+    "Quantity": ("shop_orders", "{0}.Quantity"),
+}
+
+
+def details_query(tables_dir: str, columns: list[str] | None = None) -> str:
+    """SQL for the order details, joining only the tables its ``columns`` need."""
+    made = {name: DETAILS[name] for name in columns or DETAILS}
+    selected = ", ".join(f"{text.format(table)} AS {name}" for name, (table, text) in made.items())
+    query = f"SELECT {selected} FROM {catalog.files_of(tables_dir, 'shop_orders')} AS shop_orders"
+    needed = {table for table, _ in made.values()}
+    for column, table, key in REFERENCES:
+        if table in needed:
+            query += f" LEFT JOIN {catalog.files_of(tables_dir, table)} AS {table} ON shop_orders.{column} = {table}.{key}"
+    return query
 
 
-def order_details_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_details_view(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
     """Publish ``order_details`` over the four tables and read it."""
-    return publish_order_details(spark, tables_dir)
+    return catalog.publish_view(spark, ORDER_DETAILS_VIEW, details_query(tables_dir), stored)
+
 
+def order_details_non_usa_view(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
+    """Publish ``order_details_non_usa`` (customers outside the USA) and read it.
 
-def order_details_non_usa_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish ``order_details_non_usa`` (customers outside the USA) and read it."""
-    publish_order_details(spark, tables_dir)
-    return catalog.publish_view(spark, ORDER_DETAILS_NON_USA_VIEW, ORDER_DETAILS_NON_USA_QUERY)
+    The comparison is exact; orders without a known country are left out.
+    """
+    query = f"SELECT * FROM ({details_query(tables_dir)}) WHERE CustomerCountry <> 'USA'"
+    return catalog.publish_view(spark, ORDER_DETAILS_NON_USA_VIEW, query, stored)
 
 
 def order_details_country_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly sales, orders and quantity per customer country, over the details view."""
-    details = publish_order_details(spark, tables_dir)
+    """Monthly sales, orders and quantity per customer country, over the order details."""
+    details = spark.sql(details_query(tables_dir, ["CustomerCountry", "OrderDate", "Sales", "Quantity"]))
     return details.groupBy("CustomerCountry", month_start("OrderDate").alias("OrderMonth")).agg(
         F.sum("Sales").cast("long").alias("TotalSales"),
         F.count(F.lit(1)).cast("long").alias("TotalOrders"),
@@ -77,10 +79,16 @@ def order_details_country_monthly(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def monthly_summary_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish (or redefine) ``monthly_summary_view`` and read it."""
-    catalog.register_sources(spark, tables_dir, ["shop_orders"])
-    return catalog.publish_view(spark, MONTHLY_SUMMARY_VIEW, MONTHLY_SUMMARY_VIEW_QUERY)
+def monthly_summary_view(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
+    """Publish (or redefine) ``monthly_summary_view`` and read it.
+
+    It has monthly sales and order counts, without the quantity.
+    """
+    query = f"""
+        SELECT trunc(OrderDate, 'MM') AS OrderMonth, CAST(sum(Sales) AS BIGINT) AS TotalSales,
+               count(OrderID) AS TotalOrders
+        FROM {catalog.files_of(tables_dir, "shop_orders")} GROUP BY trunc(OrderDate, 'MM')"""
+    return catalog.publish_view(spark, MONTHLY_SUMMARY_VIEW, query, stored)
 
 
 def orders_per_month_name(o: DataFrame) -> DataFrame:
@@ -103,24 +111,18 @@ def monthly_orders_snapshot(spark: SparkSession, tables_dir: str, location: str
                                  orders_per_month_name(tables.orders(spark, tables_dir)), location)
 
 
-# Order columns that point at another table, with that table and its key.
-REFERENCES = [
-    ("ProductID", "shop_products", "ProductID"),
-    ("CustomerID", "shop_customers", "CustomerID"),
-    ("SalesPersonID", "shop_employees", "EmployeeID"),
-]
-
-
 def orders_orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every non-NULL order reference that matches no row of its table."""
-    o = tables.orders(spark, tables_dir)
-    parts = []
-    for column, table, key in REFERENCES:
-        keys = tables.read_table(spark, tables_dir, table).select(F.col(key).alias("__k"))
-        missing = o.where(F.col(column).isNotNull()).join(keys, o[column] == keys["__k"], "left_anti")
-        parts.append(missing.select("OrderID", F.lit(column).alias("RefColumn"),
-                                    F.col(column).cast("long").alias("RefValue")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every non-NULL order reference that matches no row of its table.
+
+    One pass over the orders: each gives its three references as rows, which
+    are then matched with the keys of all three tables together.
+    """
+    references = F.explode(F.array(*[
+        F.struct(F.lit(column).alias("RefColumn"), F.col(column).cast("long").alias("RefValue"))
+        for column, _, _ in REFERENCES])).alias("reference")
+    found = tables.orders(spark, tables_dir).select("OrderID", references).select("OrderID", "reference.*")
+    keys = functools.reduce(DataFrame.unionByName, [
+        tables.read_table(spark, tables_dir, table).select(F.lit(column).alias("RefColumn"), F.col(key).alias("RefValue"))
+        for column, table, key in REFERENCES])
+    return found.where("RefValue IS NOT NULL").join(keys, ["RefColumn", "RefValue"], "left_anti").select(
+        "OrderID", "RefColumn", "RefValue")

@@ -112,6 +112,8 @@ def order_sales_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_sale_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The highest-sales order of each product (ties: smallest OrderID)."""
     o = tables.orders(spark, tables_dir)
+    # Hashing down to one order per product and sale leaves few rows for the ordered pick.
+    o = o.groupBy("ProductID", "Sales").agg(F.min("OrderID").alias("OrderID"))
     best = ranking.first_per_group(o, ["ProductID"], sort_keys("Sales desc nulls last", "OrderID"),
                                    ["OrderID", "ProductID", "Sales"])
     return best.withColumn("RankByProduct", F.lit(1))

@@ -7,6 +7,7 @@ import decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll.functions import int_div, month_start
 from tillroll.operators import joins, ranking
 from tillroll.operators.ordering import sort_keys
@@ -92,7 +93,7 @@ def approx_frequent_products(spark: SparkSession, tables_dir: str, support: floa
     is within any error an approximate heavy-hitter sketch would be allowed.
     """
     o = tables.orders(spark, tables_dir)
-    per = o.groupBy("ProductID").agg(F.count(F.lit(1)).cast("long").alias("Orders"))
+    per = session.materialize(o.groupBy("ProductID").agg(F.count(F.lit(1)).cast("long").alias("Orders")))
     n = per.select(F.sum("Orders")).scalar()
     # Exact decimal arithmetic: a count exactly at the threshold must qualify.
     threshold = n.cast("decimal(38,0)") * F.lit(decimal.Decimal(str(support)))

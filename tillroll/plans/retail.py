@@ -53,7 +53,7 @@ def retail_clean(spark: SparkSession, tables_dir: str, output: str | None = None
     output) and return the exported rows as read back from the CSV."""
     output = output or session.fresh_dir(spark, "retail_clean_csv")
     csv.write_csv(cleaned(spark, tables_dir), output)
-    return csv.read_csv(spark, output, CLEAN_SCHEMA, null_texts=[])
+    return csv.read_csv(spark, output, CLEAN_SCHEMA, null_texts=[], multi_line=True)
 
 
 def retail_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

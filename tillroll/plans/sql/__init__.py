@@ -2,7 +2,8 @@
 
 Each ``<report>.sql`` file beside this module is a query over the tables,
 registered as views under their table names.  Tests run it in DuckDB and
-compare the rows with the Spark report.
+compare the rows with the Spark report.  ``{order_details_view}`` in a query
+stands for the query of that report.
 """
 
 from __future__ import annotations
@@ -16,4 +17,5 @@ def oracle_queries() -> dict[str, str]:
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):
             out[item.name[: -len(".sql")]] = item.read_text()
-    return dict(sorted(out.items()))
+    details = "{order_details_view}"
+    return {name: text.replace(details, f"\n{out['order_details_view']}") for name, text in sorted(out.items())}

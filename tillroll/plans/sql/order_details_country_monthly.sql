@@ -2,17 +2,5 @@
 SELECT CustomerCountry, CAST(date_trunc('month', OrderDate) AS DATE) AS OrderMonth,
        CAST(sum(Sales) AS BIGINT) AS TotalSales, CAST(count(*) AS BIGINT) AS TotalOrders,
        CAST(sum(Quantity) AS BIGINT) AS TotalQuantities
-FROM (
-WITH named_customers AS (
-  SELECT CustomerID AS cid, FirstName AS cf, LastName AS cl, Country FROM shop_customers),
-named_staff AS (
-  SELECT EmployeeID AS eid, FirstName AS ef, LastName AS el, Department FROM shop_employees)
-SELECT OrderID, OrderDate, Product, Category,
-       coalesce(cf, '') || ' ' || coalesce(cl, '') AS CustomerName, Country AS CustomerCountry,
-       coalesce(ef, '') || ' ' || coalesce(el, '') AS SalesName, Department, Sales, Quantity
-FROM shop_orders
-LEFT JOIN (SELECT ProductID AS pid, Product, Category FROM shop_products) ON pid = ProductID
-LEFT JOIN named_customers ON cid = CustomerID
-LEFT JOIN named_staff ON eid = SalesPersonID
-) details
-GROUP BY CustomerCountry, CAST(date_trunc('month', OrderDate) AS DATE)
+FROM ({order_details_view})
+GROUP BY ALL

@@ -1,12 +1,10 @@
 -- order_details_view
-WITH named_customers AS (
-  SELECT CustomerID AS cid, FirstName AS cf, LastName AS cl, Country FROM shop_customers),
-named_staff AS (
-  SELECT EmployeeID AS eid, FirstName AS ef, LastName AS el, Department FROM shop_employees)
-SELECT OrderID, OrderDate, Product, Category,
-       coalesce(cf, '') || ' ' || coalesce(cl, '') AS CustomerName, Country AS CustomerCountry,
-       coalesce(ef, '') || ' ' || coalesce(el, '') AS SalesName, Department, Sales, Quantity
+SELECT shop_orders.OrderID, shop_orders.OrderDate, shop_products.Product, shop_products.Category,
+       coalesce(shop_customers.FirstName, '') || ' ' || coalesce(shop_customers.LastName, '') AS CustomerName,
+       shop_customers.Country AS CustomerCountry,
+       coalesce(shop_employees.FirstName, '') || ' ' || coalesce(shop_employees.LastName, '') AS SalesName,
+       shop_employees.Department, shop_orders.Sales, shop_orders.Quantity
 FROM shop_orders
-LEFT JOIN (SELECT ProductID AS pid, Product, Category FROM shop_products) ON pid = ProductID
-LEFT JOIN named_customers ON cid = CustomerID
-LEFT JOIN named_staff ON eid = SalesPersonID
+LEFT JOIN shop_products ON shop_products.ProductID = shop_orders.ProductID
+LEFT JOIN shop_customers ON shop_customers.CustomerID = shop_orders.CustomerID
+LEFT JOIN shop_employees ON shop_employees.EmployeeID = shop_orders.SalesPersonID

@@ -18,15 +18,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tillroll", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "tillroll", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and no web UI."""
+    """Create (or reuse) a session with adaptive execution and no web UI.
+
+    The master and the number of shuffle partitions are the caller's or the
+    cluster's; they are set only if given.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +36,10 @@ def build_session(master: str = "local[*]", app_name: str = "tillroll", shuffle_
         # Remove checkpoint files once the DataFrames that wrote them are gone.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

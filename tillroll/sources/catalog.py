@@ -1,8 +1,8 @@
 """Catalog objects: views that store a query, and snapshot tables that store rows.
 
 * A *view* keeps its SQL text; every read plans the query again, so it shows
-  the data as it is at read time.  Views here are session (temporary) views,
-  because a persistent view may not read temporary objects.
+  the data as it is at read time.  The text names the files it reads, so a view
+  can be stored in the catalog for other sessions.
 * A *snapshot* is a table holding a result as of its last build.  It is an
   external table at a location under the shared folder; rebuilding drops the
   catalog entry and writes a new location, so readers of the old files are
@@ -20,20 +20,24 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def register_sources(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
-    """Expose tables of ``tables_dir`` as session views under their own names.
+def files_of(tables_dir: str, name: str) -> str:
+    """SQL that names the files of a table, for use in a view's text.
 
-    The view text names the files, so each read of a view (or of a view built
-    on it) lists the files again and sees rows added since.
+    A view written this way keeps reading its own folder, whatever else is
+    published, and lists the files again on every read.
     """
-    for name in names:
-        path = tables.table_path(tables_dir, name).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS SELECT * FROM parquet.`{path}`")
+    path = tables.table_path(tables_dir, name).replace("`", "``")
+    return f"parquet.`{path}`"
 
 
-def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Create the view ``name`` for ``query``, replacing an earlier definition."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS {query}")
+def publish_view(spark: SparkSession, name: str, query: str, stored: bool = False) -> DataFrame:
+    """Create the view ``name`` for ``query``, replacing an earlier definition.
+
+    A ``stored`` view is kept in the catalog, where other sessions find it;
+    otherwise it belongs to this session.
+    """
+    kind = "VIEW" if stored else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {_quote(name)} AS {query}")
     return spark.table(name)
 
 

@@ -2,7 +2,7 @@
 
 Reading turns the usual "no value" texts into NULL.  Writing quotes values
 that hold commas, quotes or line breaks and doubles embedded quotes, so text
-survives a round trip unchanged; reading therefore enables multi-line records.
+survives a round trip unchanged; texts with line breaks need ``multi_line``.
 Output is a folder of part files written in parallel.  CSV has one spelling
 for an empty field, so an empty text reads back as NULL.
 """
@@ -27,27 +27,30 @@ _COMMON = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_texts: list[str] = MISSING_TEXTS, multi_line: bool = True) -> DataFrame:
-    """Read CSV files with a header.  ``null_texts`` become NULL in text columns.
+             null_texts: list[str] = MISSING_TEXTS, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header.  ``null_texts`` become NULL in every column.
 
-    Without a schema every column is read as text.  ``multi_line`` allows
-    quoted line breaks but reads each file in one task; turn it off for
-    large files without them.
+    Without a schema every column is read as text.  With one, the texts are
+    read first and cast after the missing ones are gone, so ``NA`` in a numeric
+    column is a NULL; any other text that does not fit its type is an error.
+    ``multi_line`` allows quoted line breaks but reads each file in one task.
     """
     reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST")
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
     df = reader.csv(path)
-    if not null_texts:
-        return df
-    text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    return df.select(*[F.when(~F.col(c).isin(null_texts), F.col(c)).alias(c) if c in text_cols else F.col(c)
-                       for c in df.columns])
+    kinds = {f.name: f.dataType for f in (schema or df.schema).fields}
+    present = lambda c: F.when(~F.col(c).isin(null_texts), F.col(c)) if null_texts else F.col(c)
+    return df.select(*[present(c).cast(kinds[c]).alias(c) for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header, replacing earlier output."""
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as a CSV folder with a header, replacing earlier output.
+
+    ``rows_per_file`` keeps files small enough for one task to read back, as
+    files with quoted line breaks cannot be split.
+    """
     (df.write.mode("overwrite").options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("emptyValue", '""')
+     .option("emptyValue", '""').option("maxRecordsPerFile", rows_per_file)
      .csv(path))

@@ -1,13 +1,16 @@
 """A stored table keyed by one column, upserted with "newest version wins".
 
-The table is a Parquet folder partitioned into hash buckets of the key (the
-bucket count is chosen from the first upsert's size and kept in the folder
-names).  An
+The table is a Parquet folder partitioned into hash buckets of the key.  An
 upsert reads only the buckets its keys fall in, merges them with the new rows
 (a row is replaced only by a strictly newer version), stores the merge in the
 shared checkpoint folder and then overwrites just those bucket partitions.
-Untouched buckets are not read or written, and the folder does not grow with
-the number of upserts.
+
+When the table outgrows its buckets it is written once more into more of them.
+The new layout counts from the moment its size is recorded beside the data, so
+a job that fails half way leaves the old layout in force.  Files of earlier
+layouts are no longer read and stay until the table's owner removes them; as
+every layout has at least twice the buckets of the last, they take no more
+space than the table itself.
 
 Merging is idempotent: applying the same rows again changes nothing.  So a
 retried micro-batch, or a retry after a job failed half way through replacing
@@ -16,7 +19,7 @@ buckets, ends in the same table.
 
 from __future__ import annotations
 
-import re
+import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,65 +30,67 @@ from tillroll import session
 from tillroll.operators.versions import latest_versions, merge_latest
 
 BUCKET = "__key_bucket"
-# Target rows per bucket when a table is created; the bucket count is then
-# fixed for the table's life and recorded in its partition folder names.
+# Most rows a bucket should hold; a table grows new buckets beyond that.
 ROWS_PER_KEY_BUCKET = 5_000_000
-MAX_BUCKETS = 4096
-_BUCKETS_IN_NAME = re.compile(BUCKET + r"=\d+-of-(\d+)")
+LAYOUTS = "_layouts"  # numbers of buckets the table has had; Spark's readers skip names with an underscore
 
 
 def bucket_of(key: str, buckets: int) -> Column:
     """Partition value ``'<bucket>-of-<buckets>'`` of a key (hash bucket)."""
-    return F.format_string(f"%05d-of-{buckets:05d}", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    return F.format_string(f"%07d-of-{buckets:07d}", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
 
 def _with_bucket(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.StringType())])
 
 
-def _files(spark: SparkSession, root: str, schema: T.StructType) -> list[str]:
+def bucket_count(spark: SparkSession, root: str) -> int | None:
+    """Buckets of the table at ``root``, or None if nothing is stored."""
     try:
-        return spark.read.schema(_with_bucket(schema)).parquet(root).inputFiles()
+        layouts = spark.read.schema("buckets int").parquet(posixpath.join(root, LAYOUTS))
+        return layouts.agg(F.max("buckets")).first()[0]
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return []
+            return None
         raise
 
 
+def _stored(spark: SparkSession, root: str, schema: T.StructType, buckets: int) -> DataFrame:
+    rows = spark.read.schema(_with_bucket(schema)).parquet(root)
+    return rows.where(F.col(BUCKET).endswith(f"-of-{buckets:07d}"))
+
+
 def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """The stored rows (without the bucket column), or None if nothing is stored."""
-    if not _files(spark, root, schema):
-        return None
-    return spark.read.schema(_with_bucket(schema)).parquet(root).drop(BUCKET)
+    buckets = bucket_count(spark, root)
+    return None if buckets is None else _stored(spark, root, schema, buckets).drop(BUCKET)
 
 
-def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, version_col: str, *,
-                  buckets: int | None = None) -> None:
+def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, version_col: str) -> None:
     """Merge ``updates`` into the table at ``root``: insert new keys and replace
     a row only by a strictly newer ``version_col``.
 
-    A new table gets ``buckets`` hash buckets (by default one per
-    ``ROWS_PER_KEY_BUCKET`` rows of the first upsert); an existing table keeps
-    the count recorded in its folder names.
+    The number of buckets follows the rows stored and added, so it does not
+    depend on how they were split over upserts.
     """
-    files = _files(spark, root, updates.schema)
-    if files:
-        found = {int(m.group(1)) for f in files for m in [_BUCKETS_IN_NAME.search(f)] if m}
-        if len(found) != 1:
-            raise ValueError(f"{root} does not hold one consistently bucketed table")
-        buckets = found.pop()
-    elif buckets is None:
-        buckets = min(MAX_BUCKETS, max(1, -(-updates.count() // ROWS_PER_KEY_BUCKET)))
-    touched = [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]  # at most ``buckets``
-    if not touched:
+    added, buckets = updates.count(), bucket_count(spark, root)
+    if not added:
         return
-    if not files:
-        merged = latest_versions(updates, key, version_col).withColumn(BUCKET, bucket_of(key, buckets))
+    current = None if buckets is None else _stored(spark, root, updates.schema, buckets)
+    rows = added + (0 if current is None else current.count())  # the latter from file footers
+    needed = 1 << max(0, -(-rows // ROWS_PER_KEY_BUCKET) - 1).bit_length()
+    if current is None:
+        buckets, merged = needed, latest_versions(updates, key, version_col)
+    elif needed > buckets:
+        buckets, merged = needed, merge_latest(current.drop(BUCKET), updates, key, version_col)
     else:
-        old = (spark.read.schema(_with_bucket(updates.schema)).parquet(root)
-               .where(F.col(BUCKET).isin(touched)).drop(BUCKET))
-        merged = merge_latest(old, updates, key, version_col)
+        touched = updates.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
+        names = [r[0] for r in touched.collect()]  # at most one per bucket
+        old = current.where(F.col(BUCKET).isin(names)).drop(BUCKET)
         # Stored first, so the overwrite below does not read the files it replaces.
-        merged = session.materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)))
-    (merged.repartition(len(touched), BUCKET).write.mode("overwrite")
+        merged = session.materialize(merge_latest(old, updates, key, version_col))
+    (merged.withColumn(BUCKET, bucket_of(key, buckets)).repartition(buckets, BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
+    if bucket_count(spark, root) != buckets:
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("append").parquet(
+            posixpath.join(root, LAYOUTS))
