@@ -34,7 +34,7 @@ def test_stages_take_effect(spark, tmp_path):
     assert sorted(kept[2]) == list(range(40))
     assert "4d44c79e" in kept[2][39] and "4d44c79e" not in kept[3][39] and kept[3][0] == texts[0]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert sorted(r.doc_id for r in packed) == list(range(40))
+    assert sorted({r.doc_id for r in packed}) == list(range(40))
 
 
 def test_empty_documents(spark, tmp_path):

@@ -1,9 +1,10 @@
 """Toxicity categories predicted one after another by a classifier chain.
 
 Each category has a linear (logistic) model over the presence of telling words
-and the probabilities of the categories before it.  While training, those
-probabilities are out-of-fold predictions, so later models learn how far the
-earlier ones can be trusted on new text rather than on text they have seen.
+and word beginnings (so that inflected forms count together), and over the
+probabilities of the categories before it.  While training, those probabilities
+are out-of-fold predictions, so later models learn how far the earlier ones can
+be trusted on new text rather than on text they have seen.
 
 The chain is fitted on a bounded sample of labelled documents; every document
 is then scored where it lies.
@@ -28,6 +29,7 @@ SAMPLE = 6_000  # labelled documents a chain is fitted on
 FEATURES = 200  # words a category's model may use
 LEAST_DOCUMENTS = 5  # in which a word has to occur
 FOLDS = 3
+BEGINNING = 5  # letters
 NOT_LETTERS = r"[^\pL]+"
 
 
@@ -44,7 +46,7 @@ def probability(scores: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
 
 
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
+def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.3, steps: int = 25) -> np.ndarray:
     """Ridge logistic regression by Newton steps; the last weight is the constant."""
     x = np.column_stack([x, np.ones(len(x))])
     penalty = np.full(x.shape[1], ridge)
@@ -122,9 +124,11 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
     """
     drawn = labels.select("doc_id", *categories).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     own_words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
-    rows = docs.select("doc_id", own_words.alias("own_words")).join(F.broadcast(drawn), "doc_id").toPandas()
+    own_words = F.filter(own_words, lambda w: w != "")
+    beginnings = F.transform(own_words, lambda w: F.concat(F.substring(w, 1, BEGINNING), F.lit("-")))
+    rows = docs.select("doc_id", F.concat(own_words, F.array_distinct(beginnings)).alias("own_words")).join(F.broadcast(drawn), "doc_id").toPandas()
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
-    return fit_chain([[w for w in x if w] for x in rows["own_words"]], rows[list(categories)])
+    return fit_chain(rows["own_words"].tolist(), rows[list(categories)])
 
 
 def predictions(text: Column, chain: list[Link]) -> Column:
@@ -143,8 +147,12 @@ def predictions(text: Column, chain: list[Link]) -> Column:
             parts = [np.zeros((0, len(chain)))]
             for texts in words.slices(batch):
                 found, counts = words.split(texts, NOT_LETTERS)
-                code = pc.fill_null(pc.index_in(found, value_set=known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-                row = np.repeat(np.arange(len(counts)), counts)
+                beginnings = pc.binary_join_element_wise(
+                    pc.utf8_slice_codeunits(found, 0, BEGINNING), *[pa.scalar(x, pa.large_string()) for x in ("-", "")])
+                code = np.concatenate([
+                    pc.fill_null(pc.index_in(x, value_set=known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+                    for x in (found, beginnings)])
+                row = np.tile(np.repeat(np.arange(len(counts)), counts), 2)
                 once = np.unique(row[code >= 0] * max(len(names), 1) + code[code >= 0])
                 row, code = np.divmod(once, max(len(names), 1))
                 scores = np.zeros((len(counts), len(chain)))
@@ -158,7 +166,7 @@ def predictions(text: Column, chain: list[Link]) -> Column:
     return predicted.asNondeterministic()(text)
 
 
-def classify(docs: DataFrame, chain: list[Link], threshold: float = 0.5) -> DataFrame:
+def classify(docs: DataFrame, chain: list[Link], threshold: float = 0.3) -> DataFrame:
     """``doc_id``, each category's probability, and ``flagged``: whether the last one exceeds ``threshold``."""
     scored = docs.select("doc_id", predictions(F.col("text"), chain).alias("p"))
     return scored.select("doc_id", "p.*", (F.col("p")[chain[-1].category] > threshold).alias("flagged"))
