@@ -181,7 +181,7 @@ def train(trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> Mo
     perplexity times ``slack``, which allows for text the model has not seen.
     """
     spark = trusted.sparkSession
-    estimates = estimate(materialize(count_ngrams(trusted))).toPandas()  # at most 48**4 n-grams
+    estimates = estimate(materialize(count_ngrams(trusted))).toArrow().to_pandas()  # at most 48**4 n-grams
     bits = spark.sparkContext.broadcast(information(estimates))
     scored = trusted.select("lang", perplexities(F.col("text"), bits).alias("perplexity"))
     highest = F.percentile_approx("perplexity", quantile, 10_000) * slack
