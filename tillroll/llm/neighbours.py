@@ -12,6 +12,10 @@ Inner products favour long vectors, which distances do not.  The trees
 therefore see every vector with one more component that brings all of them to
 the same length; queries have 0 there, so nearness and inner product agree.
 
+A query's 2k-th best score within the sample lies below its k-th best overall.
+The leaves a query visits first report their k best, so that every query gets
+k rows; the many later ones only report vectors that reach that score.
+
 Leaves are searched in blocks of bounded size on both sides, so one very common
 vector, or a leaf many queries visit, is spread over tasks.
 """
@@ -130,19 +134,34 @@ def usable(vector: Column, dimension: int) -> Column:
                       F.lit(False))
 
 
-def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best vectors of a block for each query, by exact inner product, ties to smaller ids."""
+def least_scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """The k-th best score of each query within a sample of the vectors, without its own id."""
+    if len(ids) <= k:
+        return np.full(len(queries), -np.inf)
+    out = []
+    for start in range(0, len(queries), 256):
+        scores = queries[start:start + 256] @ sample.T
+        scores[query_ids[start:start + 256, None] == ids] = -np.inf
+        out.append(-np.partition(-scores, k - 1, axis=1)[:, k - 1])
+    return np.concatenate([np.zeros(0), *out])
+
+
+def best(query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+         k: int) -> pd.DataFrame:
+    """The k best vectors of a block for each query, by exact inner product, ties to smaller ids.
+
+    Vectors that score below the query's ``least`` are left out.
+    """
     parts = []
     for start in range(0, len(queries), 512):
         own = queries[start:start + 512]
         rough = own @ vectors.T
         rough[query_ids[start:start + 512, None] == ids] = -np.inf
+        limit = np.maximum(least[start:start + 512], -np.finfo(float).max)
         if len(ids) > k:
-            limit = -np.partition(-rough, k - 1, axis=1)[:, k - 1]
-            limit -= 1e-9 * (1 + np.abs(limit))  # rounding in the product must not decide ties
-        else:
-            limit = np.full(len(own), -np.finfo(float).max)
-        q, v = np.nonzero(rough >= np.maximum(limit, -np.finfo(float).max)[:, None])
+            limit = np.maximum(limit, -np.partition(-rough, k - 1, axis=1)[:, k - 1])
+        limit = np.maximum(limit - 1e-9 * np.minimum(1 + np.abs(limit), 1e290), -np.finfo(float).max)  # rounding must not decide ties
+        q, v = np.nonzero(rough >= limit[:, None])
         score = np.einsum("ij,ij->i", own[q], vectors[v])
         order = np.lexsort((ids[v], -score, q))
         q, v, score = q[order], v[order], score[order]
@@ -172,12 +191,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: Setti
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     share = min(1.0, settings.sample / count)
-    drawn = vectors.where(F.xxhash64("vec_id") / 2.0 ** 64 + 0.5 <= share).limit(settings.sample).toPandas()
+    drawn = vectors.where(F.xxhash64("vec_id") / 2.0 ** 64 + 0.5 <= share).limit(settings.sample).toArrow().to_pandas()
+    drawn = drawn.drop_duplicates("vec_id")
     sample = np.array(drawn["embedding"].tolist(), np.float64).reshape(-1, dimension)
     depth = int(np.clip(np.ceil(np.log2(max(1, count / settings.leaf))), 0, np.log2(max(1, len(sample) / 16))))
     forest = Forest(sample, settings.trees, depth, float(np.sqrt(square)))
     visits = visits_needed(forest, sample, k, settings.recall) if len(sample) else settings.trees << depth
-    shared = spark.sparkContext.broadcast(forest)  # grows with the sample, not with the vectors
+    # Both grow with the sample, not with the vectors.
+    shared = spark.sparkContext.broadcast(forest)
+    sampled = spark.sparkContext.broadcast((drawn["vec_id"].to_numpy(np.int64), sample))
     leaves_per_tree = 1 << depth
 
     def file(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -190,9 +212,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: Setti
             own = np.array(batch.tolist(), np.float64).reshape(-1, dimension)
             yield pd.Series(shared.value.search(own, visits).tolist(), dtype=object)
 
+    @F.pandas_udf("double")
+    def least(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for ids, batch in batches:
+            own = np.array(batch.tolist(), np.float64).reshape(-1, dimension)
+            yield pd.Series(least_scores(ids.to_numpy(np.int64), own, *sampled.value, 2 * k))
+
     leaf_udf = lambda f: F.pandas_udf(f, "array<long>").asNondeterministic()("embedding")
     filed = vectors.select("vec_id", "embedding", F.explode(leaf_udf(file)).alias("leaf"))
-    visiting = queries.select("vec_id", "embedding", F.explode(leaf_udf(visit)).alias("leaf"))
+    limits = least.asNondeterministic()("vec_id", "embedding").alias("least")
+    visiting = queries.select("vec_id", "embedding", limits, leaf_udf(visit).alias("leaves")).select(
+        "vec_id", "embedding", "least", F.posexplode("leaves").alias("visit", "leaf")).withColumn(
+        "least", F.when(F.col("visit") < 2 * settings.trees, float("-inf")).otherwise(F.col("least"))).drop("visit")
     blocks = [materialize(df.groupBy("leaf").agg(F.ceil(F.count("*") / settings.block).alias(name)))
               for df, name in ((filed, "vector_blocks"), (visiting, "query_blocks"))]
     plan = F.broadcast(blocks[0].join(blocks[1], "leaf"))  # one row per leaf
@@ -200,13 +231,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: Setti
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         return df.join(plan, "leaf").select(
             "leaf", F.pmod(F.xxhash64("vec_id"), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other), "vec_id", "embedding")
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other), *[c for c in df.columns if c != "leaf"])
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best(left["vec_id"].to_numpy(), np.stack(left["embedding"]), right["vec_id"].to_numpy(),
-                    np.stack(right["embedding"]), k)
+        return best(left["vec_id"].to_numpy(), np.stack(left["embedding"]), left["least"].to_numpy(),
+                    right["vec_id"].to_numpy(), np.stack(right["embedding"]), k)
 
     key = ["leaf", "vector_blocks", "query_blocks"]
     found = dealt(visiting, "query_blocks", "vector_blocks").groupBy(key).cogroup(

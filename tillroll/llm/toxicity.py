@@ -94,12 +94,19 @@ class Presence:
 
 
 def fit_chain(lists: Sequence[Sequence[str]], labels: pd.DataFrame) -> list[Link]:
-    """One link per column of ``labels`` (0 or 1), in order, from each document's distinct words."""
+    """One link per column of ``labels`` (0 or 1), in order, from each document's distinct words.
+
+    Without any document of a category, or any document at all, its model is a constant near zero.
+    """
     presence, links = Presence(lists), []
     fold = np.random.default_rng(3).permutation(len(lists)) % FOLDS
     earlier = np.zeros((len(lists), 0))
     for category in labels.columns:
         y = labels[category].to_numpy(np.float64)
+        if not y.any():
+            links.append(Link(category, [], np.append(np.zeros(earlier.shape[1]), -30.0)))
+            earlier = np.column_stack([earlier, np.zeros(len(lists))])
+            continue
 
         def fitted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             chosen = presence.telling(y, rows)
@@ -126,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
     own_words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
     own_words = F.filter(own_words, lambda w: w != "")
     beginnings = F.transform(own_words, lambda w: F.concat(F.substring(w, 1, BEGINNING), F.lit("-")))
-    rows = docs.select("doc_id", F.concat(own_words, F.array_distinct(beginnings)).alias("own_words")).join(F.broadcast(drawn), "doc_id").toPandas()
+    rows = docs.select("doc_id", F.concat(own_words, F.array_distinct(beginnings)).alias("own_words")).join(F.broadcast(drawn), "doc_id").toArrow().to_pandas()
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
     return fit_chain(rows["own_words"].tolist(), rows[list(categories)])
 
