@@ -122,7 +122,7 @@ def test_views_keep_their_own_folders(spark, tmp_path):
 
 def test_stored_view_is_seen_by_other_sessions(spark, tmp_path):
     folder = fixtures.write_tables(spark, str(tmp_path / "t"))
-    query = details.details_query(folder)
+    query = details.details_query(details.files_in(folder))
     catalog.publish_view(spark, "order_details_for_all", query, stored=True)
     try:
         assert spark.newSession().table("order_details_for_all").count() == tables.orders(spark, folder).count()

@@ -151,6 +151,21 @@ EXPECTED = [
      "LastDate timestamp_ntz"),
     ("retail", "retail_monthly_country_sales",
      "Country string, Month date, Sales double, PrevMonthSales double, MoM_Perc double"),
+    ("customers", "customer_retention_cohorts",
+     "CohortMonth date, MonthNumber int, CohortCustomers bigint, ActiveCustomers bigint, ActiveShare double"),
+    ("archive", "order_version_history",
+     "OrderID bigint, Version int, ValidFrom timestamp_ntz, ValidTo timestamp_ntz, IsCurrent boolean, "
+     "ProductID bigint, CustomerID bigint, SalesPersonID bigint, OrderDate date, ShipDate date, "
+     "OrderStatus string, Quantity int, Sales int"),
+    ("products", "monthly_sales_forecast", "Category string, Month date, ForecastSales double"),
+    ("details", "sales_database_publish", "ObjectName string, ObjectType string, Rows bigint, Columns int"),
+    ("retail", "retail_monthly_sales_for_year", "Month int, Sales double"),
+    ("retail", "retail_dashboard_extract",
+     "Month date, Country string, Product_Category string, Customer_Segment string, Transactions bigint, "
+     "Customers bigint, Units bigint, Sales double"),
+    ("retail", "retail_customer_master",
+     "Customer_ID bigint, Name string, Email string, Phone string, Address string, City string, State string, "
+     "Zipcode bigint, Country string, Age bigint, Gender string, Income string, Customer_Segment string"),
     ("jobs", "orders_stream_ingest",
      "OrderID bigint, ProductID bigint, CustomerID bigint, SalesPersonID bigint, OrderDate date, "
      "ShipDate date, OrderStatus string, Quantity int, Sales int, CreationTime timestamp_ntz"),

@@ -57,6 +57,21 @@ def any_missing(df: DataFrame, columns: list[str] | None = None, texts: list[str
     return reduce(lambda a, b: a | b, [is_missing(c, texts) for c in cols], F.lit(False))
 
 
+def whole_number(c: Column | str) -> Column:
+    """A text of 1 to 18 digits, with or without a zero fraction, as a bigint; NULL for any other text."""
+    return F.nullif(F.regexp_extract(c, r"^([0-9]{1,18})(?:\.0+)?\z", 1), F.lit("")).cast("bigint")
+
+
+def well_formed(c: str) -> Column:
+    """Whether the text of raw column ``c`` can be read as the column's type."""
+    if c in WHOLE_NUMBER_COLUMNS + AMOUNT_COLUMNS:
+        return F.col(c).rlike(r"^-?[0-9]{1,18}(\.[0-9]+)?\z")
+    if c == DATE_COLUMN:
+        shape = F.col(c).rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z") & ~F.col(c).endswith("/0000")
+        return shape & F.try_to_timestamp(F.col(c), F.lit(DATE_FORMAT)).isNotNull()
+    return F.lit(True)
+
+
 def drop_incomplete(df: DataFrame, columns: list[str] | None = None,
                     texts: list[str] = MISSING_TEXTS) -> DataFrame:
     """Step 1: keep rows with no missing value in ``columns`` (default: all)."""

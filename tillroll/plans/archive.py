@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import session
-from tillroll.operators import versions
+from tillroll.operators import ordering, versions
+from tillroll.operators.ordering import sort_keys
 from tillroll.sources import keyed, tables
 
 
@@ -50,3 +51,22 @@ def orders_current_state(spark: SparkSession, tables_dir: str, root: str | None
     live = tables.orders(spark, tables_dir)
     archive = tables.orders_archive(spark, tables_dir)
     return merge_current_state(spark, live, archive, root).select(*tables.ORDER_COLUMNS)
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order with the period in which it was valid.
+
+    A version is one CreationTime of an order; the live row stands for it if
+    there is one.  Versions are numbered across sorted buckets, so an order
+    with very many versions does not end up in one task.
+    """
+    others = [c for c in tables.ORDER_COLUMNS if c not in ("OrderID", "CreationTime")]
+    live, archived = tables.orders(spark, tables_dir), tables.orders_archive(spark, tables_dir)
+    rows = live.withColumn("IsLive", F.lit(True)).unionByName(archived.withColumn("IsLive", F.lit(False)))
+    row = F.max(F.struct("IsLive", *others)).alias("row")
+    distinct = session.materialize(rows.groupBy("OrderID", F.col("CreationTime").alias("ValidFrom")).agg(row))
+    keys = sort_keys("OrderID", "ValidFrom")
+    numbered, _ = ordering.with_running_sums(distinct, keys, {"Version": None}, group=["OrderID"])
+    periods = ordering.with_neighbours(numbered, keys, {"ValidFrom": "ValidTo"}, direction="next", group=["OrderID"])
+    return periods.select("OrderID", F.col("Version").cast("int").alias("Version"), "ValidFrom", "ValidTo",
+                          F.col("ValidTo").isNull().alias("IsCurrent"), *[F.col(f"row.{c}") for c in others])

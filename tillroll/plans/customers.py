@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import session
-from tillroll.functions import bands, coalesce_default, day_diff, full_name, int_div
+from tillroll.functions import bands, coalesce_default, day_diff, full_name, int_div, month_start
 from tillroll.operators import ordering, ranking, relations
 from tillroll.operators.ordering import sort_keys
 from tillroll.sources import tables
@@ -131,3 +131,22 @@ def distinct_person_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = tables.customers(spark, tables_dir).select("FirstName", "LastName")
     e = tables.employees(spark, tables_dir).select("FirstName", "LastName")
     return c.union(e).distinct()
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-order month ordered again in later months.
+
+    A customer's distinct months are gathered while the orders are combined,
+    so the orders are shuffled once, as one short list of months per customer.
+    """
+    o = tables.orders(spark, tables_dir).where("CustomerID IS NOT NULL")
+    months = o.groupBy("CustomerID").agg(F.collect_set(month_start("OrderDate")).alias("Months"))
+    active = months.select(F.array_min("Months").alias("CohortMonth"), F.explode("Months").alias("Month"))
+    number = (F.year("Month") - F.year("CohortMonth")) * 12 + F.month("Month") - F.month("CohortMonth")
+    per_month = active.groupBy("CohortMonth", number.cast("int").alias("MonthNumber")).agg(
+        F.count(F.lit(1)).alias("ActiveCustomers"))
+    # Everyone is active in month 0; the window runs over one row per cohort and month.
+    size = F.max(F.when(F.col("MonthNumber") == 0, F.col("ActiveCustomers"))).over(Window.partitionBy("CohortMonth"))
+    return per_month.withColumn("CohortCustomers", size).select(
+        "CohortMonth", "MonthNumber", "CohortCustomers", "ActiveCustomers",
+        (F.col("ActiveCustomers") / F.col("CohortCustomers")).alias("ActiveShare"))

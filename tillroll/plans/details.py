@@ -4,6 +4,7 @@ monthly snapshot table, and validation of order references."""
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,21 +44,42 @@ DETAILS = {
 }
 
 
-def details_query(tables_dir: str, columns: list[str] | None = None) -> str:
-    """SQL for the order details, joining only the tables its ``columns`` need."""
+def details_query(source: Callable[[str], str], columns: list[str] | None = None) -> str:
+    """SQL for the order details, joining only the tables its ``columns`` need.
+
+    ``source`` gives the SQL that names a table's rows.
+    """
     made = {name: DETAILS[name] for name in columns or DETAILS}
     selected = ", ".join(f"{text.format(table)} AS {name}" for name, (table, text) in made.items())
-    query = f"SELECT {selected} FROM {catalog.files_of(tables_dir, 'shop_orders')} AS shop_orders"
+    query = f"SELECT {selected} FROM {source('shop_orders')} AS shop_orders"
     needed = {table for table, _ in made.values()}
     for column, table, key in REFERENCES:
         if table in needed:
-            query += f" LEFT JOIN {catalog.files_of(tables_dir, table)} AS {table} ON shop_orders.{column} = {table}.{key}"
+            query += f" LEFT JOIN {source(table)} AS {table} ON shop_orders.{column} = {table}.{key}"
     return query
 
 
+def non_usa_query(source: Callable[[str], str]) -> str:
+    """SQL for the details of orders whose customer has a country other than the USA."""
+    return f"SELECT * FROM ({details_query(source)}) WHERE CustomerCountry <> 'USA'"
+
+
+def monthly_summary_query(source: Callable[[str], str]) -> str:
+    """SQL for monthly sales and order counts."""
+    return f"""
+        SELECT trunc(OrderDate, 'MM') AS OrderMonth, CAST(sum(Sales) AS BIGINT) AS TotalSales,
+               count(OrderID) AS TotalOrders
+        FROM {source("shop_orders")} GROUP BY trunc(OrderDate, 'MM')"""
+
+
+def files_in(tables_dir: str) -> Callable[[str], str]:
+    """A source for the queries above that reads the files of ``tables_dir``."""
+    return functools.partial(catalog.files_of, tables_dir)
+
+
 def order_details_view(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
     """Publish ``order_details`` over the four tables and read it."""
-    return catalog.publish_view(spark, ORDER_DETAILS_VIEW, details_query(tables_dir), stored)
+    return catalog.publish_view(spark, ORDER_DETAILS_VIEW, details_query(files_in(tables_dir)), stored)
 
 
 def order_details_non_usa_view(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
@@ -65,13 +87,12 @@ def order_details_non_usa_view(spark: SparkSession, tables_dir: str, stored: boo
 
     The comparison is exact; orders without a known country are left out.
     """
-    query = f"SELECT * FROM ({details_query(tables_dir)}) WHERE CustomerCountry <> 'USA'"
-    return catalog.publish_view(spark, ORDER_DETAILS_NON_USA_VIEW, query, stored)
+    return catalog.publish_view(spark, ORDER_DETAILS_NON_USA_VIEW, non_usa_query(files_in(tables_dir)), stored)
 
 
 def order_details_country_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales, orders and quantity per customer country, over the order details."""
-    details = spark.sql(details_query(tables_dir, ["CustomerCountry", "OrderDate", "Sales", "Quantity"]))
+    details = spark.sql(details_query(files_in(tables_dir), ["CustomerCountry", "OrderDate", "Sales", "Quantity"]))
     return details.groupBy("CustomerCountry", month_start("OrderDate").alias("OrderMonth")).agg(
         F.sum("Sales").cast("long").alias("TotalSales"),
         F.count(F.lit(1)).cast("long").alias("TotalOrders"),
@@ -84,11 +105,7 @@ def monthly_summary_view(spark: SparkSession, tables_dir: str, stored: bool = Fa
 
     It has monthly sales and order counts, without the quantity.
     """
-    query = f"""
-        SELECT trunc(OrderDate, 'MM') AS OrderMonth, CAST(sum(Sales) AS BIGINT) AS TotalSales,
-               count(OrderID) AS TotalOrders
-        FROM {catalog.files_of(tables_dir, "shop_orders")} GROUP BY trunc(OrderDate, 'MM')"""
-    return catalog.publish_view(spark, MONTHLY_SUMMARY_VIEW, query, stored)
+    return catalog.publish_view(spark, MONTHLY_SUMMARY_VIEW, monthly_summary_query(files_in(tables_dir)), stored)
 
 
 def orders_per_month_name(o: DataFrame) -> DataFrame:
@@ -126,3 +143,38 @@ def orders_orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
         for column, table, key in REFERENCES])
     return found.where("RefValue IS NOT NULL").join(keys, ["RefColumn", "RefValue"], "left_anti").select(
         "OrderID", "RefColumn", "RefValue")
+
+
+def publish_sales_database(spark: SparkSession, tables_dir: str, database: str) -> dict[str, str]:
+    """Store the sales tables, a monthly snapshot and the reporting views in ``database``.
+
+    Earlier objects of the same names are replaced.  The views are stored as
+    definitions over the database's own tables.  Returns each object's kind.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    kinds = {}
+
+    def store(name: str, df: DataFrame) -> None:
+        catalog.refresh_table(spark, f"{database}.{name}", df, session.fresh_dir(spark, f"{database}-{name}"))
+        kinds[name] = "table"
+
+    for table in ["shop_orders", "shop_orders_archive", "shop_customers", "shop_employees", "shop_products"]:
+        store(table.removeprefix("shop_"), tables.read_table(spark, tables_dir, table))
+    store("monthly_orders", orders_per_month_name(spark.table(f"`{database}`.orders")))
+    source = lambda table: f"`{database}`.{table.removeprefix('shop_')}"
+    for name, query in {"monthly_summary": monthly_summary_query, "order_details": details_query,
+                        "order_details_non_usa": non_usa_query}.items():
+        catalog.publish_view(spark, f"{database}.{name}", query(source), stored=True)
+        kinds[name] = "view"
+    return kinds
+
+
+def sales_database_publish(spark: SparkSession, tables_dir: str, database: str = "sales") -> DataFrame:
+    """Publish the sales database and list its objects as another session sees them."""
+    kinds = publish_sales_database(spark, tables_dir, database)
+    reader = spark.newSession()
+    found = []
+    for name, kind in kinds.items():
+        df = reader.table(f"`{database}`.{name}")
+        found.append((name, kind, df.count(), len(df.columns)))
+    return spark.createDataFrame(found, "ObjectName string, ObjectType string, Rows bigint, Columns int")

@@ -98,3 +98,28 @@ def approx_frequent_products(spark: SparkSession, tables_dir: str, support: floa
     # Exact decimal arithmetic: a count exactly at the threshold must qualify.
     threshold = n.cast("decimal(38,0)") * F.lit(decimal.Decimal(str(support)))
     return per.where(F.col("ProductID").isNotNull() & (F.col("Orders").cast("decimal(38,0)") >= threshold))
+
+
+def monthly_sales_forecast(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+    """Sales expected per product category in the ``months`` after the last one with orders.
+
+    Each category's monthly sales, from its first month on and with months
+    without orders as 0, are continued along their straight-line trend; a
+    forecast is never negative.
+    """
+    sales = session.materialize(_orders_with_category(spark, tables_dir).groupBy(
+        "Category", month_start("OrderDate").alias("Month")).agg(F.sum("Sales").alias("Sales")))
+    last = sales.select(F.max("Month")).scalar()
+    every = sales.groupBy("Category").agg(F.min("Month").alias("First")).select(
+        "Category", F.explode(F.sequence("First", last, F.expr("INTERVAL 1 MONTH"))).alias("Month"),
+        F.lit(0).cast("long").alias("Sales"))
+    history = sales.unionByName(every).groupBy("Category", "Month").agg(
+        F.coalesce(F.sum("Sales"), F.lit(0)).cast("double").alias("Sales"))
+    number = lambda month: (F.year(month) * 12 + F.month(month)).cast("double")
+    trend = history.groupBy("Category").agg(
+        F.regr_slope("Sales", number("Month")).alias("Slope"), F.avg("Sales").alias("Mean"),
+        F.avg(number("Month")).alias("Middle"), F.max("Month").alias("Last"))
+    ahead = F.explode(F.sequence(F.add_months("Last", 1), F.add_months("Last", months), F.expr("INTERVAL 1 MONTH")))
+    forecast = F.col("Mean") + F.coalesce("Slope", F.lit(0.0)) * (number("Month") - F.col("Middle"))
+    return trend.select("*", ahead.alias("Month")).select(
+        "Category", "Month", F.greatest(forecast, F.lit(0.0)).alias("ForecastSales"))

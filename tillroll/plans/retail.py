@@ -8,8 +8,9 @@ so each report is one plan from the raw table).
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +43,10 @@ CLEAN_SCHEMA = T.StructType([
 # Numeric columns summarised by the describe reports (Date as epoch seconds).
 DESCRIBED = ["Transaction_ID", "Customer_ID", "Zipcode", "Age", "Total_Purchases", "Unit_Price", "Sales"]
 
+# What a customer's record holds besides the number.
+CUSTOMER_COLUMNS = ["Name", "Email", "Phone", "Address", "City", "State", "Zipcode", "Country", "Age", "Gender",
+                    "Income", "Customer_Segment"]
+
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned retail rows (lazy; nothing is written)."""
@@ -122,7 +127,7 @@ def retail_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.withColumn("SharePct", F.round(F.col("CustomerCount").cast("double") * 100.0 / total, 1))
 
 
-def retail_monthly_sales_for_year(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
+def retail_monthly_sales_for_year(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
     """Sales per month number of one calendar year (a date range filter)."""
     df = cleaned(spark, tables_dir)
     start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
@@ -182,3 +187,66 @@ def retail_monthly_country_sales(spark: SparkSession, tables_dir: str) -> DataFr
     prev = F.lag("Sales").over(Window.partitionBy("Country").orderBy("Month"))
     months = months.withColumn("PrevMonthSales", prev)
     return months.withColumn("MoM_Perc", percent_change("Sales", "PrevMonthSales"))
+
+
+def retail_dashboard_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, customers, units and sales for every combination of month,
+    country, product category and customer segment, and for all their totals.
+
+    A NULL dimension stands for all its values.  Distinct customers can't be
+    added up, so rows are first combined per customer, which leaves little for
+    the sixteen levels to multiply.
+    """
+    dimensions = ["Month", "Country", "Product_Category", "Customer_Segment"]
+    per_customer = cleaned(spark, tables_dir).withColumn("Month", month_start("Date")).groupBy(
+        *dimensions, "Customer_ID").agg(
+        F.count(F.lit(1)).alias("Transactions"), F.sum("Total_Purchases").alias("Units"), F.sum("Sales").alias("Sales"))
+    return per_customer.cube(*dimensions).agg(
+        F.sum("Transactions").alias("Transactions"), F.count_distinct("Customer_ID").alias("Customers"),
+        F.sum("Units").alias("Units"), F.sum("Sales").alias("Sales"))
+
+
+def retail_customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per customer: in each column the value most of the customer's raw rows have.
+
+    The smallest value wins a tie.  Values are counted before they are
+    compared, so a customer with very many rows is combined where they lie.
+    """
+    numbers = [c for c in CUSTOMER_COLUMNS if c in cleaning.WHOLE_NUMBER_COLUMNS]
+    values = F.array(*[cleaning.whole_number(c).cast("string") if c in numbers
+                       else F.when(~cleaning.is_missing(c), F.col(c)) for c in CUSTOMER_COLUMNS])
+    known = tables.retail_raw(spark, tables_dir).select(
+        cleaning.whole_number("Customer_ID").alias("Customer_ID"), values.alias("values")).where("Customer_ID IS NOT NULL")
+    counts = known.select("Customer_ID", F.posexplode("values").alias("at", "value")).groupBy(
+        "Customer_ID", "at", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def most_common(i: int, column: str) -> Column:
+        value = F.col("value").try_cast("bigint") if column in numbers else F.col("value")
+        candidate = F.struct((-F.col("n")).alias("rank"), value.alias("value"))
+        return F.min(F.when((F.col("at") == i) & F.col("value").isNotNull(), candidate))["value"].alias(column)
+
+    return counts.groupBy("Customer_ID").agg(*[most_common(i, c) for i, c in enumerate(CUSTOMER_COLUMNS)])
+
+
+def retail_load_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the raw rows into typed columns and set aside those that can't be loaded.
+
+    The typed rows are stored in ``loaded`` under ``root`` and the others, as
+    they were, in ``quarantine``, with the names of their missing and malformed
+    columns.  Returns the quarantined rows.
+    """
+    root = root or session.fresh_dir(spark, "retail_load")
+    raw = tables.retail_raw(spark, tables_dir)
+
+    def names(flagged) -> Column:
+        return F.concat_ws(",", *[F.when(flagged(c), F.lit(c)) for c in raw.columns])
+
+    checked = raw.select(
+        "*", names(cleaning.is_missing).alias("MissingColumns"),
+        names(lambda c: ~cleaning.is_missing(c) & ~cleaning.well_formed(c)).alias("InvalidColumns"))
+    loadable = (F.col("MissingColumns") == "") & (F.col("InvalidColumns") == "")
+    numeric = cleaning.WHOLE_NUMBER_COLUMNS + cleaning.AMOUNT_COLUMNS
+    loaded = cleaning.cast_types(cleaning.comparable(checked.where(loadable).select(raw.columns), numeric))
+    loaded.write.parquet(posixpath.join(root, "loaded"))
+    checked.where(~loadable).write.parquet(posixpath.join(root, "quarantine"))
+    return spark.read.schema(checked.schema).parquet(posixpath.join(root, "quarantine"))
