@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tests.oracle import assert_same_bag
 from tillroll.operators import cleaning
-from tillroll.plans import archive, details, retail
+from tillroll.plans import archive, details, orders, retail
 from tillroll.session import build_session
 from tillroll.sources import catalog, csv, keyed, tables
 
@@ -166,3 +166,22 @@ def test_session_keeps_the_callers_settings(spark):
         assert build_session().conf.get("spark.sql.shuffle.partitions") == "37"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_reports_read_catalog_tables(spark, tmp_path):
+    folder = fixtures.write_tables(spark, str(tmp_path / "t"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_catalog")
+    for name in ["shop_orders", "shop_products", "shop_customers", "shop_employees"]:
+        catalog.refresh_table(spark, f"shop_catalog.{name}", tables.read_table(spark, folder, name), str(tmp_path / name))
+    assert orders.total_sales(spark, "catalog:shop_catalog").first()["TotalSales"] == 295
+    assert details.order_details_view(spark, "catalog:shop_catalog").count() == 8
+
+
+def test_cleaning_takes_the_columns_of_another_export(spark):
+    # Made-up rows: two copies that differ in a dropped column, and one without a price.
+    raw = spark.createDataFrame([("1.0", "2.50", "2024-03-01", "x"), ("1", "2.5", "2024-03-01", "y"),
+                                 ("2", "NA", "2024-03-02", "z")], "id string, price string, day string, note string")
+    got = cleaning.clean(raw, dropped=["note"], whole_numbers=["id"], amounts=["price"], dates={"day": "yyyy-MM-dd"},
+                         renames={"price": "cost"})
+    assert got.columns == ["id", "cost", "day"]
+    assert [tuple(r) for r in got.collect()] == [(1, 2.5, dt.datetime(2024, 3, 1))]

@@ -96,16 +96,17 @@ def deduplicate(df: DataFrame, numeric: list[str] = WHOLE_NUMBER_COLUMNS + AMOUN
     return comparable(df, numeric).distinct()
 
 
-def cast_types(df: DataFrame) -> DataFrame:
-    """Step 4 on a de-duplicated frame (numbers already exact decimals)."""
+def cast_types(df: DataFrame, whole_numbers: list[str] = WHOLE_NUMBER_COLUMNS, amounts: list[str] = AMOUNT_COLUMNS,
+               dates: dict[str, str] = {DATE_COLUMN: DATE_FORMAT}) -> DataFrame:
+    """Step 4 on a de-duplicated frame (numbers already exact decimals).  ``dates`` maps columns to formats."""
     out = []
     for c in df.columns:
-        if c in WHOLE_NUMBER_COLUMNS:
+        if c in whole_numbers:
             out.append(F.col(c).cast("bigint").alias(c))
-        elif c in AMOUNT_COLUMNS:
+        elif c in amounts:
             out.append(F.col(c).cast("double").alias(c))
-        elif c == DATE_COLUMN:
-            out.append(F.to_timestamp_ntz(F.col(c), F.lit(DATE_FORMAT)).alias(c))
+        elif c in dates:
+            out.append(F.to_timestamp_ntz(F.col(c), F.lit(dates[c])).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)
@@ -116,11 +117,14 @@ def rename(df: DataFrame, mapping: dict[str, str] = RENAMES) -> DataFrame:
     return df.withColumnsRenamed(mapping)
 
 
-def complete_rows(raw: DataFrame) -> DataFrame:
+def complete_rows(raw: DataFrame, dropped: list[str] = DROPPED_COLUMNS) -> DataFrame:
     """Steps 1 and 2: the rows and columns that de-duplication looks at."""
-    return drop_columns(drop_incomplete(raw))
+    return drop_columns(drop_incomplete(raw), dropped)
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """All five steps, in order."""
-    return rename(cast_types(deduplicate(complete_rows(raw))))
+def clean(raw: DataFrame, dropped: list[str] = DROPPED_COLUMNS, whole_numbers: list[str] = WHOLE_NUMBER_COLUMNS,
+          amounts: list[str] = AMOUNT_COLUMNS, dates: dict[str, str] = {DATE_COLUMN: DATE_FORMAT},
+          renames: dict[str, str] = RENAMES) -> DataFrame:
+    """All five steps, in order.  The columns are those of the retail export unless given."""
+    rows = deduplicate(complete_rows(raw, dropped), whole_numbers + amounts)
+    return rename(cast_types(rows, whole_numbers, amounts, dates), renames)

@@ -21,11 +21,13 @@ def _quote(name: str) -> str:
 
 
 def files_of(tables_dir: str, name: str) -> str:
-    """SQL that names the files of a table, for use in a view's text.
+    """SQL that names a table's files, or the table in its database, for use in a view's text.
 
     A view written this way keeps reading its own folder, whatever else is
     published, and lists the files again on every read.
     """
+    if tables_dir.startswith(tables.CATALOG):
+        return _quote(f"{tables_dir.removeprefix(tables.CATALOG)}.{name}")
     path = tables.table_path(tables_dir, name).replace("`", "``")
     return f"parquet.`{path}`"
 

@@ -1,6 +1,7 @@
 """Declared schemas and readers for the order system and retail tables.
 
-Tables live as ``<folder>/<name>.parquet``.  Reading with a declared schema
+Tables live as ``<folder>/<name>.parquet``, or in a database of the catalog:
+``catalog:sales`` in place of a folder reads ``sales.<name>``.  Reading with a declared schema
 keeps types stable (dates stay dates, timestamps stay zone-free) and lets the
 Parquet scan prune columns and push filters.
 """
@@ -75,12 +76,18 @@ SCHEMAS = {
 }
 
 
+# Marks a database of the catalog where a folder is expected.
+CATALOG = "catalog:"
+
+
 def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; known tables use their declared schema."""
+    if folder.startswith(CATALOG):
+        return spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
