@@ -27,7 +27,7 @@ from tillroll.llm import tables
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CHARS_PER_SLICE = 4_000_000
+CHARS_PER_SLICE = 1_000_000
 LONGEST_ROW = 1024  # bytes; longer pieces are merged one by one with a heap
 NONE = np.int64(1) << 40
 
@@ -180,7 +180,7 @@ class Codec:
         rest = np.flatnonzero((whole < 0) & (lengths <= LONGEST_ROW))
         rest = rest[np.argsort(bucket[rest], kind="stable")]
         for same in np.split(rest, np.flatnonzero(np.diff(bucket[rest])) + 1):
-            step = max(1, 1_000_000 // int(lengths[same].max(initial=1)))
+            step = max(1, 250_000 // int(lengths[same].max(initial=1)))
             for members in np.split(same, range(step, len(same), step)):
                 if len(members):
                     data = np.frombuffer(b"".join([pieces[i] for i in members.tolist()]), np.uint8)
