@@ -29,17 +29,29 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
+WORD = "(?:[A-Z]?[a-z]{1,19}(?:[A-Z][a-z]{2,19})*|[A-Z]{1,19}|[0-9]{1,8})"  # too short or too regular for a key
 
 
 @dataclass(frozen=True)
 class EntropyRules:
-    """Window length, bits per character from which a class counts as random, and harmless patterns."""
+    """Window length, bits per character from which a class counts as random, and harmless patterns.
+
+    Classes are tried in order; all other strings are ``mixed_bits``.  Apart
+    from hexadecimal strings, 99 of 100 random strings as long as the window
+    reach the limit of their class.
+    """
 
     window: int = 20
-    hex_bits: float = 3.0
-    mixed_bits: float = 3.9
+    class_bits: tuple[tuple[str, float], ...] = (
+        ("^[0-9a-fA-F]+$", 3.0),
+        ("^([a-z]+|[A-Z]+)$", 3.2),
+        ("^[A-Z0-9]+$", 3.3),
+        ("^[a-z0-9]+$", 3.35),
+        ("^[A-Za-z]+$", 3.55),
+    )
+    mixed_bits: float = 3.6
     allowed: tuple[str, ...] = (
-        r"^[A-Za-z_/-]+$",
+        rf"^[/_=+-]*{WORD}([/_=+-]+{WORD})*[/_=+-]*$",
         r"^[0-9_/=+-]+$",
         r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
         r"(?i)example|placeholder|sample|your[_-]",
@@ -105,7 +117,9 @@ def looks_random(value: Column, rules: EntropyRules) -> Column:
     allowed = F.lit(False)
     for pattern in rules.allowed:
         allowed = allowed | value.rlike(pattern)
-    limit = F.when(value.rlike("^[0-9a-fA-F]+$"), rules.hex_bits).otherwise(rules.mixed_bits)
+    limit = F.lit(rules.mixed_bits)
+    for pattern, bits in reversed(rules.class_bits):
+        limit = F.when(value.rlike(pattern), bits).otherwise(limit)
     return F.when(allowed, False).otherwise(most_random_window(value, rules.window) >= limit)
 
 
