@@ -134,8 +134,11 @@ def find(text: Column, rules: EntropyRules = EntropyRules()) -> Column:
     random = spans(text, CANDIDATE, "entropy", lambda found, _: looks_random(found, rules))
 
     def together(s: Column) -> Column:
-        new = F.filter(s["random"], lambda r: ~F.exists(
-            s["base"], lambda b: (b["start"] < r["stop"]) & (r["start"] < b["stop"])))
+        def covered_to(r: Column) -> Column:  # pattern matches are in text order
+            return F.aggregate(s["base"], r["start"], lambda at, b: F.when(
+                b["start"] <= at, F.greatest(at, b["stop"])).otherwise(at))
+
+        new = F.filter(s["random"], lambda r: covered_to(r) < r["stop"])
         return F.struct(s["base"].alias("base"), F.array_sort(F.concat(s["base"], new)).alias("all_spans"))
 
     return let(F.struct(base.alias("base"), random.alias("random")), together)
