@@ -3,28 +3,14 @@ only the columns they need."""
 
 from __future__ import annotations
 
-import importlib
-import inspect
-
 import pytest
 
 from tillroll.__main__ import available_reports, main
 from tillroll.plans import orders
 
-PLAN_MODULES = ["orders", "customers", "products", "employees", "archive", "details", "retail"]
-
 
 def reports():
-    out = []
-    for module in PLAN_MODULES:
-        mod = importlib.import_module(f"tillroll.plans.{module}")
-        for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
-                if name in ("retail_monthly_sales_for_year", "build_monthly_orders_snapshot"):
-                    continue
-                out.append((name, fn))
-    return out
+    return [(name, fn) for name, fn in available_reports().items() if fn.__module__.startswith("tillroll.plans.")]
 
 
 @pytest.mark.parametrize("name,fn", reports(), ids=[n for n, _ in reports()])

@@ -10,7 +10,7 @@ import pytest
 from tests.oracle import assert_same_bag, duckdb_rows
 from tillroll.plans import sql
 
-PLAN_MODULES = ["orders", "customers", "products", "employees", "archive", "details", "retail"]
+PLAN_MODULES = ["orders", "customers", "products", "employees", "archive", "details", "retail", "events"]
 
 
 def report(name: str):

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import session
-from tillroll.operators import ordering, versions
+from tillroll.functions import month_start
+from tillroll.operators import changes, ordering, versions
 from tillroll.operators.ordering import sort_keys
 from tillroll.sources import keyed, tables
 
@@ -70,3 +71,41 @@ def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     periods = ordering.with_neighbours(numbered, keys, {"ValidFrom": "ValidTo"}, direction="next", group=["OrderID"])
     return periods.select("OrderID", F.col("Version").cast("int").alias("Version"), "ValidFrom", "ValidTo",
                           F.col("ValidTo").isNull().alias("IsCurrent"), *[F.col(f"row.{c}") for c in others])
+
+
+def orders_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed from the newest archived version of each order to the live orders."""
+    return changes.load_changes(archive_latest_versions(spark, tables_dir), tables.orders(spark, tables_dir), "OrderID")
+
+
+def order_status_at_month_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and sales per status at every month end, as the records were then.
+
+    An order's newest version of a month counts from that month's end until the
+    order's next version, so each adds to a status once and is taken off once;
+    running totals of those changes give every month end without joining orders
+    to dates.
+    """
+    live, archived = tables.orders(spark, tables_dir), tables.orders_archive(spark, tables_dir)
+    rows = live.withColumn("IsLive", F.lit(True)).unionByName(archived.withColumn("IsLive", F.lit(False)))
+    newest = rows.groupBy("OrderID", month_start("CreationTime").alias("Month")).agg(
+        F.max(F.struct("CreationTime", "IsLive", "OrderStatus", "Sales")).alias("row"))
+    until = F.lead("Month").over(Window.partitionBy("OrderID").orderBy("Month"))
+    sales = F.col("row.Sales").cast("long")
+    step = lambda month, sign: F.struct(
+        month.alias("Month"), F.lit(sign).alias("Orders"), (sign * sales).alias("Sales"),
+        F.when(sales.isNull(), 0).otherwise(sign).alias("Priced"))
+    steps = newest.withColumn("Until", until).select(
+        F.col("row.OrderStatus").alias("OrderStatus"), F.inline(F.array(step(F.col("Month"), 1), step(F.col("Until"), -1))))
+    monthly = session.materialize(steps.where("Month IS NOT NULL").groupBy("OrderStatus", "Month").agg(
+        *[F.sum(c).alias(c) for c in ("Orders", "Sales", "Priced")]))
+    last = monthly.select(F.max("Month")).scalar()
+    every = monthly.groupBy("OrderStatus").agg(F.min("Month").alias("First")).select(
+        "OrderStatus", F.explode(F.sequence("First", last, F.expr("INTERVAL 1 MONTH"))).alias("Month"))
+    so_far = Window.partitionBy("OrderStatus").orderBy("Month").rowsBetween(Window.unboundedPreceding, 0)
+    totals = monthly.unionByName(every, allowMissingColumns=True).groupBy("OrderStatus", "Month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("Orders", "Sales", "Priced")]).select(
+        "OrderStatus", "Month", *[F.sum(c).over(so_far).alias(c) for c in ("Orders", "Sales", "Priced")])
+    return totals.where("Orders > 0").select(
+        F.last_day("Month").alias("ReportDate"), "OrderStatus", "Orders",
+        F.when(F.col("Priced") > 0, F.col("Sales")).alias("Sales"))

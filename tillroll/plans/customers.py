@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll import session
 from tillroll.functions import bands, coalesce_default, day_diff, full_name, int_div, month_start
-from tillroll.operators import ordering, ranking, relations
+from tillroll.operators import activity, ordering, ranking, relations, similar
 from tillroll.operators.ordering import sort_keys
 from tillroll.sources import tables
 
@@ -150,3 +150,37 @@ def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFram
     return per_month.withColumn("CohortCustomers", size).select(
         "CohortMonth", "MonthNumber", "CohortCustomers", "ActiveCustomers",
         (F.col("ActiveCustomers") / F.col("CohortCustomers")).alias("ActiveShare"))
+
+
+def customer_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose name in the same country equals, or is one edit from, that of another.
+
+    Case, spaces and punctuation don't count.  Names are compared once however
+    many customers share them.
+    """
+    plain = lambda c: F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")
+    people = tables.customers(spark, tables_dir).select(
+        "CustomerID", F.coalesce(plain("Country"), F.lit("?")).alias("Country"),
+        plain("FirstName").alias("First"), plain("LastName").alias("Last"))
+    people = people.where("First <> '' AND Last <> ''").select("CustomerID", "Country", F.concat("First", "Last").alias("Name"))
+    names = session.materialize(people.groupBy("Country", "Name").agg(
+        F.count(F.lit(1)).alias("Customers"), F.min("CustomerID").alias("FirstCustomerID")))
+    near = similar.one_edit_pairs(names, "Name", ["Country"]).groupBy("a.Country", "a.Name").agg(
+        F.sum("b.Customers").alias("Near"), F.min("b.FirstCustomerID").alias("NearID"))
+    found = names.join(near, ["Country", "Name"], "left").select(
+        "Country", "Name", (F.col("Customers") - 1 + F.coalesce("Near", F.lit(0))).alias("Matches"),
+        F.least("FirstCustomerID", "NearID").alias("FirstCustomerID")).where("Matches > 0")
+    return people.join(found, ["Country", "Name"]).select("CustomerID", "Matches", "FirstCustomerID")
+
+
+def active_customers_by_period(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """Estimated customers with an order in the 7, 30 and 365 days up to each day with orders.
+
+    Stores one small summary per day in ``summaries`` (a new folder unless
+    given) and answers every period from those alone.
+    """
+    summaries = summaries or session.fresh_dir(spark, "daily_customers")
+    activity.daily_sketches(tables.orders(spark, tables_dir), "OrderDate", "CustomerID").write.parquet(summaries)
+    found = activity.distinct_up_to_each_day(
+        spark.read.parquet(summaries), {"Customers7": 7, "Customers30": 30, "Customers365": 365})
+    return found.withColumnRenamed("Day", "OrderDate")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll import session
 from tillroll.functions import int_div, month_start
-from tillroll.operators import joins, ranking
+from tillroll.operators import itemsets, joins, ranking
 from tillroll.operators.ordering import sort_keys
 from tillroll.sources import tables
 
@@ -123,3 +123,45 @@ def monthly_sales_forecast(spark: SparkSession, tables_dir: str, months: int = 3
     forecast = F.col("Mean") + F.coalesce("Slope", F.lit(0.0)) * (number("Month") - F.col("Middle"))
     return trend.select("*", ahead.alias("Month")).select(
         "Category", "Month", F.greatest(forecast, F.lit(0.0)).alias("ForecastSales"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, one_in: int = 1000) -> DataFrame:
+    """Pairs of products that at least one in ``one_in`` ordering customers have both bought."""
+    o = tables.orders(spark, tables_dir).where("CustomerID IS NOT NULL AND ProductID IS NOT NULL")
+    bought = session.materialize(o.select("CustomerID", "ProductID").distinct())
+    buyers = bought.select("CustomerID").distinct().count()
+    pairs = itemsets.frequent_pairs(bought, "CustomerID", "ProductID", max(1, -(-buyers // one_in)))
+    both_ways = pairs.select(F.inline(F.array(
+        F.struct(F.col("a").alias("ProductID"), F.col("b").alias("OtherProductID"), F.col("together").alias("Customers")),
+        F.struct(F.col("b").alias("ProductID"), F.col("a").alias("OtherProductID"), F.col("together").alias("Customers")))))
+    each = session.materialize(bought.groupBy("ProductID").agg(F.count(F.lit(1)).alias("Buyers")))
+    other = each.select(F.col("ProductID").alias("OtherProductID"), F.col("Buyers").alias("OtherBuyers"))
+    both, n = F.col("Customers").cast("double"), F.lit(float(buyers))
+    return both_ways.join(joins.bounded_broadcast(each), "ProductID").join(joins.bounded_broadcast(other), "OtherProductID").select(
+        "ProductID", "OtherProductID", "Customers", (both / n).alias("Support"), (both / F.col("Buyers")).alias("Confidence"),
+        (both * n / (F.col("Buyers").cast("double") * F.col("OtherBuyers"))).alias("Lift"))
+
+
+def category_unusual_sales_days(spark: SparkSession, tables_dir: str, days: int = 28, spreads: float = 5.0) -> DataFrame:
+    """Days on which a category's sales lie more than ``spreads`` spreads off those of the ``days`` before.
+
+    The typical value is the median of those days and the spread the median
+    distance from it, so single outliers don't hide others.  Days without orders
+    count as 0.  Windows run over one row per category and calendar day.
+    """
+    daily = session.materialize(_orders_with_category(spark, tables_dir).groupBy(
+        "Category", F.col("OrderDate").alias("SalesDate")).agg(F.coalesce(F.sum("Sales"), F.lit(0)).alias("DailySales")))
+    every = daily.groupBy("Category").agg(F.explode(F.sequence(F.min("SalesDate"), F.max("SalesDate"))).alias("SalesDate"))
+    filled = daily.unionByName(every.withColumn("DailySales", F.lit(0).cast("long"))).groupBy("Category", "SalesDate").agg(
+        F.sum("DailySales").alias("DailySales"))
+    before = Window.partitionBy("Category").orderBy("SalesDate").rowsBetween(-days, -1)
+
+    def median(values):
+        ordered = F.array_sort(values)
+        return (F.get(ordered, F.lit((days - 1) // 2)) + F.get(ordered, F.lit(days // 2))) / 2
+
+    judged = filled.withColumn("Before", F.collect_list("DailySales").over(before)).where(F.size("Before") == days)
+    judged = judged.withColumn("TypicalSales", median(F.col("Before")))
+    judged = judged.withColumn("Spread", median(F.transform("Before", lambda x: F.abs(x - F.col("TypicalSales")))))
+    unusual = F.abs(F.col("DailySales") - F.col("TypicalSales")) > spreads * F.col("Spread")
+    return judged.where(unusual).select("Category", "SalesDate", "DailySales", "TypicalSales", "Spread")

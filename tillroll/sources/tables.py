@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the order system and retail tables.
+"""Declared schemas and readers for the order system, retail and event tables.
 
 Tables live as ``<folder>/<name>.parquet``, or in a database of the catalog:
 ``catalog:sales`` in place of a folder reads ``sales.<name>``.  Reading with a declared schema
@@ -66,6 +66,15 @@ RETAIL_RAW_COLUMNS = [
 ]
 RETAIL_RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RETAIL_RAW_COLUMNS])
 
+EVENTS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SCHEMAS = {
     "shop_orders": ORDERS_SCHEMA,
     "shop_orders_archive": ORDERS_SCHEMA,
@@ -73,6 +82,7 @@ SCHEMAS = {
     "shop_employees": EMPLOYEES_SCHEMA,
     "shop_products": PRODUCTS_SCHEMA,
     "retail_raw": RETAIL_RAW_SCHEMA,
+    "events": EVENTS_SCHEMA,
 }
 
 
@@ -116,3 +126,7 @@ def products(spark: SparkSession, folder: str) -> DataFrame:
 
 def retail_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "retail_raw")
+
+
+def events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "events")
