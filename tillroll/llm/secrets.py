@@ -28,15 +28,17 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "entropy"]
-SPANS = "array<struct<start:int,kind:int,stop:int>>"
-WORD = "(?:[A-Z]?[a-z]{1,19}(?:[A-Z][a-z]{2,19})*|[A-Z]{1,19}|[0-9]{1,8})"  # too short or too regular for a key
+JOINTS = "[/_=+-]+"
+WORD = "^(~[A-Z][a-z]{2,19}|[A-Z]?[a-z]{1,19}|[A-Z]{1,19}|[0-9]{1,8}|)$"  # too short or too regular for a key
+BLOCK = 256
+CHARS_PER_PART = 1_000
 
 
 @dataclass(frozen=True)
 class EntropyRules:
     """Window length, bits per character from which a class counts as random, and harmless patterns.
 
-    Classes are tried in order; all other strings are ``mixed_bits``.  Apart
+    Words joined by separators or capitals are always harmless.  Classes are tried in order; all other strings are ``mixed_bits``.  Apart
     from hexadecimal strings, 99 of 100 random strings as long as the window
     reach the limit of their class.
     """
@@ -51,7 +53,6 @@ class EntropyRules:
     )
     mixed_bits: float = 3.6
     allowed: tuple[str, ...] = (
-        rf"^[/_=+-]*{WORD}([/_=+-]+{WORD})*[/_=+-]*$",
         r"^[0-9_/=+-]+$",
         r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
         r"(?i)example|placeholder|sample|your[_-]",
@@ -63,36 +64,83 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def spans(text: Column, pattern: str, kind: str, keep: Callable[[Column, Column], Column]) -> Column:
-    """Leftmost non-overlapping matches of ``pattern`` that satisfy ``keep(match, last group or match)``.
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The states, of SQL type ``kind``, after each item: ``step(state, item)``.
 
-    The text between matches and the matches themselves alternate, so adding
-    up their lengths gives each match's position.
+    An array grows by copying, so the states of each block of items are gathered
+    first and the blocks joined at the end; the work then follows the number of
+    items.
     """
-    group = 2 if kind == "assign" else 0
-    parts = F.struct(
-        F.transform(F.split(text, pattern, -1), lambda x: F.length(x)).alias("gaps"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+    none = lambda depth: F.array().cast("array<" * depth + kind + ">" * depth)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                         lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+
+    def one(s: Column, item: Column) -> Column:
+        return let(step(s["last"], item), lambda new: F.struct(
+            new.alias("last"), F.concat(s["states"], F.array(new)).alias("states")))
+
+    def together(s: Column, block: Column) -> Column:
+        within = F.aggregate(block, F.struct(s["last"].alias("last"), none(1).alias("states")), one)
+        return let(within, lambda w: F.struct(
+            w["last"].alias("last"), F.concat(s["blocks"], F.array(w["states"])).alias("blocks")))
+
+    joined = F.aggregate(blocks, F.struct(start.alias("last"), none(2).alias("blocks")), together, lambda s: F.flatten(s["blocks"]))
+    return F.when(F.size(items) > 0, joined).otherwise(none(1))
+
+
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """Leftmost non-overlapping matches: ``start``, ``stop``, and ``value``, the text of ``group``.
+
+    The text between matches and the matches themselves alternate, so running
+    sums of their lengths give each match's position.
+    """
+    parts = F.arrays_zip(
+        F.transform(F.split(text, pattern, -1), lambda x: F.length(x)).alias("gap"),
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda x: F.length(x)).alias("size"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
-    def place(p: Column) -> Column:
-        total = lambda xs: F.aggregate(xs, F.lit(0), lambda a, x: a + x)
-        sizes = F.transform(p["found"], lambda x: F.length(x))
+    def after(last: Column, part: Column) -> Column:
+        start = last["stop"] + part["gap"]
+        return F.struct(start.alias("start"), (start + part["size"]).alias("stop"), part["value"].alias("value"))
+
+    at = F.struct(F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit("").alias("value"))
+    kind = "struct<start:int,stop:int,value:string>"
+    placed = let(F.filter(parts, lambda p: p["size"].isNotNull()), lambda found: running(found, at, after, kind))
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(f"array<{kind}>"))
+
+
+def as_spans(found: Column, kind: str) -> Column:
+    return F.transform(found, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["stop"].alias("stop")))
+
 
-        def one(found: Column, i: Column) -> Column:
-            start = total(F.slice(p["gaps"], F.lit(1), i + 1)) + total(F.slice(sizes, F.lit(1), i))
-            kept = keep(found, F.get(p["value"], i))
-            return F.when(kept, F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                                         (start + F.length(found)).alias("stop")))
+def merged(found: Column) -> Column:
+    """Spans in text order as ``start`` and ``stop``, with overlapping and touching ones joined."""
 
-        return F.filter(F.transform(p["found"], one), lambda x: x.isNotNull())
+    def extend(last: Column, s: Column) -> Column:
+        apart = s["start"] > last["stop"]
+        return F.struct(F.when(apart, s["start"]).otherwise(last["start"]).alias("start"),
+                        F.when(apart, s["stop"]).otherwise(F.greatest(last["stop"], s["stop"])).alias("stop"))
 
-    return F.when(text.rlike(pattern), let(parts, place)).otherwise(F.array().cast(SPANS))
+    before = F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("stop"))
+    return let(running(found, before, extend, "struct<start:int,stop:int>"), lambda grown: F.filter(
+        grown, lambda s, i: ~F.coalesce(F.get(grown, i + 1)["start"] == s["start"], F.lit(False))))
 
 
 def most_random_window(value: Column, window: int) -> Column:
-    """Highest Shannon entropy, in bits per character, of any ``window`` characters of ``value``."""
+    """Highest Shannon entropy, in bits per character, of any ``window`` characters of ``value``.
+
+    Long strings are scanned in parts that overlap by a window, as reaching a
+    character takes time in proportion to its position.
+    """
+    part = lambda i: F.substr(value, i * CHARS_PER_PART + 1, F.lit(CHARS_PER_PART + window - 1))
+    last = F.floor((F.length(value) - 1) / CHARS_PER_PART).cast("int")
+    return F.array_max(F.transform(F.sequence(F.lit(0), last), lambda i: let(part(i), lambda p: most_random(p, window))))
+
+
+def most_random(value: Column, window: int) -> Column:
+    """``most_random_window`` of a short string."""
     weight = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
     def count(within: Column, char: Column) -> Column:
@@ -114,7 +162,8 @@ def most_random_window(value: Column, window: int) -> Column:
 
 def looks_random(value: Column, rules: EntropyRules) -> Column:
     """Whether a candidate string is random for its character class and not on the allow-list."""
-    allowed = F.lit(False)
+    words = F.split(F.regexp_replace(value, "(?<=[a-z])(?=[A-Z])", "/~"), JOINTS)
+    allowed = F.forall(words, lambda w: w.rlike(WORD))
     for pattern in rules.allowed:
         allowed = allowed | value.rlike(pattern)
     limit = F.lit(rules.mixed_bits)
@@ -126,22 +175,36 @@ def looks_random(value: Column, rules: EntropyRules) -> Column:
 def find(text: Column, rules: EntropyRules = EntropyRules()) -> Column:
     """Struct of ``base`` (pattern matches) and ``all_spans`` (with entropy findings), each in text order."""
     text = F.coalesce(text, F.lit(""))
+    assigned = F.filter(matches(text, ASSIGN, 2), lambda m: F.length(m["value"]) >= 8)
     base = F.array_sort(F.concat(
-        spans(text, ASSIGN, "assign", lambda _, value: F.length(value) >= 8),
-        spans(text, ACCESS, "access", lambda *_: F.lit(True)),
-        spans(text, HEX, "hex", lambda *_: F.lit(True)),
-    ))
-    random = spans(text, CANDIDATE, "entropy", lambda found, _: looks_random(found, rules))
+        as_spans(assigned, "assign"), as_spans(matches(text, ACCESS), "access"), as_spans(matches(text, HEX), "hex")))
+
+    def uncovered(base: Column, candidates: Column) -> Column:
+        """Candidates that pattern matches do not cover fully."""
+        marked = F.concat(
+            F.transform(merged(base), lambda x: F.struct(
+                x["start"].alias("start"), F.lit(0).alias("order"), x["stop"].alias("stop"), F.lit("").alias("value"))),
+            F.transform(candidates, lambda x: F.struct(
+                x["start"].alias("start"), F.lit(1).alias("order"), x["stop"].alias("stop"), x["value"].alias("value"))))
+
+        def judge(last: Column, x: Column) -> Column:
+            # The latest joined match that starts before a candidate, or with it, covers it or not.
+            covered = F.when(x["order"] == 1, last["covered"]).otherwise(x["stop"])
+            return F.struct(x["start"].alias("start"), x["stop"].alias("stop"), x["value"].alias("value"), covered.alias("covered"),
+                            ((x["order"] == 1) & (covered < x["stop"])).alias("new"))
+
+        before = F.struct(F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit("").alias("value"),
+                          F.lit(0).alias("covered"), F.lit(False).alias("new"))
+        kind = "struct<start:int,stop:int,value:string,covered:int,new:boolean>"
+        return let(F.array_sort(marked), lambda both: F.filter(running(both, before, judge, kind), lambda x: x["new"]))
 
     def together(s: Column) -> Column:
-        def covered_to(r: Column) -> Column:  # pattern matches are in text order
-            return F.aggregate(s["base"], r["start"], lambda at, b: F.when(
-                b["start"] <= at, F.greatest(at, b["stop"])).otherwise(at))
-
-        new = F.filter(s["random"], lambda r: covered_to(r) < r["stop"])
-        return F.struct(s["base"].alias("base"), F.array_sort(F.concat(s["base"], new)).alias("all_spans"))
+        rest = F.when(F.size(s["base"]) > 0, F.transform(uncovered(s["base"], s["candidates"]), lambda x: F.struct(
+            x["start"].alias("start"), x["stop"].alias("stop"), x["value"].alias("value")))).otherwise(s["candidates"])
+        random = as_spans(F.filter(rest, lambda m: looks_random(m["value"], rules)), "entropy")
+        return F.struct(s["base"].alias("base"), F.array_sort(F.concat(s["base"], random)).alias("all_spans"))
 
-    return let(F.struct(base.alias("base"), random.alias("random")), together)
+    return let(F.struct(base.alias("base"), matches(text, CANDIDATE).alias("candidates")), together)
 
 
 def written(found: Column) -> Column:
@@ -157,17 +220,32 @@ def scan(docs: DataFrame, rules: EntropyRules = EntropyRules()) -> DataFrame:
 
 
 def redacted(text: Column, found: Column, placeholder: str) -> Column:
-    """``text`` with every span replaced; spans that overlap become one placeholder."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    """``text`` with every span replaced; spans that overlap or touch become one placeholder.
+
+    The text is rewritten in parts, each with the spans that reach into it.
+    """
+    size = F.greatest(F.lit(CHARS_PER_PART), F.ceil(F.sqrt(F.length(text)) * 8)).cast("int")
+
+    def rewritten(part: Column, begin: Column, spans: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            start = s["start"] - begin
+            before = F.substr(part, state["at"] + 1, F.greatest(start - state["at"], F.lit(0)))
+            return F.struct((s["stop"] - begin).alias("at"), F.concat(
+                state["done"], before, F.when(start >= 0, placeholder).otherwise("")).alias("done"))
+
+        return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), step,
+                           lambda s: F.concat(s["done"], F.substr(part, s["at"] + 1)))
+
+    def parts(held: Column) -> Column:
+        def one(i: Column) -> Column:
+            begin = i * held["size"]
+            reaching = F.filter(held["spans"], lambda s: (s["start"] < begin + held["size"]) & (s["stop"] > begin))
+            return let(F.struct(F.substr(text, begin + 1, held["size"]).alias("part"), reaching.alias("spans")),
+                       lambda p: rewritten(p["part"], begin, p["spans"]))
 
-    def step(state: Column, s: Column) -> Column:
-        before = F.substr(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], s["stop"]).alias("at"),
-            F.when((s["start"] < state["at"]) & (state["at"] > 0), state["done"])
-            .otherwise(F.concat(state["done"], before, F.lit(placeholder))).alias("done"))
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / held["size"]).cast("int")), one), "")
 
-    return F.aggregate(found, start, step, lambda s: F.concat(s["done"], F.substr(text, s["at"] + 1)))
+    return let(F.struct(size.alias("size"), merged(found).alias("spans")), parts)
 
 
 def redact(docs: DataFrame, rules: EntropyRules = EntropyRules(), placeholder: str = "[redacted]") -> DataFrame:
