@@ -77,3 +77,12 @@ def test_heaviest_configuration_equals_enumeration():
 
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_ids_of_very_long_white_space():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    with open(path, "rb") as file:
+        vocabulary = file.read()
+    own = Tokenizer.from_file(path)
+    for text in [" " * 2_000_000, "a<|endoftext|>b" + " " * 1_200_000 + "c <|endoftext|>", "\n\t" * 700_000 + "end"]:
+        assert packing.token_ids(text, vocabulary) == own.encode(text, add_special_tokens=False).ids

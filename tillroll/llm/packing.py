@@ -18,9 +18,11 @@ solution is then dealt out to the documents with ordinary joins:
 
 from __future__ import annotations
 
+import base64
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import tables
-from tillroll.llm.byte_bpe import PATTERN
+from tillroll.llm.byte_bpe import PATTERN, Codec
 from tillroll.session import materialize
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -57,6 +59,31 @@ def encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("stored", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=1)
+def codec(vocabulary: bytes) -> tuple[Codec, dict[str, int]]:
+    """Slower encoder for the same vocabulary, and its special tokens."""
+    known = encoding(vocabulary)
+    special = {t: known.encode_single_token(t) for t in known.special_tokens_set}
+    tokens = ((known.decode_single_token_bytes(i), i) for i in range(known.n_vocab) if i not in special.values())
+    return Codec(b"\n".join(base64.b64encode(t) + b" %d" % i for t, i in tokens)), special
+
+
+def token_ids(text: str, vocabulary: bytes) -> list[int]:
+    """Ids of any text.
+
+    The split pattern of the fast encoder gives up on white space of about a
+    million characters; such texts take the slower one.
+    """
+    try:
+        return encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        slower, special = codec(vocabulary)
+        parts = re.split("(" + "|".join(map(re.escape, special)) + ")", text) if special else [text]
+        ids = [np.frombuffer(packed, "<u4") for packed in slower.encode(parts[::2])]
+        between = [np.array([special[t]]) for t in parts[1::2]] + [np.zeros(0, np.int64)]
+        return np.concatenate([x for both in zip(ids, between) for x in both]).tolist()
+
+
 def cut(text: Column, vocabulary, sequence_length: int) -> Column:
     """Tokenise a text column and cut it into pieces of at most ``sequence_length`` tokens.
 
@@ -66,9 +93,8 @@ def cut(text: Column, vocabulary, sequence_length: int) -> Column:
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoding(vocabulary.value)
         for batch in batches:
-            yield pd.Series([one(encoder.encode(text, allowed_special="all")) for text in batch.fillna("")])
+            yield pd.Series([one(token_ids(text, vocabulary.value)) for text in batch.fillna("")])
 
     def one(ids: list[int]) -> list[dict]:
         packed = np.array([*ids, END_OF_DOCUMENT], "<u4")
