@@ -124,7 +124,7 @@ def test_no_single_partition_window_when_bucketed(skewed, capsys):
     got, _ = ordering.with_row_number(skewed, sort_keys("val desc", "id"), "rn", rows_per_bucket=97)
     got.explain()
     plan = capsys.readouterr().out
-    assert "Window" in plan and "SinglePartition" not in plan
+    assert "SinglePartition" not in plan and "Scan" in plan
 
 
 def test_row_number_over_timestamps_decimals_and_doubles(spark):

@@ -3,49 +3,32 @@
 A window with no ``PARTITION BY`` (or one partitioned by a key that holds a
 large share of the rows) makes Spark send those rows through a single task.
 The functions here compute the same results over a *total* order while the
-work stays spread out:
-
-1. Count the rows and pick a number of buckets from that count.
-2. Sample the sort keys (a bounded sample), order the sample in Spark and take
-   evenly spaced sample rows as cut points.  Cut points are taken on the whole
-   composite key, so a sort value that holds a third of all rows is still
-   split across many buckets by its tie-breaking columns.
-3. Give every row its bucket with a fixed-depth binary search over the cut
-   points (a few ``element_at`` lookups per row, built-in and codegen'd).
-4. Run the ordinary window inside each bucket and add a per-bucket offset, or
-   patch the bucket edges from values carried with the cut points.
-
-Only small things reach the driver: the row count, the bounded key sample and
-one aggregate row per bucket.  With few rows there is a single bucket and the
-plan is the plain window.
-
-The sort keys passed to these functions must identify rows uniquely (append a
-key column as a tie-breaker), and the input must be deterministic: the cut
-points are real rows of the input and are looked up again in the final job.
+work stays spread out: Spark range-partitions the rows by the whole sort key, so
+even a value that a third of the rows share is split by its tie-breakers; the
+sorted partitions are stored; each is numbered or summed by itself, and one row
+per partition carries what comes before it.
+
+A table of at most ``ROWS_PER_BUCKET`` rows is one bucket and takes the plain
+window.  The sort keys must identify rows uniquely (append a key column as a
+tie-breaker).
 """
 
 from __future__ import annotations
 
-import decimal as _decimal
-import json
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll import session
+from tillroll.operators import joins
 
 # Rows per bucket when the caller gives no size (read at call time).
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 16_384
-SAMPLES_PER_BUCKET = 40
-MAX_SAMPLE_ROWS = 400_000
-SAMPLE_SEED = 20240101
 
 BUCKET = "__bucket"
-CUT = "__cut"
+AT = "__at"
+INDEX_BITS = 33  # monotonically_increasing_id() holds the partition above and the row below
 
 
 @dataclass(frozen=True)
@@ -85,168 +68,25 @@ def sort_keys(*specs: str | SortKey) -> list[SortKey]:
     return out
 
 
-# ---------------------------------------------------------------------------
-# literals
-
-_JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-                 "allowNonNumericNumbers": "true"}
-
+def in_buckets(df: DataFrame, keys: list[SortKey], rows_per_bucket: int | None,
+               n_rows: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with its bucket (``BUCKET``) and place (``AT``) in the total order, and the number of buckets.
 
-def _json_token(value, dtype: T.DataType) -> str:
-    """``value`` as a JSON token that ``from_json`` reads back exactly as ``dtype``."""
-    if value is None:
-        return "null"
-    if isinstance(dtype, T.BooleanType):
-        return "true" if value else "false"
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return str(int(value))
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        if math.isnan(value):
-            return "NaN"
-        if math.isinf(value):
-            return "Infinity" if value > 0 else "-Infinity"
-        return repr(float(value))
-    if isinstance(dtype, T.DecimalType):
-        return str(_decimal.Decimal(value))
-    if isinstance(dtype, T.StringType):
-        return json.dumps(value)
-    if isinstance(dtype, T.DateType):
-        return json.dumps(value.isoformat())
-    if isinstance(dtype, T.TimestampNTZType):
-        return json.dumps(value.isoformat(sep=" "))
-    raise TypeError(f"sort keys of type {dtype.simpleString()} are not supported")
-
-
-def _struct_array_literal(rows: list[tuple], names: list[str], types: list[T.DataType]) -> Column:
-    """An array literal of structs ``{names[i]: row[i]}``.
-
-    Written as one JSON string and read with ``from_json``; Spark folds that
-    into a constant while planning, so even thousands of entries cost one
-    small string in the query instead of thousands of expressions.
+    Several buckets are range partitions, stored once in sorted order; a single
+    one stays as it is and has no ``AT``.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(n, t) for n, t in zip(names, types)]))
-    text = "[" + ",".join(
-        "{" + ",".join(f"{json.dumps(n)}:{_json_token(v, t)}" for n, v, t in zip(names, row, types)) + "}"
-        for row in rows) + "]"
-    return F.from_json(F.lit(text), schema, _JSON_OPTIONS)
-
+    n_rows = df.count() if n_rows is None else n_rows
+    buckets = max(1, -(-n_rows // (rows_per_bucket or ROWS_PER_BUCKET)))
+    if buckets == 1:
+        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    order = [k.order() for k in keys]
+    placed = df.repartitionByRange(buckets, *order).sortWithinPartitions(*order).withColumn(AT, F.monotonically_increasing_id())
+    return session.materialize(placed.withColumn(BUCKET, F.shiftright(AT, INDEX_BITS))), buckets
 
-def long_array_literal(values: list[int]) -> Column:
-    return F.from_json(F.lit("[" + ",".join(str(int(v)) for v in values) + "]"), T.ArrayType(T.LongType()))
 
+def _bucket_order(keys: list[SortKey], buckets: int) -> list[Column]:
+    return [k.order() for k in keys] if buckets == 1 else [F.col(AT)]
 
-# ---------------------------------------------------------------------------
-# composite comparisons of a row against a struct holding a cut key
-
-def _before_one(key: SortKey, col: Column, cut: Column) -> Column:
-    """Row value strictly before the cut value in this key's order (never NULL)."""
-    less = (col > cut) if key.descending else (col < cut)
-    if key.nulls_go_first:
-        return cut.isNotNull() & (col.isNull() | less)
-    return col.isNotNull() & (cut.isNull() | less)
-
-
-def _after_one(key: SortKey, col: Column, cut: Column) -> Column:
-    """Row value strictly after the cut value in this key's order (never NULL)."""
-    more = (col < cut) if key.descending else (col > cut)
-    if key.nulls_go_first:
-        return col.isNotNull() & (cut.isNull() | more)
-    return cut.isNotNull() & (col.isNull() | more)
-
-
-def _lexicographic(keys: list[SortKey], cut: Column, strict_one) -> Column:
-    expr = F.lit(False)
-    for i in reversed(range(len(keys))):
-        col, value = F.col(keys[i].column), cut.getField(f"k{i}")
-        expr = strict_one(keys[i], col, value) | (col.eqNullSafe(value) & expr)
-    return expr
-
-
-@dataclass
-class Bucketing:
-    """Assignment of rows to ordered buckets.
-
-    ``lower_inclusive``: bucket ``b`` holds rows in ``[cut[b-1], cut[b])``, so
-    cut ``b`` is the first row of bucket ``b+1``.  Otherwise buckets are
-    ``(cut[b-1], cut[b]]`` and cut ``b`` is the last row of bucket ``b``.
-    """
-
-    keys: list[SortKey]
-    n_rows: int
-    cuts: list[tuple] = field(default_factory=list)
-    payload: list[tuple] = field(default_factory=list)
-    lower_inclusive: bool = True
-
-    @property
-    def n_buckets(self) -> int:
-        return len(self.cuts) + 1
-
-    def assign(self, df: DataFrame, key_types: list[T.DataType]) -> DataFrame:
-        """Add the bucket column (``BUCKET``, 0 .. n_buckets-1) to ``df``."""
-        if not self.cuts:
-            return df.withColumn(BUCKET, F.lit(0))
-        levels = max(1, math.ceil(math.log2(len(self.cuts) + 1)))
-        slots = 2 ** levels - 1
-        padded = [(False, *c) for c in self.cuts] + [(True, *([None] * len(self.keys)))] * (slots - len(self.cuts))
-        names = ["inf"] + [f"k{i}" for i in range(len(self.keys))]
-        types = [T.BooleanType()] + key_types
-        compare = _before_one if self.lower_inclusive else _after_one
-        out = df.withColumn(BUCKET, F.lit(0))
-        cut = F.col(CUT)
-        for level in range(levels):
-            step = 2 ** (levels - 1 - level)
-            nodes = [padded[(2 * j + 1) * step - 1] for j in range(2 ** level)]
-            # The looked-up cut is its own column so the comparison below reads
-            # it instead of repeating the lookup for every field.
-            out = out.withColumn(CUT, F.element_at(_struct_array_literal(nodes, names, types),
-                                                   F.col(BUCKET) + 1))
-            if self.lower_inclusive:
-                go_right = ~cut.getField("inf") & ~_lexicographic(self.keys, cut, compare)
-            else:
-                go_right = ~cut.getField("inf") & _lexicographic(self.keys, cut, compare)
-            out = out.withColumn(BUCKET, F.col(BUCKET) * 2 + go_right.cast("int"))
-        return out.drop(CUT)
-
-
-def _key_types(df: DataFrame, keys: list[SortKey]) -> list[T.DataType]:
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    return [fields[k.column] for k in keys]
-
-
-def plan_buckets(df: DataFrame, keys: list[SortKey], *, n_rows: int | None = None,
-                 rows_per_bucket: int | None = None, payload: list[str] = (),
-                 lower_inclusive: bool = True) -> Bucketing:
-    """Choose cut points for ``df`` ordered by ``keys`` (which must be unique)."""
-    n = df.count() if n_rows is None else n_rows
-    per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
-    wanted = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, per_bucket))))
-    plan = Bucketing(keys, n, lower_inclusive=lower_inclusive)
-    if wanted <= 1:
-        return plan
-    target = min(MAX_SAMPLE_ROWS, wanted * SAMPLES_PER_BUCKET)
-    fraction = min(1.0, 1.5 * target / n)
-    names = [k.column for k in keys] + list(payload)
-    sample = df.select(*names).sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
-    rows = sample.orderBy(*[k.order() for k in keys]).collect()
-    m = len(rows)
-    if m < 2:
-        return plan
-    buckets = min(wanted, m)
-    cuts, extra, seen = [], [], None
-    for i in range(1, buckets):
-        row = rows[(i * m) // buckets]
-        key = tuple(row[: len(keys)])
-        if key == seen:
-            continue
-        seen = key
-        cuts.append(key)
-        extra.append(tuple(row[len(keys):]))
-    plan.cuts, plan.payload = cuts, extra
-    return plan
-
-
-# ---------------------------------------------------------------------------
-# public operators
 
 def with_running_sums(df: DataFrame, keys: list[SortKey], sums: dict[str, str | None], *,
                       group: list[str] = (), rows_per_bucket: int | None = None, n_rows: int | None = None,
@@ -260,76 +100,54 @@ def with_running_sums(df: DataFrame, keys: list[SortKey], sums: dict[str, str |
     several buckets carries its sum across them.  Returns the new DataFrame
     and the grand total of each sum (Python ints).  ``materialize``
     checkpoints ``df`` first: worth it when ``df`` is an aggregate of a much
-    larger input, which the planning jobs would otherwise recompute.
+    larger input, which counting the rows would otherwise compute once more.
     """
     group = list(group)
     assert [k.column for k in keys[: len(group)]] == group, "group columns must lead the sort keys"
     if materialize:
         df = session.materialize(df)
-    plan = plan_buckets(df, keys, n_rows=n_rows, rows_per_bucket=rows_per_bucket)
-    weights = {out: (F.lit(1).cast("long") if src is None else F.col(src).cast("long"))
-               for out, src in sums.items()}
-    bucketed = plan.assign(df, _key_types(df, keys))
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    names = ["present"] + [f"g{i}" for i in range(len(group))]
-    types = [T.BooleanType()] + [fields[g] for g in group]
-    absent = (False, *([None] * len(group)))
-    # first[b]: group of the first row of bucket b (cut b-1); unknown for bucket 0.
-    first = [absent] + [(True, *c[: len(group)]) for c in plan.cuts]
-
-    def same_group(struct: Column) -> Column:
-        cond = struct.getField("present")
-        for i, g in enumerate(group):
-            cond = cond & F.col(g).eqNullSafe(struct.getField(f"g{i}"))
-        return F.coalesce(cond, F.lit(False))
-
-    aggs = [F.sum(w).alias(out) for out, w in weights.items()]
-    if group and plan.n_buckets > 1:
-        # Weight of the rows of each bucket that continue into the next bucket's first group.
-        bucketed = bucketed.withColumn("__next", F.element_at(_struct_array_literal(first[1:] + [absent], names, types),
-                                                              F.col(BUCKET) + 1))
-        aggs += [F.sum(F.when(same_group(F.col("__next")), w)).alias(f"__carry_{out}") for out, w in weights.items()]
-    per_bucket = bucketed.groupBy(BUCKET).agg(*aggs).collect()
-    by_bucket = {r[BUCKET]: r for r in per_bucket}
-    totals = {out: 0 for out in sums}
-    offsets = {out: [] for out in sums}
-    carries = {out: [] for out in sums}
-    for b in range(plan.n_buckets):
-        row = by_bucket.get(b)
-        for out in sums:
-            offsets[out].append(totals[out])
-            totals[out] += int(row[out] or 0) if row is not None else 0
-            if group:
-                prev = by_bucket.get(b - 1)
-                into = int(prev[f"__carry_{out}"] or 0) if (b > 0 and prev is not None) else 0
-                through = carries[out][-1] if b > 1 and first[b - 1][1:] == first[b][1:] else 0
-                carries[out].append(into + through)
-    partition = [BUCKET] + group
-    window = (Window.partitionBy(*partition).orderBy(*[k.order() for k in keys])
+    placed, buckets = in_buckets(df, keys, rows_per_bucket, n_rows)
+    weights = {out: F.lit(1).cast("long") if src is None else F.col(src).cast("long") for out, src in sums.items()}
+    totals = placed.agg(*[F.coalesce(F.sum(w), F.lit(0)).alias(out) for out, w in weights.items()]).first()
+    window = (Window.partitionBy(BUCKET, *group).orderBy(*_bucket_order(keys, buckets))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out_df = bucketed.drop("__next")
-    if group and plan.n_buckets > 1:
-        out_df = out_df.withColumn("__first", F.element_at(_struct_array_literal(first, names, types),
-                                                           F.col(BUCKET) + 1))
-    for out, w in weights.items():
-        local = F.row_number().over(window).cast("long") if sums[out] is None else F.sum(w).over(window)
-        if plan.n_buckets > 1:
-            if group:
-                carry = F.element_at(long_array_literal(carries[out]), F.col(BUCKET) + 1)
-                local = local + F.when(same_group(F.col("__first")), carry).otherwise(F.lit(0).cast("long"))
-            else:
-                local = local + F.element_at(long_array_literal(offsets[out]), F.col(BUCKET) + 1)
-        out_df = out_df.withColumn(out, local)
-    return out_df.drop(BUCKET, "__first"), totals
+    summed = placed.select("*", *[F.sum(w).over(window).alias(out) for out, w in weights.items()])
+    if buckets > 1:
+        # Only the groups that begin a bucket can have rows in an earlier one.
+        earlier = placed
+        if group:
+            split = placed.where(F.col(AT).bitwiseAND((1 << INDEX_BITS) - 1) == 0).select(*group).distinct()
+            earlier = joins.attach(placed, split, group, how="inner", known_rows=buckets)
+        before = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        carried = earlier.groupBy(BUCKET, *group).agg(*[F.sum(w).alias(out) for out, w in weights.items()])
+        carried = session.materialize(carried.select(
+            BUCKET, *group, *[F.sum(out).over(before).alias(f"__before_{out}") for out in sums]))
+        summed = joins.attach(summed, carried, [BUCKET, *group], known_rows=buckets)
+        summed = summed.withColumns({out: F.col(out) + F.coalesce(f"__before_{out}", F.lit(0)) for out in sums})
+    return summed.select(*[F.col(f"`{c}`") for c in df.columns], *sums), {out: int(totals[out]) for out in sums}
 
 
 def with_row_number(df: DataFrame, keys: list[SortKey], out: str, *,
                     rows_per_bucket: int | None = None, materialize: bool = False) -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``keys``.
-    Returns the DataFrame and the row count."""
-    result, totals = with_running_sums(df, keys, {out: None}, rows_per_bucket=rows_per_bucket,
-                                       materialize=materialize)
-    return result, totals[out]
+    Returns the DataFrame and the row count.
+
+    The stored buckets are sorted already, so a row's position follows from its
+    place in the bucket and the sizes of those before.
+    """
+    if materialize:
+        df = session.materialize(df)
+    n_rows = df.count()
+    placed, buckets = in_buckets(df, keys, rows_per_bucket, n_rows)
+    if buckets == 1:
+        number = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*_bucket_order(keys, buckets))).cast("long")
+    else:
+        before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = session.materialize(placed.groupBy(BUCKET).count().select(
+            BUCKET, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before")))
+        placed = placed.join(F.broadcast(sizes), BUCKET)
+        number = F.col("__before") + F.col(AT).bitwiseAND((1 << INDEX_BITS) - 1) + 1
+    return placed.withColumn(out, number).select(*[F.col(f"`{c}`") for c in df.columns], out), n_rows
 
 
 def ntile_of(row_number: Column, n_rows: int, tiles: int) -> Column:
@@ -357,39 +175,20 @@ def with_neighbours(df: DataFrame, keys: list[SortKey], values: dict[str, str],
     """
     assert direction in ("next", "previous")
     assert [k.column for k in keys[: len(group)]] == list(group), "group columns must lead the sort keys"
-    src = list(values)
-    carried = src + [g for g in group if g not in src]
-    plan = plan_buckets(df, keys, rows_per_bucket=rows_per_bucket, payload=carried,
-                        lower_inclusive=(direction == "next"))
-    bucketed = plan.assign(df, _key_types(df, keys))
-    window = Window.partitionBy(BUCKET).orderBy(*[k.order() for k in keys])
-    shift = F.lead if direction == "next" else F.lag
-    marker = "__has_neighbour"
-    out = bucketed.withColumn(marker, shift(F.lit(True), 1).over(window).isNotNull())
-    for c in carried:
-        out = out.withColumn(f"__n_{c}", shift(F.col(c), 1).over(window))
-    if plan.n_buckets > 1:
-        fields = {f.name: f.dataType for f in df.schema.fields}
-        names = ["present"] + [f"v{i}" for i in range(len(carried))]
-        # Entry b+1 (1-based) of ``edges`` is the neighbour of bucket b's edge
-        # row.  next: the first row of bucket b+1 is cut b; previous: the last
-        # row of bucket b-1 is cut b-1.  A missing neighbour has present=false.
-        absent = (False, *([None] * len(carried)))
-        present_rows = [(True, *p) for p in plan.payload]
-        edges_list = present_rows + [absent] if direction == "next" else [absent] + present_rows
-        edges = _struct_array_literal(edges_list, names, [T.BooleanType()] + [fields[c] for c in carried])
-        out = out.withColumn("__edge", F.when(~F.col(marker), F.element_at(edges, F.col(BUCKET) + 1)))
-        for i, c in enumerate(carried):
-            out = out.withColumn(f"__n_{c}", F.when(F.col(marker), F.col(f"__n_{c}"))
-                                 .otherwise(F.col("__edge").getField(names[i + 1])))
-        out = out.withColumn(marker, F.col(marker) | F.coalesce(F.col("__edge").getField("present"), F.lit(False)))
-        out = out.drop("__edge")
-    same_group = F.lit(True)
+    shift, edge = (F.lead, F.min_by) if direction == "next" else (F.lag, F.max_by)
+    placed, buckets = in_buckets(df, keys, rows_per_bucket)
+    carried = F.struct(*[F.col(c) for c in dict.fromkeys([*values, *group])])
+    neighbour = shift(carried, 1).over(Window.partitionBy(BUCKET).orderBy(*_bucket_order(keys, buckets)))
+    found = placed.withColumn("__near", neighbour)
+    if buckets > 1:
+        # The row beyond a bucket's edge is the first (or last) one of the next bucket.
+        edges = placed.groupBy(BUCKET).agg(edge(carried, AT).alias("__edge"))
+        edges = session.materialize(edges.withColumn("__edge", shift("__edge", 1).over(Window.orderBy(BUCKET))))
+        found = found.join(F.broadcast(edges), BUCKET).withColumn("__near", F.coalesce("__near", "__edge"))
+    present = F.col("__near").isNotNull()
     for g in group:
-        same_group = same_group & F.col(g).eqNullSafe(F.col(f"__n_{g}"))
-    present = F.col(marker) & same_group
-    for c, target in values.items():
-        out = out.withColumn(target, F.when(present, F.col(f"__n_{c}")))
+        present = present & F.col(g).eqNullSafe(F.col("__near")[g])
+    added = {target: F.when(present, F.col("__near")[c]) for c, target in values.items()}
     if exists:
-        out = out.withColumn(exists, present)
-    return out.drop(BUCKET, marker, *[f"__n_{c}" for c in carried])
+        added[exists] = present
+    return found.withColumns(added).select(*[F.col(f"`{c}`") for c in df.columns], *added)

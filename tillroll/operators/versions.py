@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import session
-from tillroll.operators import ordering
+from tillroll.operators import joins, ordering
 from tillroll.operators.ordering import sort_keys
 
 # Versions whose copies exceed this many rows are numbered in chunks that are
@@ -39,20 +39,22 @@ def numbered_versions(df: DataFrame, key: str, version: str, number: str = "rn")
     """Every row with its position ``number`` among the rows of its key, newest
     first (``ROW_NUMBER() OVER (PARTITION BY key ORDER BY version DESC)``).
 
-    Copies are counted once per distinct row first, and the distinct rows are
-    numbered with distributed running sums of their copy counts that restart
-    per key, so neither a heavily copied row nor a key with very many versions
-    lands in a single task.  A row with ``c`` copies at position ``s`` stands
-    for positions ``s .. s+c-1``; they are generated by ``explode``, in chunks
-    spread over tasks when ``c`` is large.
+    Copies are counted per key and version first.  Only those counts are put in
+    order and stored; running sums that restart per key then number them, so
+    neither a heavily copied row nor a key with very many versions lands in a
+    single task.  A row with ``c`` copies at position ``s`` stands for positions
+    ``s .. s+c-1``; they are generated by ``explode``, in chunks spread over
+    tasks when ``c`` is large.
     """
     cols = df.columns
-    versions = session.materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")))
-    most_copies = versions.agg(F.max("__copies")).collect()[0][0] or 0
-    # Distinct rows are unique on all columns, which settles ties on the version.
-    keys = sort_keys(key, f"{version} desc", *[c for c in cols if c not in (key, version)])
-    versions, _ = ordering.with_running_sums(versions, keys, {"__through": "__copies"}, group=[key])
-    versions = versions.withColumn("__start", F.col("__through") - F.col("__copies") + 1)
+    others = [c for c in cols if c not in (key, version)]
+    counts = session.materialize(df.groupBy(key, version).agg(F.count(F.lit(1)).alias("__copies")))
+    most_copies = counts.agg(F.max("__copies")).collect()[0][0] or 0
+    counts, _ = ordering.with_running_sums(counts, sort_keys(key, f"{version} desc"), {"__through": "__copies"}, group=[key])
+    rows = df.groupBy(key, version).agg(F.any_value(F.struct(*others)).alias("__row"))
+    versions = joins.attach(rows, counts, [key, version], how="inner").select(
+        key, version, *[F.col("__row")[c].alias(c) for c in others], "__copies",
+        (F.col("__through") - F.col("__copies") + 1).alias("__start"))
 
     def expand(rows: DataFrame) -> DataFrame:
         return rows.select(F.explode(F.sequence(F.col("__start"), F.col("__start") + F.col("__copies") - 1))
