@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ["shop_orders", "shop_orders_archive", "shop_customers", "shop_employees", "shop_products", "retail_raw", "events"]
+TABLES = ["shop_orders", "shop_orders_feed", "shop_orders_archive", "shop_customers", "shop_employees", "shop_products", "retail_raw", "events"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

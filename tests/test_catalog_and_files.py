@@ -60,9 +60,6 @@ def test_current_state_upsert_is_idempotent_and_live_wins_ties(spark, tmp_path):
     by_id = {r["OrderID"]: r for r in first}
     assert by_id[1]["OrderStatus"] == "Closed"  # newer archive version replaces the live row
     assert len(by_id) == 8
-    # one folder per key bucket, however often the table is upserted
-    folders = {f.split(keyed.BUCKET + "=")[1].split("/")[0] for f in spark.read.parquet(root).inputFiles()}
-    assert 0 < len(folders) <= 8
 
 
 def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
@@ -130,15 +127,17 @@ def test_stored_view_is_seen_by_other_sessions(spark, tmp_path):
         catalog.drop_if_exists(spark, "order_details_for_all")
 
 
-def test_keyed_table_gains_buckets_as_it_grows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "ROWS_PER_KEY_BUCKET", 100)
+def test_keyed_table_keeps_the_newest_rows_and_repeats_a_load_safely(spark, tmp_path):
     root, schema = str(tmp_path / "keyed"), "id long, version int, v string"
-    batches = [range(10), range(5000), range(4990, 5010)]
-    for version, ids in enumerate(batches):
-        keyed.upsert_latest(spark, root, spark.createDataFrame([(i, version, "x") for i in ids], schema), "id", "version")
-    stored = keyed.read_table(spark, root, spark.createDataFrame([], schema).schema)
-    assert {r.id: r.version for r in stored.collect()} == {**dict.fromkeys(range(4990), 1), **dict.fromkeys(range(4990, 5010), 2)}
-    assert stored.count() == 5010 and keyed.bucket_count(spark, root) >= 50
+    rows = lambda ids, version, v: spark.createDataFrame([(i, version, v) for i in ids], schema)
+    stored = lambda: {r.id: (r.version, r.v) for r in keyed.read_table(spark, root, rows([], 0, "").schema).collect()}
+    assert keyed.read_table(spark, root, rows([], 0, "").schema) is None
+    keyed.upsert_latest(spark, root, rows(range(10), 1, "a"), "id", "version", load=0)
+    for _ in range(2):  # the second time as after a failure
+        keyed.upsert_latest(spark, root, rows(range(5, 12), 2, "b"), "id", "version", load=1)
+        assert stored() == {**dict.fromkeys(range(5), (1, "a")), **dict.fromkeys(range(5, 12), (2, "b"))}
+    keyed.upsert_latest(spark, root, rows(range(12), 2, "c"), "id", "version")
+    assert stored() == {**dict.fromkeys(range(5), (2, "c")), **dict.fromkeys(range(5, 12), (2, "b"))}
 
 
 def test_current_state_takes_later_live_orders_and_live_wins_late(spark, tmp_path):

@@ -10,12 +10,13 @@ import pytest
 from tests.oracle import assert_same_bag, duckdb_rows
 from tillroll.plans import sql
 
-PLAN_MODULES = ["orders", "customers", "products", "employees", "archive", "details", "retail", "events"]
+MODULES = [f"plans.{m}" for m in ("orders", "customers", "products", "employees", "archive", "details", "retail", "events")] + [
+    "streaming.jobs"]
 
 
 def report(name: str):
-    for module in PLAN_MODULES:
-        mod = importlib.import_module(f"tillroll.plans.{module}")
+    for module in MODULES:
+        mod = importlib.import_module(f"tillroll.{module}")
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)

@@ -94,7 +94,7 @@ def test_retail_stream_equals_batch_cleaning(spark, odd, work):
     assert_same_bag(got.columns, got.collect(), expected.columns, expected.collect(), "retail stream")
 
 
-def test_watermark_drops_only_late_orders(spark, sf0001, work):
+def test_every_closed_day_is_complete_when_all_arrive_at_once(spark, sf0001, work):
     o = tables.orders(spark, sf0001)
     all_at_once = jobs.orders_stream_watermarked_daily_sales(spark, sf0001, root=os.path.join(work, "one"))
     # One micro-batch: nothing is late, and every day before the final
@@ -104,3 +104,48 @@ def test_watermark_drops_only_late_orders(spark, sf0001, work):
     joined = all_at_once.join(per_day.withColumnsRenamed({"TotalSales": "T2", "Orders": "O2"}), "Day")
     assert joined.count() == all_at_once.count() > 0
     assert joined.where(~F.col("TotalSales").eqNullSafe(F.col("T2")) | (F.col("Orders") != F.col("O2"))).count() == 0
+
+
+def _deliveries(spark, folder: str, work: str) -> str:
+    """The order feed as one file per delivery, to be read in the order of delivery."""
+    feed, source = tables.read_table(spark, folder, "shop_orders_feed"), os.path.join(work, "deliveries")
+    os.makedirs(source)
+    for (number,) in sorted(feed.select("ArrivalBatch").distinct().collect()):
+        staged = os.path.join(work, f"delivery{number}")
+        feed.where(F.col("ArrivalBatch") == number).drop("ArrivalBatch").coalesce(1).write.parquet(staged)
+        (file,) = [f for f in os.listdir(staged) if f.endswith(".parquet")]
+        target = os.path.join(source, f"{number:03d}.parquet")
+        shutil.copy(os.path.join(staged, file), target)
+        os.utime(target, (1_700_000_000 + number, 1_700_000_000 + number))  # streams read the oldest file first
+    return source
+
+
+def test_orders_of_closed_days_are_dropped_there_but_counted_in_their_month(spark, sf0001, work):
+    source = _deliveries(spark, sf0001, work)
+    stream = lambda: file_stream(spark, source, tables.ORDERS_SCHEMA, max_files_per_trigger=1)
+    jobs.start_daily_sales(stream(), os.path.join(work, "days")).awaitTermination()
+    jobs.start_monthly_summary(stream(), os.path.join(work, "months")).awaitTermination()
+
+    arrived = spark.read.schema(tables.ORDERS_SCHEMA).parquet(source)
+    per_day = dict(arrived.groupBy(F.to_date("CreationTime")).count().collect())
+    closed = {r.Day: r.Orders for r in spark.read.schema(jobs.DAILY_SCHEMA).parquet(os.path.join(work, "days", "table")).collect()}
+    late = sum(per_day[day] - n for day, n in closed.items())
+    assert late > 0 and all(n <= per_day[day] for day, n in closed.items())
+    assert sum(r.TotalOrders for r in jobs.read_monthly_summary(spark, os.path.join(work, "months")).collect()) == arrived.count()
+
+
+def test_later_versions_across_restart_equal_a_join(spark, sf0001, work):
+    versions = tables.orders_archive(spark, sf0001)
+    files, source = _split(spark, versions, os.path.join(work, "v"), 3), os.path.join(work, "versions")
+    orders_source = _deliveries(spark, sf0001, work)
+    root = os.path.join(work, "out")
+    for part in (files[:1], files[1:]):
+        _feed(part, source)
+        # Everything is given the time of the whole table, as files here are not in order of arrival.
+        jobs.start_later_versions(
+            file_stream(spark, orders_source, tables.ORDERS_SCHEMA, max_files_per_trigger=5),
+            file_stream(spark, source, tables.ORDERS_SCHEMA, max_files_per_trigger=1), root, delay="2000 days").awaitTermination()
+    got = spark.read.schema(jobs.LATER_SCHEMA).parquet(os.path.join(root, "table"))
+    expected = jobs.orders_stream_later_versions(spark, sf0001)
+    assert got.count() > 0
+    assert_same_bag(got.columns, got.collect(), expected.columns, expected.collect(), "later versions")

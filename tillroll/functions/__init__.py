@@ -7,6 +7,7 @@ from tillroll.functions.columns import (
     day_diff,
     full_name,
     int_div,
+    micros_since_epoch,
     month_name,
     month_number,
     month_start,
@@ -16,6 +17,7 @@ from tillroll.functions.columns import (
 )
 
 __all__ = [
-    "bands", "coalesce_default", "day_diff", "full_name", "int_div", "month_name", "month_number", "month_start",
+    "bands", "coalesce_default", "day_diff", "full_name", "int_div", "micros_since_epoch",
+    "month_name", "month_number", "month_start",
     "percent_change", "seconds_since_epoch", "year_diff",
 ]

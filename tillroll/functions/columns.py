@@ -102,3 +102,10 @@ def seconds_since_epoch(ts: ColumnOrName) -> Column:
     whole = F.hour(c) * 3600 + F.minute(c) * 60
     fraction = F.extract(F.lit("SECOND"), c).cast("double")
     return F.unix_date(F.to_date(c)).cast("double") * 86400.0 + whole.cast("double") + fraction
+
+
+def micros_since_epoch(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, exact."""
+    c = _col(ts)
+    minutes = F.unix_date(F.to_date(c)).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

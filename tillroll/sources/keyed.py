@@ -1,20 +1,10 @@
-"""A stored table keyed by one column, upserted with "newest version wins".
+"""A stored table with one row per key, brought up to date load by load.
 
-The table is a Parquet folder partitioned into hash buckets of the key.  An
-upsert reads only the buckets its keys fall in, merges them with the new rows
-(a row is replaced only by a strictly newer version), stores the merge in the
-shared checkpoint folder and then overwrites just those bucket partitions.
-
-When the table outgrows its buckets it is written once more into more of them.
-The new layout counts from the moment its size is recorded beside the data, so
-a job that fails half way leaves the old layout in force.  Files of earlier
-layouts are no longer read and stay until the table's owner removes them; as
-every layout has at least twice the buckets of the last, they take no more
-space than the table itself.
-
-Merging is idempotent: applying the same rows again changes nothing.  So a
-retried micro-batch, or a retry after a job failed half way through replacing
-buckets, ends in the same table.
+Each load combines the last stored rows with the new ones in one aggregation
+that keeps the newest version of every key, and is written as a plain Parquet
+folder of its own (``load=<number>``).  Readers take the last one.  Writing a
+load again starts from the one before it, so a job repeated after a failure ends
+in the same table.  Earlier loads stay until the table's owner removes them.
 """
 
 from __future__ import annotations
@@ -22,75 +12,44 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll import session
 from tillroll.operators.versions import latest_versions, merge_latest
 
-BUCKET = "__key_bucket"
-# Most rows a bucket should hold; a table grows new buckets beyond that.
-ROWS_PER_KEY_BUCKET = 5_000_000
-LAYOUTS = "_layouts"  # numbers of buckets the table has had; Spark's readers skip names with an underscore
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """Partition value ``'<bucket>-of-<buckets>'`` of a key (hash bucket)."""
-    return F.format_string(f"%07d-of-{buckets:07d}", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+LOAD = "load"
 
 
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.StringType())])
-
-
-def bucket_count(spark: SparkSession, root: str) -> int | None:
-    """Buckets of the table at ``root``, or None if nothing is stored."""
+def last_load(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Number of the last stored load (before ``before``, if given), or None."""
     try:
-        layouts = spark.read.schema("buckets int").parquet(posixpath.join(root, LAYOUTS))
-        return layouts.agg(F.max("buckets")).first()[0]
+        loads = spark.read.schema(f"{LOAD} long").option("basePath", root).parquet(posixpath.join(root, f"{LOAD}=*"))
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+    earlier = loads if before is None else loads.where(F.col(LOAD) < before)
+    return earlier.agg(F.max(LOAD)).first()[0]
 
 
-def _stored(spark: SparkSession, root: str, schema: T.StructType, buckets: int) -> DataFrame:
-    rows = spark.read.schema(_with_bucket(schema)).parquet(root)
-    return rows.where(F.col(BUCKET).endswith(f"-of-{buckets:07d}"))
-
-
-def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The stored rows (without the bucket column), or None if nothing is stored."""
-    buckets = bucket_count(spark, root)
-    return None if buckets is None else _stored(spark, root, schema, buckets).drop(BUCKET)
+def read_table(spark: SparkSession, root: str, schema: T.StructType, load: int | None = None) -> DataFrame | None:
+    """The rows of the last load (or of ``load``), or None if nothing is stored."""
+    load = last_load(spark, root) if load is None else load
+    return None if load is None else spark.read.schema(schema).parquet(posixpath.join(root, f"{LOAD}={load}"))
 
 
-def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, version_col: str) -> None:
-    """Merge ``updates`` into the table at ``root``: insert new keys and replace
-    a row only by a strictly newer ``version_col``.
+def upsert_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, version_col: str,
+                  load: int | None = None) -> None:
+    """Store the next load: ``updates`` added to the last one, newest ``version_col`` per ``key``.
 
-    The number of buckets follows the rows stored and added, so it does not
-    depend on how they were split over upserts.
+    A stored row is replaced only by a strictly newer one.  ``load`` numbers the
+    load (the one after the last, unless given); loads must be given in order.
     """
-    added, buckets = updates.count(), bucket_count(spark, root)
-    if not added:
-        return
-    current = None if buckets is None else _stored(spark, root, updates.schema, buckets)
-    rows = added + (0 if current is None else current.count())  # the latter from file footers
-    needed = 1 << max(0, -(-rows // ROWS_PER_KEY_BUCKET) - 1).bit_length()
-    if current is None:
-        buckets, merged = needed, latest_versions(updates, key, version_col)
-    elif needed > buckets:
-        buckets, merged = needed, merge_latest(current.drop(BUCKET), updates, key, version_col)
+    last = last_load(spark, root, before=load)
+    load = (0 if last is None else last + 1) if load is None else load
+    if last is None:
+        merged = latest_versions(updates, key, version_col)
     else:
-        touched = updates.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
-        names = [r[0] for r in touched.collect()]  # at most one per bucket
-        old = current.where(F.col(BUCKET).isin(names)).drop(BUCKET)
-        # Stored first, so the overwrite below does not read the files it replaces.
-        merged = session.materialize(merge_latest(old, updates, key, version_col))
-    (merged.withColumn(BUCKET, bucket_of(key, buckets)).repartition(buckets, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
-    if bucket_count(spark, root) != buckets:
-        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("append").parquet(
-            posixpath.join(root, LAYOUTS))
+        merged = merge_latest(read_table(spark, root, updates.schema, last), updates, key, version_col)
+    merged.write.mode("overwrite").parquet(posixpath.join(root, f"{LOAD}={load}"))

@@ -78,6 +78,7 @@ EVENTS_SCHEMA = T.StructType([
 SCHEMAS = {
     "shop_orders": ORDERS_SCHEMA,
     "shop_orders_archive": ORDERS_SCHEMA,
+    "shop_orders_feed": T.StructType([*ORDERS_SCHEMA.fields, T.StructField("ArrivalBatch", T.LongType())]),
     "shop_customers": CUSTOMERS_SCHEMA,
     "shop_employees": EMPLOYEES_SCHEMA,
     "shop_products": PRODUCTS_SCHEMA,

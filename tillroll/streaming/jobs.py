@@ -6,18 +6,20 @@ where it left off without losing or repeating rows:
 * ``start_ingest_orders``: append orders to a Parquet table (the file sink's
   commit log makes the output exactly-once);
 * ``start_monthly_summary``: running monthly totals kept in the state store,
-  changed months upserted (newest micro-batch wins) into a stored table;
-* ``start_latest_versions``: archive versions upserted into a table keyed by
+  changed months replaced in a stored table;
+* ``start_latest_versions``: archive versions merged into a table keyed by
   OrderID, newest version winning;
 * ``start_clean_retail``: the retail cleaning per micro-batch, with streaming
   de-duplication remembering every row already written;
 * ``start_daily_sales``: daily sales by event time with a watermark; a day is
-  written once the watermark passes it and later orders are dropped.
+  written once the watermark passes it and later orders are dropped;
+* ``start_later_versions``: orders joined with their later versions while both
+  arrive, forgetting rows that can no longer find a match.
 
 ``start_*`` functions take a streaming DataFrame and return the running query.
 The report functions (``orders_stream_ingest``, ``orders_stream_monthly_summary``,
 ``archive_stream_upsert_latest``, ``retail_stream_clean``,
-``orders_stream_watermarked_daily_sales``) run a job over everything available
+``orders_stream_watermarked_daily_sales``, ``orders_stream_later_versions``) run a job over everything available
 (``availableNow``) into a fresh folder and return the stored result.
 """
 
@@ -25,18 +27,20 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import session
-from tillroll.functions import month_start, seconds_since_epoch
+from tillroll.functions import micros_since_epoch, month_start, seconds_since_epoch
 from tillroll.operators import cleaning
 from tillroll.plans.retail import CLEAN_SCHEMA
 from tillroll.sources import keyed, tables
 from tillroll.streaming.sources import table_stream
 
+MONTHLY_TOTALS = ["TotalSales", "TotalOrders", "TotalQuantities"]
 DAILY_SCHEMA = T.StructType([T.StructField("Day", T.DateType()), T.StructField("TotalSales", T.LongType()),
                              T.StructField("Orders", T.LongType())])
 
@@ -80,7 +84,7 @@ def orders_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None
 def start_monthly_summary(stream: DataFrame, root: str, *, available_now: bool = True,
                           interval: str | None = None) -> StreamingQuery:
     """Keep per-month totals in the state store; after each micro-batch the
-    months it changed replace their stored rows (no watermark: late orders
+    months it changed replace their stored partitions (no watermark: late orders
     are never dropped, and there is one state row per month)."""
     table, checkpoint = _paths(root)
     totals = stream.groupBy(month_start("OrderDate").alias("OrderMonth")).agg(
@@ -89,25 +93,21 @@ def start_monthly_summary(stream: DataFrame, root: str, *, available_now: bool =
         F.sum("Quantity").cast("long").alias("TotalQuantities"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("__batch", F.lit(batch_id).cast("long")).persist()
-        try:
-            keyed.upsert_latest(batch.sparkSession, table, changed, "OrderMonth", "__batch")
-        finally:
-            changed.unpersist()
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("OrderMonth").parquet(table))
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("OrderMonth", T.DateType()), T.StructField("TotalSales", T.LongType()),
-        T.StructField("TotalOrders", T.LongType()), T.StructField("TotalQuantities", T.LongType()),
-        T.StructField("__batch", T.LongType())])
-    current = keyed.read_table(spark, _paths(root)[0], schema)
-    if current is None:
-        return spark.createDataFrame([], schema).drop("__batch")
-    return current.drop("__batch")
+    names = ["OrderMonth", *MONTHLY_TOTALS]
+    schema = T.StructType([T.StructField("OrderMonth", T.DateType()), *[T.StructField(n, T.LongType()) for n in MONTHLY_TOTALS]])
+    try:
+        return spark.read.schema(schema).parquet(_paths(root)[0]).select(names)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def orders_stream_monthly_summary(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -124,20 +124,15 @@ def orders_stream_monthly_summary(spark: SparkSession, tables_dir: str, root: st
 
 def start_latest_versions(stream: DataFrame, root: str, *, available_now: bool = True,
                           interval: str | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of versions into the table keyed by OrderID.
+    """Merge each micro-batch of versions into the table keyed by OrderID.
 
-    The merge is idempotent, so a micro-batch replayed after a failure leaves
-    the same table.
+    Each micro-batch stores the load of its own number, so one replayed after a
+    failure leaves the same table.
     """
     table, checkpoint = _paths(root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch several times (size, touched buckets, merge).
-        held = batch.persist()
-        try:
-            keyed.upsert_latest(batch.sparkSession, table, held, "OrderID", "CreationTime")
-        finally:
-            held.unpersist()
+        keyed.upsert_latest(batch.sparkSession, table, batch, "OrderID", "CreationTime", load=batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, interval).start()
@@ -214,3 +209,49 @@ def orders_stream_watermarked_daily_sales(spark: SparkSession, tables_dir: str,
     stream = table_stream(spark, tables_dir, "shop_orders", max_files_per_trigger=max_files_per_trigger)
     start_daily_sales(stream, root, delay=delay).awaitTermination()
     return spark.read.schema(DAILY_SCHEMA).parquet(_paths(root)[0])
+
+
+# ---------------------------------------------------------------------------
+# orders with their later versions
+
+# Rows arrive up to two months after their CreationTime.
+ARRIVAL_DELAY = "63 days"
+LATER_SCHEMA = T.StructType([
+    T.StructField("OrderID", T.LongType()),
+    T.StructField("OrderTime", T.TimestampNTZType()), T.StructField("OrderStatus", T.StringType()),
+    T.StructField("Sales", T.IntegerType()),
+    T.StructField("VersionTime", T.TimestampNTZType()), T.StructField("VersionStatus", T.StringType()),
+    T.StructField("VersionSales", T.IntegerType()),
+])
+
+
+def start_later_versions(orders: DataFrame, versions: DataFrame, root: str, *, within: str = "720 hours",
+                         delay: str = ARRIVAL_DELAY, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Append every pair of an order and a version of it created later, by at most ``within``.
+
+    Either side can arrive first.  A row waits in the state store until the
+    watermarks (latest time seen minus ``delay``) show that nothing can match it
+    any more.  Copies of a version count once.
+    """
+    table, checkpoint = _paths(root)
+    instant = F.timestamp_micros(micros_since_epoch("CreationTime"))
+    left = orders.select("OrderID", F.col("CreationTime").alias("OrderTime"), "OrderStatus", "Sales",
+                         instant.alias("__ordered")).withWatermark("__ordered", delay)
+    right = versions.select(
+        F.col("OrderID").alias("__id"), F.col("CreationTime").alias("VersionTime"), F.col("OrderStatus").alias("VersionStatus"),
+        F.col("Sales").alias("VersionSales"), instant.alias("__changed")).withWatermark("__changed", delay)
+    right = right.dropDuplicates(["__id", "__changed"])
+    pairs = left.join(right, F.expr(f"OrderID = __id AND __changed > __ordered AND __changed <= __ordered + INTERVAL {within}"))
+    writer = (pairs.select(*LATER_SCHEMA.names).writeStream.format("parquet").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
+def orders_stream_later_versions(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``shop_orders_feed`` and ``shop_orders_archive`` into pairs of an order and a version of the next 30 days."""
+    root = root or session.fresh_dir(spark, "orders_stream_later_versions")
+    streams = [table_stream(spark, tables_dir, name, max_files_per_trigger=max_files_per_trigger)
+               for name in ("shop_orders_feed", "shop_orders_archive")]
+    start_later_versions(*streams, root).awaitTermination()
+    return spark.read.schema(LATER_SCHEMA).parquet(_paths(root)[0])
