@@ -20,7 +20,7 @@ import sys
 MODULES = [
     "tillroll.plans.orders", "tillroll.plans.customers", "tillroll.plans.products", "tillroll.plans.employees",
     "tillroll.plans.archive", "tillroll.plans.details", "tillroll.plans.retail", "tillroll.plans.events",
-    "tillroll.streaming.jobs",
+    "tillroll.plans.behaviour", "tillroll.streaming.jobs",
 ]
 
 
