@@ -41,12 +41,16 @@ def sum_by_row(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
-def only_ids(docs: DataFrame, ids: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``ids`` (one long column ``doc_id``).
+def small_side(ids: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Distinct rows of one long column, ready to be joined to texts.
 
-    The ids are counted first: up to ``broadcast_rows`` of them (16 MB) go to
+    They are counted first: up to ``broadcast_rows`` of them (16 MB) go to
     every task, so texts stay in place; more are matched by a shuffled join.
     """
     ids = ids.distinct()
-    few = ids.limit(broadcast_rows + 1).count() <= broadcast_rows
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    return F.broadcast(ids) if ids.limit(broadcast_rows + 1).count() <= broadcast_rows else ids
+
+
+def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids`` (one long column ``doc_id``)."""
+    return docs.join(small_side(ids), "doc_id", "left_semi")

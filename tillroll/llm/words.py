@@ -13,10 +13,10 @@ from tillroll.llm import tables
 CHARS_PER_SLICE = 4_000_000
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, chars: int = CHARS_PER_SLICE) -> Iterator[pa.Array]:
     """Consecutive parts of a text column, of bounded size unless one text is longer."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    for part in tables.slices(sizes.tolist(), CHARS_PER_SLICE):
+    for part in tables.slices(sizes.tolist(), chars):
         yield texts[part.start:part.stop]
 
 
