@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
+BROADCAST_ENTRIES = 500_000  # about 50 MB
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)"
 
 
@@ -48,16 +51,18 @@ def evaluate(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``captures`` has ``url`` and ``fetched_at``.  If several entries are active
     the most specific domain decides, then the entry valid longest.  Captures
-    without a host or a fetch time are not blocked.
+    without a host or a fetch time are not blocked.  Repeated rows are judged like
+    any other, and an empty table or list blocks nothing.
     """
     rows = captures.select(F.struct("*").alias("capture"), host_of(F.col("url")).alias("host"))
     hosts = rows.select("host").where("host is not null").distinct()
     entry = F.struct((-F.length("domain")).alias("specific"), "valid_from", "domain", "category", "valid_to")
-    by_host = hosts.select("host", F.explode(domains_of(F.col("host"))).alias("domain")).join(
-        validity_intervals(changes), "domain").groupBy("host").agg(F.collect_list(entry).alias("entries"))
+    by_host = materialize(hosts.select("host", F.explode(domains_of(F.col("host"))).alias("domain")).join(
+        validity_intervals(changes), "domain").groupBy("host").agg(F.collect_list(entry).alias("entries")))
+    few = (by_host.agg(F.sum(F.size("entries"))).first()[0] or 0) <= BROADCAST_ENTRIES
     at = F.col("capture.fetched_at")
     active = F.filter("entries", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])))
-    return rows.join(by_host, "host", "left").select("capture", "host", F.array_min(active).alias("entry")).select(
+    return rows.join(F.broadcast(by_host) if few else by_host, "host", "left").select("capture", "host", F.array_min(active).alias("entry")).select(
         "capture", "host", F.col("entry").isNotNull().alias("blocked"),
         F.col("entry.domain").alias("domain"), F.col("entry.category").alias("category"),
         F.col("entry.valid_from").alias("listed_since"))
