@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll.__main__ import available_reports, main
-from tillroll.plans import orders
+from tillroll.plans import orders, retail
 
 
 def reports():
@@ -35,3 +35,8 @@ def test_command_line_runs_a_report(spark, sf0001, tmp_path, capsys):
     assert spark.read.parquet(out).count() > 0
     assert main(["product_sales_totals", sf0001, "--explain"]) == 0
     assert "HashAggregate" in capsys.readouterr().out
+
+
+def test_shape_reads_the_raw_rows_once(spark, sf0001, capsys):
+    retail.retail_shape(spark, sf0001).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1

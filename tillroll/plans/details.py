@@ -4,6 +4,8 @@ monthly snapshot table, and validation of order references."""
 from __future__ import annotations
 
 import functools
+import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll import session
 from tillroll.functions import month_name, month_start
+from tillroll.operators import joins
 from tillroll.sources import catalog, tables
 
 ORDER_DETAILS_VIEW = "order_details"
@@ -131,31 +134,33 @@ def monthly_orders_snapshot(spark: SparkSession, tables_dir: str, location: str
 def orders_orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-NULL order reference that matches no row of its table.
 
-    One pass over the orders: each gives its three references as rows, which
-    are then matched with the keys of all three tables together.
+    References are made distinct before they are matched, so only the few that
+    match nothing are looked up in the orders.
     """
-    references = F.explode(F.array(*[
-        F.struct(F.lit(column).alias("RefColumn"), F.col(column).cast("long").alias("RefValue"))
-        for column, _, _ in REFERENCES])).alias("reference")
-    found = tables.orders(spark, tables_dir).select("OrderID", references).select("OrderID", "reference.*")
-    keys = functools.reduce(DataFrame.unionByName, [
-        tables.read_table(spark, tables_dir, table).select(F.lit(column).alias("RefColumn"), F.col(key).alias("RefValue"))
-        for column, table, key in REFERENCES])
-    return found.where("RefValue IS NOT NULL").join(keys, ["RefColumn", "RefValue"], "left_anti").select(
-        "OrderID", "RefColumn", "RefValue")
-
-
-def publish_sales_database(spark: SparkSession, tables_dir: str, database: str) -> dict[str, str]:
+    orders = tables.orders(spark, tables_dir)
+
+    def orphans(column: str, table: str, key: str) -> DataFrame:
+        known = tables.read_table(spark, tables_dir, table).select(F.col(key).alias(column))
+        missing = orders.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+        return orders.join(joins.bounded_broadcast(session.materialize(missing)), column, "left_semi").select(
+            "OrderID", F.lit(column).alias("RefColumn"), F.col(column).alias("RefValue"))
+
+    return functools.reduce(DataFrame.unionByName, [orphans(*reference) for reference in REFERENCES])
+
+
+def publish_sales_database(spark: SparkSession, tables_dir: str, database: str, location: str | None = None) -> dict[str, str]:
     """Store the sales tables, a monthly snapshot and the reporting views in ``database``.
 
-    Earlier objects of the same names are replaced.  The views are stored as
+    Rows are kept below ``location`` (the session's warehouse folder unless
+    given), each time in new folders.  Earlier objects of the same names are replaced.  The views are stored as
     definitions over the database's own tables.  Returns each object's kind.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    kinds = {}
+    kinds, run = {}, uuid.uuid4().hex[:12]
+    root = posixpath.join(location or spark.conf.get("spark.sql.warehouse.dir"), f"{database}-{run}")
 
     def store(name: str, df: DataFrame) -> None:
-        catalog.refresh_table(spark, f"{database}.{name}", df, session.fresh_dir(spark, f"{database}-{name}"))
+        catalog.refresh_table(spark, f"{database}.{name}", df, posixpath.join(root, name))
         kinds[name] = "table"
 
     for table in ["shop_orders", "shop_orders_archive", "shop_customers", "shop_employees", "shop_products"]:
@@ -169,9 +174,10 @@ def publish_sales_database(spark: SparkSession, tables_dir: str, database: str)
     return kinds
 
 
-def sales_database_publish(spark: SparkSession, tables_dir: str, database: str = "sales") -> DataFrame:
+def sales_database_publish(spark: SparkSession, tables_dir: str, database: str = "sales",
+                           location: str | None = None) -> DataFrame:
     """Publish the sales database and list its objects as another session sees them."""
-    kinds = publish_sales_database(spark, tables_dir, database)
+    kinds = publish_sales_database(spark, tables_dir, database, location)
     reader = spark.newSession()
     found = []
     for name, kind in kinds.items():

@@ -62,20 +62,23 @@ def retail_clean(spark: SparkSession, tables_dir: str, output: str | None = None
 
 
 def retail_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and columns raw, after dropping incomplete rows, and fully cleaned."""
+    """Rows and columns raw, after dropping incomplete rows, and fully cleaned.
+
+    One grouping of the raw rows gives all three counts: complete rows by what
+    de-duplication compares, and all incomplete ones together.
+    """
     raw = tables.retail_raw(spark, tables_dir)
-    clean = cleaning.clean(raw)
-    stages = raw.agg(F.count(F.lit(1)).alias("raw"),
-                     F.count_if(~cleaning.any_missing(raw)).alias("complete"))
-    clean_rows = clean.select(F.count(F.lit(1))).scalar()
-    rows = F.array(
-        F.struct(F.lit("raw").alias("Stage"), F.col("raw").alias("Rows"), F.lit(len(raw.columns)).alias("Columns")),
-        F.struct(F.lit("complete").alias("Stage"), F.col("complete").alias("Rows"),
-                 F.lit(len(raw.columns)).alias("Columns")),
-        F.struct(F.lit("clean").alias("Stage"), clean_rows.alias("Rows"), F.lit(len(clean.columns)).alias("Columns")),
-    )
-    return stages.select(F.explode(rows).alias("s")).select(
-        "s.Stage", F.col("s.Rows").cast("long").alias("Rows"), F.col("s.Columns").cast("int").alias("Columns"))
+    complete = ~cleaning.any_missing(raw)
+    compared = cleaning.drop_columns(raw).columns
+    marked = raw.select(complete.alias("__complete"), *[F.when(complete, F.col(c)).alias(c) for c in compared])
+    groups = cleaning.comparable(marked, cleaning.WHOLE_NUMBER_COLUMNS + cleaning.AMOUNT_COLUMNS).groupBy(
+        "__complete", *compared).agg(F.count(F.lit(1)).alias("n"))
+    counts = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("raw"),
+                        F.coalesce(F.sum(F.when(F.col("__complete"), F.col("n"))), F.lit(0)).alias("complete"),
+                        F.count_if("__complete").alias("clean"))
+    columns = {"raw": len(raw.columns), "complete": len(raw.columns), "clean": len(compared)}
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("Stage"), F.col(stage).alias("Rows"), F.lit(n).alias("Columns")) for stage, n in columns.items()])))
 
 
 def retail_null_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
