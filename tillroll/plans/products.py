@@ -157,11 +157,13 @@ def category_unusual_sales_days(spark: SparkSession, tables_dir: str, days: int
     before = Window.partitionBy("Category").orderBy("SalesDate").rowsBetween(-days, -1)
 
     def median(values):
-        ordered = F.array_sort(values)
-        return (F.get(ordered, F.lit((days - 1) // 2)) + F.get(ordered, F.lit(days // 2))) / 2
+        middle = lambda ordered: (F.get(ordered, F.lit((days - 1) // 2)) + F.get(ordered, F.lit(days // 2))) / 2
+        return F.transform(F.array(F.array_sort(values)), middle)[0]
 
+    # Lambdas name the median, so that it is not computed again for every day compared with it.
+    typical_and_spread = F.transform(F.array(median(F.col("Before"))), lambda typical: F.struct(
+        typical.alias("TypicalSales"), median(F.transform("Before", lambda x: F.abs(x - typical))).alias("Spread")))[0]
     judged = filled.withColumn("Before", F.collect_list("DailySales").over(before)).where(F.size("Before") == days)
-    judged = judged.withColumn("TypicalSales", median(F.col("Before")))
-    judged = judged.withColumn("Spread", median(F.transform("Before", lambda x: F.abs(x - F.col("TypicalSales")))))
+    judged = judged.select("Category", "SalesDate", "DailySales", F.inline(F.array(typical_and_spread)))
     unusual = F.abs(F.col("DailySales") - F.col("TypicalSales")) > spreads * F.col("Spread")
     return judged.where(unusual).select("Category", "SalesDate", "DailySales", "TypicalSales", "Spread")
