@@ -9,7 +9,8 @@ import pytest
 MODULES = {"orders": "tillroll.plans.orders", "customers": "tillroll.plans.customers",
            "products": "tillroll.plans.products", "employees": "tillroll.plans.employees",
            "archive": "tillroll.plans.archive", "details": "tillroll.plans.details",
-           "retail": "tillroll.plans.retail", "jobs": "tillroll.streaming.jobs"}
+           "retail": "tillroll.plans.retail", "events": "tillroll.plans.events",
+           "behaviour": "tillroll.plans.behaviour", "jobs": "tillroll.streaming.jobs"}
 
 EXPECTED = [
     ("orders", "total_sales", "TotalSales bigint"),
@@ -166,6 +167,23 @@ EXPECTED = [
     ("retail", "retail_customer_master",
      "Customer_ID bigint, Name string, Email string, Phone string, Address string, City string, State string, "
      "Zipcode bigint, Country string, Age bigint, Gender string, Income string, Customer_Segment string"),
+    ("customers", "customer_duplicates", "CustomerID bigint, Matches bigint, FirstCustomerID bigint"),
+    ("products", "products_bought_together",
+     "ProductID bigint, OtherProductID bigint, Customers bigint, Support double, Confidence double, "
+     "Lift double"),
+    ("archive", "order_status_at_month_ends", "ReportDate date, OrderStatus string, Orders bigint, Sales bigint"),
+    ("customers", "active_customers_by_period", "OrderDate date, Customers7 bigint, Customers30 bigint, Customers365 bigint"),
+    ("events", "user_sessions", "user_id bigint, SessionStart timestamp_ntz, SessionEnd timestamp_ntz, Events bigint"),
+    ("events", "user_purchase_funnel", "Step int, EventType string, Users bigint"),
+    ("archive", "orders_load_changes",
+     "OrderID bigint, Change string, ChangedColumns string, ProductID bigint, CustomerID bigint, "
+     "SalesPersonID bigint, OrderDate date, ShipDate date, OrderStatus string, Quantity int, "
+     "Sales int, CreationTime timestamp_ntz"),
+    ("products", "category_unusual_sales_days", "Category string, SalesDate date, DailySales bigint, TypicalSales double, Spread double"),
+    ("jobs", "orders_stream_later_versions",
+     "OrderID bigint, OrderTime timestamp_ntz, OrderStatus string, Sales int, "
+     "VersionTime timestamp_ntz, VersionStatus string, VersionSales int"),
+    ("behaviour", "customer_reorder_prediction", "CustomerID bigint, ReorderProbability double"),
     ("jobs", "orders_stream_ingest",
      "OrderID bigint, ProductID bigint, CustomerID bigint, SalesPersonID bigint, OrderDate date, "
      "ShipDate date, OrderStatus string, Quantity int, Sales int, CreationTime timestamp_ntz"),
