@@ -1,6 +1,8 @@
-"""The joined Kneser-Ney estimates equal a direct computation, and they tell prose from debris."""
+"""The joined Kneser-Ney estimates equal a direct computation, and they tell prose from debris.
+
+All texts are made up for the tests.
+"""
 
-import math
 import random
 from collections import Counter, defaultdict
 
@@ -8,17 +10,18 @@ import numpy as np
 import pytest
 
 from tillroll.llm import perplexity
+from tillroll.session import materialize
 
-N, S = perplexity.ORDER, perplexity.SYMBOLS
+N = perplexity.ORDER
 
 
-def symbols(text):
-    return [perplexity.START] * (N - 1) + [int(perplexity.symbol_table()[ord(c)]) for c in text]
+def padded(text):
+    return perplexity.START * (N - 1) + text
 
 
 def direct_model(texts):
     """Probability function of interpolated modified Kneser-Ney, with dictionaries."""
-    counts = {N: Counter(tuple(s[i:i + N]) for s in map(symbols, texts) for i in range(len(s) - N + 1))}
+    counts = {N: Counter(s[i:i + N] for s in map(padded, texts) for i in range(len(s) - N + 1))}
     for size in range(N - 1, 0, -1):
         counts[size] = Counter(g[1:] for g in counts[size + 1])
     taken, contexts = {}, {}
@@ -35,7 +38,7 @@ def direct_model(texts):
     def p(gram):
         size = len(gram)
         if size == 0:
-            return 1 / S
+            return 1 / (len(counts[1]) + 1)
         inside = contexts[size].get(gram[:-1])
         if not inside:
             return p(gram[1:])
@@ -46,6 +49,11 @@ def direct_model(texts):
     return p
 
 
+def direct_perplexity(p, text):
+    own = padded(text)
+    return 2 ** -np.mean([np.log2(p(own[i:i + N])) for i in range(len(text))])
+
+
 def prose(pick, words=30):
     return " ".join("".join(pick.choice(["ta", "ri", "mo", "ne", "lu"]) for _ in range(pick.randrange(1, 4))) for _ in range(words))
 
@@ -53,21 +61,39 @@ def prose(pick, words=30):
 @pytest.fixture(scope="module")
 def trained(spark):
     pick = random.Random(6)
-    texts = [prose(pick) + ". Été!" for _ in range(60)]
+    texts = [prose(pick) + ". Été 東京!" for _ in range(500)]
     trusted = spark.createDataFrame([(t, "en") for t in texts] + [(None, "en"), ("", None)], "text string, lang string")
     return texts, perplexity.train(trusted.repartition(4))
 
 
-def test_estimates_equal_direct_computation(trained):
-    texts, model = trained
+def test_perplexities_equal_direct_computation(spark, monkeypatch):
+    pick = random.Random(5)
+    texts = [prose(pick, 12) + pick.choice([". Été!", " 東京", " 🙂"]) for _ in range(40)]
+    estimates, characters = perplexity.estimate(materialize(
+        perplexity.count_ngrams(spark.createDataFrame([(t,) for t in texts], "text string"))))
+    rows = estimates.toArrow()
+    keyed = spark.createDataFrame(
+        list(zip(perplexity.keys_of(rows["ngram"].combine_chunks()).tolist(), rows["p"].to_pylist(), rows["rest"].to_pylist())),
+        "key long, p double, rest double")
     p = direct_model(texts)
-    for text in ("tari mone.", "QX #7 ñ", "Tamo"):
-        own = symbols(text)
-        grams = [tuple(own[i:i + N]) for i in range(len(text))]
-        codes, _ = perplexity.ngrams([text])
-        assert np.allclose(model.bits.value[codes], [-math.log2(p(g)) for g in grams], rtol=1e-4)
-    every = model.bits.value.reshape(-1, S)
-    assert np.allclose((2.0 ** -every).sum(axis=1), 1, atol=1e-3)
+    asked = texts[:5] + ["tari mone.", "QX #7 ñ", "東", "\n\n", "京京 🙂🙂"]
+    docs = spark.createDataFrame([(t,) for t in asked], "text string").repartition(3)
+    for chars in (perplexity.CHARS_PER_BLOCK, 50):
+        monkeypatch.setattr(perplexity, "CHARS_PER_BLOCK", chars)
+        found = perplexity.perplexities(docs, perplexity.Model(keyed, characters)).collect()
+        assert len(found) == len(asked)
+        for r in found:
+            assert r.perplexity == pytest.approx(direct_perplexity(p, r.row.text), rel=1e-9)
+    assert sum(p("tamo" + c) for c in {*"".join(texts), "#"}) == pytest.approx(1)
+
+
+def test_limit_is_the_quantile_of_held_out_documents(spark, trained):
+    texts, model = trained
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    held_out = [r.text for r in df.where(f"pmod(xxhash64(text), {perplexity.HELD_OUT}) = 0").collect()]
+    p = direct_model([t for t in texts if t not in set(held_out)])
+    highest = sorted(direct_perplexity(p, t) for t in held_out)[-1]  # fewer than 200 documents
+    assert [(r.of_lang, r.limit) for r in model.limits.collect()] == [("en", pytest.approx(1.1 * highest))]
 
 
 def test_unseen_prose_stays_and_debris_goes(spark, trained):

@@ -1,98 +1,127 @@
 """Quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-The model predicts characters from the three before them.  Characters are
-grouped into 48 symbols (letters by themselves, the rest by kind), so it learns
-what ordinary writing looks like and is surprised by shouting, markup debris
-and symbol noise in any language.
+The model predicts each character, whatever its script, from the four before
+it.  Its n-gram tables grow with the trusted text and stay distributed: counts
+are added up per n-gram, and the interpolated modified Kneser-Ney estimates come
+from joins of n-gram counts with the counts of their contexts and of their
+shorter forms.
 
-Counting is distributed: every task counts its own texts, counts are added up
-per n-gram, and the interpolated modified Kneser-Ney estimates come from joins
-of n-gram counts with the counts of their contexts and of their shorter forms,
-all sharded by key.  A model has at most 48**4 entries however much text it was
-trained on, which is why it can be sent to every task for scoring.
+Documents are scored by another join.  They are put into blocks of bounded
+size; each block asks for its distinct n-grams once, receives the estimates of
+those the model knows, and scores its texts with them.  So no task ever holds
+the model, and a frequent n-gram costs one row per block, not one per use.
 
 A document is kept if its perplexity is no higher than that of nearly all
-trusted documents of its language.  A few surprising characters say little, so
-a text may exceed that limit by a fixed number of bits in total.
+trusted documents of its language.  The limits come from every tenth trusted
+document, which the model is not trained on.  A few surprising characters say
+little, so a text may exceed its limit by a fixed number of bits in total.
 """
 
 from __future__ import annotations
 
 import functools
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm import tables
 from tillroll.session import materialize
 
-SYMBOLS = 48
-ORDER = 4
+ORDER = 5
+START = "\n"  # a text begins like a line
 CHARS_PER_SLICE = 2_000_000
+CHARS_PER_BLOCK = 32_000_000
+HELD_OUT = 10  # every tenth trusted document sets limits instead of training
+LEAST_HELD_OUT = 20  # documents a language needs for a limit of its own
 SPARE_BITS = 16  # by which a whole text may exceed its language's limit
-START, SPACE, LINE, CAPITAL, DIGIT, OTHER = 0, 1, 2, 3, 4, 5
-SINGLE = {".": 6, ",": 7, "|": 8}
-KINDS = {"'\"`’“”«»": 9, "-–—_": 10, "()[]{}<>": 11, "!?": 12, "#$%&*@+=~^/\\": 13}
-FIRST_LETTER = 14  # a to z, then eight symbols shared by all other letters
-
-
-@functools.lru_cache(maxsize=1)
-def symbol_table() -> np.ndarray:
-    """Symbol of every code point."""
-    table = np.full(0x110000, OTHER, np.uint8)
-    for point in range(0x110000):
-        kind = unicodedata.category(chr(point))
-        if kind[0] == "L":
-            table[point] = CAPITAL if kind == "Lu" else FIRST_LETTER + 26 + point % 8
-        elif kind[0] == "N":
-            table[point] = DIGIT
-        elif kind[0] == "Z":
-            table[point] = SPACE
-    table[ord("a"):ord("z") + 1] = FIRST_LETTER + np.arange(26)
-    table[[9, 11, 12]], table[[10, 13]] = SPACE, LINE
-    for chars, symbol in {**SINGLE, **KINDS}.items():
-        table[[ord(c) for c in chars]] = symbol
-    return table
-
-
-def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all character n-grams of the texts, each text starting afresh, and their number per text."""
-    lengths = np.array([len(t) for t in texts], np.int64)
-    points = np.frombuffer(("\0" * (ORDER - 1)).join(["", *texts]).encode("utf-32-le", "replace"), np.uint32)
-    symbols = symbol_table()[points].astype(np.int32)
-    ends = np.cumsum(lengths + ORDER - 1)
-    starts = ends - lengths
-    for k in range(1, ORDER):
-        symbols[starts - k] = START
-    code = symbols.copy()
-    for k in range(1, ORDER):
-        code[k:] += symbols[:-k] * SYMBOLS ** k
-    text_chars = np.ones(len(code), bool)
-    for k in range(1, ORDER):
-        text_chars[starts - k] = False
-    return code[text_chars], lengths
+FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that keys use all 64 bits
+
+
+def keys_of(ngrams: pa.Array) -> np.ndarray:
+    """64-bit keys of n-grams of any size up to ``ORDER``, as ``Texts`` computes them."""
+    sizes = pc.utf8_length(ngrams).to_numpy(zero_copy_only=False).astype(np.int64)
+    points = np.frombuffer("".join(ngrams.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    starts, keys = np.cumsum(sizes) - sizes, np.ones(len(sizes), np.uint64)
+    for k in range(ORDER):
+        longer = sizes > k
+        keys[longer] = keys[longer] * FACTOR + points[starts[longer] + k]
+    return keys.view(np.int64)
+
+
+class Texts:
+    """Distinct character n-grams of some texts, each text starting afresh.
+
+    ``keys[k]`` holds the key of the k characters up to every position, ``at``
+    one position of every distinct longest n-gram, and ``codes`` says which of
+    them ends at each character of the texts.
+    """
+
+    def __init__(self, texts: list[str]):
+        self.lengths = np.array([len(t) for t in texts], np.int64)
+        self.joined = (START * ORDER).join(["", *texts])
+        points = np.frombuffer(self.joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        self.keys = [np.ones(len(points), np.uint64)]
+        for _ in range(ORDER):
+            longer = points + FACTOR
+            longer[1:] = self.keys[-1][:-1] * FACTOR + points[1:]
+            self.keys.append(longer)
+        row_starts = np.cumsum(self.lengths + ORDER) - self.lengths
+        in_text = np.ones(len(points), bool)
+        for k in range(1, ORDER + 1):
+            in_text[row_starts - k] = False
+        positions = np.flatnonzero(in_text)
+        self.codes, distinct = pd.factorize(self.keys[ORDER][positions])
+        self.at = np.zeros(len(distinct), np.int64)
+        self.at[self.codes] = positions
+
+    def wanted(self) -> np.ndarray:
+        """Keys of all n-grams and contexts, of every size, that scoring looks up."""
+        own = [self.keys[k][self.at] for k in range(1, ORDER + 1)]
+        contexts = [self.keys[k][self.at - 1] for k in range(ORDER)]
+        return pd.unique(np.concatenate(own + contexts))
+
+    def bits(self, known: np.ndarray, p: np.ndarray, rest: np.ndarray, characters: int) -> np.ndarray:
+        """Information of each text, given the estimates of the ``known`` keys (ascending)."""
+
+        def found(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            if not len(known):
+                return np.full(len(keys), np.nan)
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            return np.where(known[at] == keys, values[at], np.nan)
+
+        chance = np.full(len(self.at), 1 / characters)
+        for size in range(1, ORDER + 1):
+            left = found(rest, self.keys[size - 1][self.at - 1])
+            own = found(p, self.keys[size][self.at])
+            chance = np.where(np.isnan(own), np.where(np.isnan(left), 1, left) * chance, own)
+        return tables.sum_by_row(-np.log2(chance)[self.codes], self.lengths)
+
+
+def sliced(texts: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
+    """The texts in slices of bounded size; a NULL counts as empty."""
+    own = pc.fill_null(texts, "").to_pylist()
+    for part in tables.slices([len(t) for t in own], CHARS_PER_SLICE):
+        yield Texts(own[part])
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``ngram`` and ``count`` over a frame with the column ``text``."""
+    """``ngram`` (``ORDER`` characters) and ``count`` over a frame with the column ``text``."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch["text"].fillna("").tolist()
-            for part in tables.slices([len(t) for t in own], CHARS_PER_SLICE):
-                codes, _ = ngrams(own[part])
-                found, times = np.unique(codes, return_counts=True)
-                total[found] += times
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"ngram": seen, "count": total[seen]})
-
-    return texts.select("text").mapInPandas(counted, "ngram long, count long").groupBy("ngram").agg(
+            for part in sliced(batch.column("text")):
+                ngrams = [part.joined[i - ORDER + 1:i + 1] for i in part.at.tolist()]
+                times = np.bincount(part.codes, minlength=len(ngrams))
+                yield pa.RecordBatch.from_arrays([pa.array(ngrams, pa.string()), pa.array(times, pa.int64())], ["ngram", "count"])
+
+    return texts.select("text").mapInArrow(counted, "ngram string, count long").groupBy("ngram").agg(
         F.sum("count").alias("count"))
 
 
@@ -104,100 +133,108 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.1), k - 0.1) for k, d in zip((1, 2, 3), found)]
 
 
-def estimate(counts: DataFrame) -> DataFrame:
-    """Kneser-Ney estimates of all orders from the counts of the longest n-grams.
+def estimate(counts: DataFrame) -> tuple[DataFrame, int]:
+    """Kneser-Ney estimates of all sizes from the counts of the longest n-grams.
 
-    Rows are ``size`` (symbols in the n-gram), ``ngram``, its probability
-    ``p``, and ``rest``: what is left for the shorter form after this n-gram as
-    a context (NULL if it never is one).
+    Rows are ``ngram``, its probability ``p`` (NULL if it only begins others),
+    and ``rest``: what is left for the shorter form after this n-gram as a
+    context (NULL if it never is one).  The number returned is that of
+    different characters, with one more for all that were never seen.
     """
     by_size = {ORDER: counts}
-    for size in range(ORDER - 1, 0, -1):  # shorter forms count the different symbols they follow
-        by_size[size] = by_size[size + 1].groupBy((F.col("ngram") % SYMBOLS ** size).alias("ngram")).agg(
-            F.count("*").alias("count"))
+    for size in range(ORDER - 1, 0, -1):  # shorter forms count the different characters they follow
+        by_size[size] = materialize(by_size[size + 1].groupBy(F.expr("substring(ngram, 2)").alias("ngram")).agg(
+            F.count("*").alias("count")))
+    characters = by_size[1].count() + 1
     shorter, levels = None, []
     for size in range(1, ORDER + 1):
         d1, d2, d3 = discounts(by_size[size])
         taken = F.when(F.col("count") == 1, d1).when(F.col("count") == 2, d2).otherwise(d3)
-        context = F.floor(F.col("ngram") / SYMBOLS).alias("context")
+        context = F.substring("ngram", 1, size - 1).alias("context")
         contexts = by_size[size].groupBy(context).agg(
             F.sum("count").alias("total"), (F.sum(taken) / F.sum("count")).alias("rest"))
-        level = by_size[size].select("ngram", context, ((F.col("count") - taken)).alias("own")).join(contexts, "context")
+        level = by_size[size].select("ngram", context, (F.col("count") - taken).alias("own")).join(contexts, "context")
         if shorter is None:
-            level = level.withColumn("lower", F.lit(1 / SYMBOLS))
+            level = level.withColumn("lower", F.lit(1 / characters))
         else:
             lower = shorter.select(F.col("ngram").alias("suffix"), F.col("p").alias("lower"))
-            level = level.join(lower, F.col("ngram") % SYMBOLS ** (size - 1) == F.col("suffix"))
+            level = level.join(lower, F.expr("substring(ngram, 2)") == F.col("suffix"))
         p = F.col("own") / F.col("total") + F.col("rest") * F.col("lower")
         shorter = materialize(level.select("ngram", p.alias("p")))
-        levels.append(shorter.select(F.lit(size).alias("size"), "ngram", "p", F.lit(None).cast("double").alias("rest")))
-        levels.append(contexts.select(F.lit(size - 1).alias("size"), F.col("context").alias("ngram"),
-                                      F.lit(None).cast("double").alias("p"), "rest"))
-    return functools.reduce(DataFrame.unionByName, levels)
-
-
-def information(estimates: pd.DataFrame) -> np.ndarray:
-    """Bits of every possible n-gram's last symbol given the others; unseen ones back off to shorter forms."""
-    p = np.full(1, 1 / SYMBOLS)
-    for size in range(1, ORDER + 1):
-        rest = np.ones(SYMBOLS ** (size - 1))
-        contexts = estimates[(estimates["size"] == size - 1) & estimates["rest"].notna()]
-        rest[contexts["ngram"].to_numpy(np.int64)] = contexts["rest"]
-        shorter = np.tile(p, SYMBOLS) if size > 1 else np.repeat(p, SYMBOLS)
-        p = np.repeat(rest, SYMBOLS) * shorter
-        own = estimates[(estimates["size"] == size) & estimates["p"].notna()]
-        p[own["ngram"].to_numpy(np.int64)] = own["p"]
-    return -np.log2(p).astype(np.float32)
+        levels.append(shorter.withColumn("rest", F.lit(None).cast("double")))
+        levels.append(contexts.select(F.col("context").alias("ngram"), F.lit(None).cast("double").alias("p"), "rest"))
+    both = functools.reduce(DataFrame.unionByName, levels)
+    return both.groupBy("ngram").agg(F.max("p").alias("p"), F.max("rest").alias("rest")), characters
 
 
 @dataclass(frozen=True)
 class Model:
-    """Bits per n-gram, on every task, and the highest accepted perplexity per language."""
+    """Estimates by n-gram key, the number of characters, and the highest accepted perplexity per language."""
 
-    bits: object
+    estimates: DataFrame
+    characters: int
     limits: DataFrame | None = None
 
 
-def perplexities(text: Column, bits) -> Column:
-    """Perplexity per character of a text column; NULL for NULL and empty texts."""
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """``row`` (the input row) and ``perplexity`` per character of its ``text``; NULL for NULL and empty texts."""
+    rows = docs.select(F.struct("*").alias("row"))
+    blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_BLOCK + 1
+    # With the partition in the hash, rows that repeat in full are spread as well.
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("row", F.spark_partition_id()), F.lit(blocks)))
 
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            texts, parts = batch.fillna("").tolist(), [np.zeros(0)]
-            for part in tables.slices([len(t) for t in texts], CHARS_PER_SLICE):
-                codes, lengths = ngrams(texts[part])
-                total = tables.sum_by_row(bits.value[codes], lengths)
-                parts.append(np.where(lengths > 0, 2 ** (total / np.maximum(lengths, 1)), np.nan))
-            yield pd.Series(np.concatenate(parts)).astype("Float64")
+    def ask(block: pa.Table) -> pa.Table:
+        wanted = [part.wanted() for part in sliced(pc.struct_field(block["row"], "text"))]
+        keys = pd.unique(np.concatenate([np.zeros(0, np.uint64), *wanted])).view(np.int64)
+        return pa.table({"block": np.repeat(block["block"][0].as_py(), len(keys)), "key": np.sort(keys)})
 
-    return F.nanvl(scored.asNondeterministic()(text), F.lit(None).cast("double"))
+    characters = model.characters
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = answers["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        known, p, rest = keys[order], *[answers[c].to_numpy().astype(np.float64)[order] for c in ("p", "rest")]
+        parts = [np.zeros(0)]
+        for part in sliced(pc.struct_field(block["row"], "text")):
+            bits = part.bits(known, p, rest, characters)
+            parts.append(np.where(part.lengths > 0, 2 ** (bits / np.maximum(part.lengths, 1)), np.nan))
+        return pa.table({"row": block["row"], "perplexity": pa.array(np.concatenate(parts), from_pandas=True)})
+
+    answers = rows.groupBy("block").applyInArrow(ask, "block long, key long").join(model.estimates, "key")
+    kind = T.StructType([rows.schema["row"], T.StructField("perplexity", T.DoubleType())])
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
 
 
 def train(trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> Model:
     """Model of ``trusted`` (columns ``text`` and ``lang``) and its limits.
 
-    A language's limit is the given quantile of its trusted documents'
+    A language's limit is the given quantile of its held-out documents'
     perplexity times ``slack``, which allows for text the model has not seen.
+    Languages with few held-out documents get no limit of their own.
     """
-    spark = trusted.sparkSession
-    estimates = estimate(materialize(count_ngrams(trusted))).toArrow().to_pandas()  # at most 48**4 n-grams
-    bits = spark.sparkContext.broadcast(information(estimates))
-    scored = trusted.select("lang", perplexities(F.col("text"), bits).alias("perplexity"))
-    highest = F.percentile_approx("perplexity", quantile, 10_000) * slack
-    limits = scored.groupBy(F.coalesce("lang", F.lit("")).alias("of_lang")).agg(highest.alias("limit"))
-    return Model(bits, materialize(limits))
+    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    estimates, characters = estimate(materialize(count_ngrams(trusted.where(~held_out))))
+
+    @F.arrow_udf("long")
+    def key(ngrams: pa.Array) -> pa.Array:
+        return pa.array(keys_of(ngrams))
+
+    model = Model(materialize(estimates.select(key("ngram").alias("key"), "p", "rest")), characters)
+    scored = perplexities(trusted.where(held_out).select("lang", "text"), model)
+    limits = scored.groupBy(F.coalesce("row.lang", F.lit("")).alias("of_lang")).agg(
+        (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit"), F.count("perplexity").alias("documents"))
+    return Model(model.estimates, characters, materialize(limits.where(F.col("documents") >= LEAST_HELD_OUT).drop("documents")))
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:
     """Columns ``row`` (the input row), ``perplexity``, ``limit`` and ``kept`` for every row of ``docs``.
 
-    A language without trusted text has the highest limit of the others.
-    Documents without text are not kept; without any trusted text all others are.
+    A language without a limit has the highest one of the others.  Documents
+    without text are not kept; without any limit all others are.  Repeated rows
+    are judged alike, and an empty table gives an empty one.
     """
     highest = model.limits.agg(F.max("limit")).first()[0]
-    scored = docs.select(F.struct("*").alias("row"), perplexities(F.col("text"), model.bits).alias("perplexity"))
-    scored = scored.withColumn("of_lang", F.coalesce("row.lang", F.lit("")))
+    scored = perplexities(docs, model).withColumn("of_lang", F.coalesce("row.lang", F.lit("")))
     limit = F.coalesce("limit", F.lit(highest).cast("double"), F.lit(float("inf")))
     excess = F.length("row.text") * (F.log2("perplexity") - F.log2(limit))
     return scored.join(F.broadcast(model.limits), "of_lang", "left").select(  # one row per language
