@@ -176,33 +176,58 @@ class Model:
     limits: DataFrame | None = None
 
 
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of each block in compressed chunks of about ``CHARS_PER_SLICE``, which take half the room in a shuffle."""
+    for batch in batches:
+        for block in batch.column("block").unique():
+            rows = batch.filter(pc.equal(batch.column("block"), block)).select(["row"])
+            sizes = pc.fill_null(pc.utf8_length(pc.struct_field(rows.column("row"), "text")), 0)
+            for part in tables.slices(sizes.to_pylist(), CHARS_PER_SLICE):
+                chunk = pa.BufferOutputStream()
+                with pa.ipc.new_stream(chunk, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(rows.slice(part.start, part.stop - part.start))
+                yield pa.RecordBatch.from_pydict(
+                    {"block": [block.as_py()], "chunk": pa.array([chunk.getvalue().to_pybytes()], pa.binary())})
+
+
+def unpacked(block: pa.Table) -> Iterator[tuple[pa.Table, Texts]]:
+    """The chunks of a block, one at a time, with their texts."""
+    for chunk in block["chunk"]:
+        rows = pa.ipc.open_stream(chunk.as_buffer()).read_all()
+        yield rows, Texts(pc.fill_null(pc.struct_field(rows["row"], "text"), "").to_pylist())
+
+
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     """``row`` (the input row) and ``perplexity`` per character of its ``text``; NULL for NULL and empty texts."""
-    rows = docs.select(F.struct("*").alias("row"))
-    blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_BLOCK + 1
-    # With the partition in the hash, rows that repeat in full are spread as well.
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("row", F.spark_partition_id()), F.lit(blocks)))
+    sizes = docs.select(F.length("text").alias("chars"), F.spark_partition_id().alias("partition"))
+    chars, last = sizes.agg(F.sum("chars"), F.max("partition")).first()
+    per_partition = ((chars or 0) // CHARS_PER_BLOCK + 1) / ((last or 0) + 1)
+    # A block takes neighbouring partitions or a part of one; rows that repeat in full may share one partition at most.
+    place = F.spark_partition_id() + F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / (1 << 20)
+    blocks = docs.select(F.struct("*").alias("row")).withColumn("block", F.floor(place * per_partition))
+    kind = T.StructType([blocks.schema["row"], T.StructField("perplexity", T.DoubleType())])
+    blocks = blocks.mapInArrow(packed, "block long, chunk binary")
+    characters = model.characters
 
     def ask(block: pa.Table) -> pa.Table:
-        wanted = [part.wanted() for part in sliced(pc.struct_field(block["row"], "text"))]
-        keys = pd.unique(np.concatenate([np.zeros(0, np.uint64), *wanted])).view(np.int64)
-        return pa.table({"block": np.repeat(block["block"][0].as_py(), len(keys)), "key": np.sort(keys)})
-
-    characters = model.characters
+        keys = np.zeros(0, np.uint64)
+        for _, texts in unpacked(block):
+            keys = pd.unique(np.concatenate([keys, texts.wanted()]))
+        return pa.table({"block": np.repeat(block["block"][0].as_py(), len(keys)), "key": np.sort(keys.view(np.int64))})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys = answers["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         known, p, rest = keys[order], *[answers[c].to_numpy().astype(np.float64)[order] for c in ("p", "rest")]
-        parts = [np.zeros(0)]
-        for part in sliced(pc.struct_field(block["row"], "text")):
-            bits = part.bits(known, p, rest, characters)
-            parts.append(np.where(part.lengths > 0, 2 ** (bits / np.maximum(part.lengths, 1)), np.nan))
-        return pa.table({"row": block["row"], "perplexity": pa.array(np.concatenate(parts), from_pandas=True)})
-
-    answers = rows.groupBy("block").applyInArrow(ask, "block long, key long").join(model.estimates, "key")
-    kind = T.StructType([rows.schema["row"], T.StructField("perplexity", T.DoubleType())])
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
+        scored = []
+        for rows, texts in unpacked(block):
+            bits = texts.bits(known, p, rest, characters)
+            per_character = np.where(texts.lengths > 0, 2 ** (bits / np.maximum(texts.lengths, 1)), np.nan)
+            scored.append(rows.append_column("perplexity", pa.array(per_character, from_pandas=True)))
+        return pa.concat_tables(scored)
+
+    answers = blocks.groupBy("block").applyInArrow(ask, "block long, key long").join(model.estimates, "key")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
 
 
 def train(trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> Model:
