@@ -36,7 +36,7 @@ from tillroll.session import materialize
 
 ORDER = 5
 START = "\n"  # a text begins like a line
-CHARS_PER_SLICE = 2_000_000
+CHARS_PER_SLICE = 500_000
 CHARS_PER_BLOCK = 32_000_000
 HELD_OUT = 10  # every tenth trusted document sets limits instead of training
 LEAST_HELD_OUT = 20  # documents a language needs for a limit of its own
@@ -244,7 +244,8 @@ def train(trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> Mo
     def key(ngrams: pa.Array) -> pa.Array:
         return pa.array(keys_of(ngrams))
 
-    model = Model(materialize(estimates.select(key("ngram").alias("key"), "p", "rest")), characters)
+    model = Model(materialize(estimates.select(
+        key("ngram").alias("key"), F.col("p").cast("float"), F.col("rest").cast("float"))), characters)
     scored = perplexities(trusted.where(held_out).select("lang", "text"), model)
     limits = scored.groupBy(F.coalesce("row.lang", F.lit("")).alias("of_lang")).agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit"), F.count("perplexity").alias("documents"))
