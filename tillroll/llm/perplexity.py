@@ -235,7 +235,8 @@ def train(trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> Mo
 
     A language's limit is the given quantile of its held-out documents'
     perplexity times ``slack``, which allows for text the model has not seen.
-    Languages with few held-out documents get no limit of their own.
+    Languages with few held-out documents get no limit of their own, unless
+    all have few.
     """
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
     estimates, characters = estimate(materialize(count_ngrams(trusted.where(~held_out))))
@@ -249,7 +250,9 @@ def train(trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> Mo
     scored = perplexities(trusted.where(held_out).select("lang", "text"), model)
     limits = scored.groupBy(F.coalesce("row.lang", F.lit("")).alias("of_lang")).agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit"), F.count("perplexity").alias("documents"))
-    return Model(model.estimates, characters, materialize(limits.where(F.col("documents") >= LEAST_HELD_OUT).drop("documents")))
+    limits = materialize(limits.where("documents > 0"))
+    enough = limits.where(F.col("documents") >= LEAST_HELD_OUT)
+    return Model(model.estimates, characters, (limits if enough.isEmpty() else enough).drop("documents"))
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:

@@ -127,7 +127,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
     """Fit a chain on at most ``sample`` of the documents that ``labels`` covers.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category; rows with a NULL
-    are left out.  Which rows are drawn depends on their ids alone.
+    are left out.  Which rows are drawn depends on their ids alone.  Of rows
+    that repeat an id one counts, and without any rows nothing is flagged.
     """
     drawn = labels.select("doc_id", *categories).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     own_words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
@@ -174,6 +175,9 @@ def predictions(text: Column, chain: list[Link]) -> Column:
 
 
 def classify(docs: DataFrame, chain: list[Link], threshold: float = 0.3) -> DataFrame:
-    """``doc_id``, each category's probability, and ``flagged``: whether the last one exceeds ``threshold``."""
+    """``doc_id``, each category's probability, and ``flagged``: whether the last one exceeds ``threshold``.
+
+    Repeated rows are judged alike, and an empty table gives an empty one.
+    """
     scored = docs.select("doc_id", predictions(F.col("text"), chain).alias("p"))
     return scored.select("doc_id", "p.*", (F.col("p")[chain[-1].category] > threshold).alias("flagged"))
