@@ -42,6 +42,22 @@ def test_tokens_and_round_trip(spark, reference, tmp_path):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest(), r.doc_id
 
 
+def test_one_python_worker_per_task(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "a")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    byte_bpe.document_tokens(spark, str(tmp_path), PATH).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") + plan.count("EvalPython") == 1
+
+
+def test_columns_equal_the_round_trip(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CHARS_PER_SLICE", 500)
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string").repartition(2)
+    ranks = byte_bpe.load_ranks(spark, PATH)
+    tokens = byte_bpe.tokenize(docs, PATH)
+    apart = tokens.withColumn("decoded", byte_bpe.decode(tokens.ids, ranks)).collect()
+    assert sorted(apart) == sorted(byte_bpe.round_trip(docs, PATH).collect())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.tokenize(docs, PATH).count() == 0

@@ -18,11 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import tables
+from tillroll.llm import tables, words
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -263,14 +265,35 @@ def tokenize(docs: DataFrame, rank_path: str) -> DataFrame:
     return docs.select("doc_id", encode(F.col("text"), load_ranks(docs.sparkSession, rank_path)).alias("ids"))
 
 
+def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
+    """``doc_id``, packed ``ids`` and ``decoded`` (the bytes these stand for) for every row of ``docs``.
+
+    The same worker encodes and decodes a bounded slice of the texts at a time,
+    so that it never holds the ids and bytes of a whole batch.
+    """
+    ranks = load_ranks(docs.sparkSession, rank_path)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(ranks.value)
+        for batch in batches:
+            done = 0
+            for texts in words.slices(batch.column("text"), CHARS_PER_SLICE):
+                ids = own.encode(pc.fill_null(texts, "").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(done, len(texts)), pa.array(ids, pa.binary()),
+                     pa.array(own.decode(ids), pa.binary())], ["doc_id", "ids", "decoded"])
+                done += len(texts)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(coded, f"doc_id {kind}, ids binary, decoded binary")
+
+
 def document_tokens(spark: SparkSession, folder: str, rank_path: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to.
 
     ``rank_path`` defaults to the 50k vocabulary in the folder TOKENIZER_DIR names.
     """
     rank_path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    tokens = tokenize(tables.read(spark, folder, "documents"), rank_path)
-    ranks = load_ranks(spark, rank_path)
-    return tokens.withColumn("decoded", decode(F.col("ids"), ranks)).select(
+    return round_trip(tables.read(spark, folder, "documents"), rank_path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
