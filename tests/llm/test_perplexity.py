@@ -87,6 +87,14 @@ def test_perplexities_equal_direct_computation(spark, monkeypatch):
     assert sum(p("tamo" + c) for c in {*"".join(texts), "#"}) == pytest.approx(1)
 
 
+def test_a_block_asks_for_each_ngram_once():
+    first, again = perplexity.Texts(["tari mone"]), perplexity.Texts(["", "tari mone"])
+    longest, keys = first.wanted(np.zeros(0, np.uint64))
+    assert len(longest) == len("tari mone") and set(longest) < set(keys)
+    new, more = again.wanted(np.sort(longest))
+    assert not len(new) and not len(more)
+
+
 def test_limit_is_the_quantile_of_held_out_documents(spark, trained):
     texts, model = trained
     df = spark.createDataFrame([(t,) for t in texts], "text string")

@@ -31,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm import tables
+from tillroll.llm import tables, words
 from tillroll.session import materialize
 
 ORDER = 5
 START = "\n"  # a text begins like a line
 CHARS_PER_SLICE = 500_000
-CHARS_PER_BLOCK = 32_000_000
+CHARS_PER_BLOCK = 48_000_000
+ZSTD_LEVEL = 5  # a sixth smaller than level 1, for little more time
 HELD_OUT = 10  # every tenth trusted document sets limits instead of training
 LEAST_HELD_OUT = 20  # documents a language needs for a limit of its own
 SPARE_BITS = 16  # by which a whole text may exceed its language's limit
@@ -81,34 +82,45 @@ class Texts:
         self.at = np.zeros(len(distinct), np.int64)
         self.at[self.codes] = positions
 
-    def wanted(self) -> np.ndarray:
-        """Keys of all n-grams and contexts, of every size, that scoring looks up."""
-        own = [self.keys[k][self.at] for k in range(1, ORDER + 1)]
-        contexts = [self.keys[k][self.at - 1] for k in range(ORDER)]
-        return pd.unique(np.concatenate(own + contexts))
+    def wanted(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Longest n-grams that are not ``known`` (ascending keys), and all n-grams and contexts that scoring them looks up."""
+        at = self.at[place_in(known, self.keys[ORDER][self.at]) < 0]
+        own = [self.keys[k][at] for k in range(1, ORDER + 1)]
+        contexts = [self.keys[k][at - 1] for k in range(ORDER)]
+        return own[-1], pd.unique(np.concatenate(own + contexts))
 
     def bits(self, known: np.ndarray, p: np.ndarray, rest: np.ndarray, characters: int) -> np.ndarray:
         """Information of each text, given the estimates of the ``known`` keys (ascending)."""
 
         def found(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-            if not len(known):
-                return np.full(len(keys), np.nan)
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            return np.where(known[at] == keys, values[at], np.nan)
-
-        chance = np.full(len(self.at), 1 / characters)
-        for size in range(1, ORDER + 1):
-            left = found(rest, self.keys[size - 1][self.at - 1])
-            own = found(p, self.keys[size][self.at])
-            chance = np.where(np.isnan(own), np.where(np.isnan(left), 1, left) * chance, own)
+            at, out = place_in(known, keys), np.full(len(keys), np.nan)
+            out[at >= 0] = values[at[at >= 0]]
+            return out
+
+        chance, unsettled = np.ones(len(self.at)), np.arange(len(self.at))
+        for size in range(ORDER, 0, -1):  # shorter forms are looked up only for n-grams without an estimate
+            own = found(p, self.keys[size][self.at[unsettled]])
+            seen = ~np.isnan(own)
+            chance[unsettled[seen]] *= own[seen]
+            unsettled = unsettled[~seen]
+            left = found(rest, self.keys[size - 1][self.at[unsettled] - 1])
+            chance[unsettled] *= np.where(np.isnan(left), 1, left)
+        chance[unsettled] /= characters
         return tables.sum_by_row(-np.log2(chance)[self.codes], self.lengths)
 
 
+def place_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Position of each key among the ``known`` ones (ascending), -1 if it is not there."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at, -1)
+
+
 def sliced(texts: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
     """The texts in slices of bounded size; a NULL counts as empty."""
-    own = pc.fill_null(texts, "").to_pylist()
-    for part in tables.slices([len(t) for t in own], CHARS_PER_SLICE):
-        yield Texts(own[part])
+    for part in words.slices(texts, CHARS_PER_SLICE):
+        yield Texts(pc.fill_null(part, "").to_pylist())
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
@@ -177,17 +189,19 @@ class Model:
 
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of each block in compressed chunks of about ``CHARS_PER_SLICE``, which take half the room in a shuffle."""
+    """Rows of each block in compressed chunks of about ``CHARS_PER_SLICE``, which take less than half the room in a shuffle."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", ZSTD_LEVEL))
     for batch in batches:
-        for block in batch.column("block").unique():
-            rows = batch.filter(pc.equal(batch.column("block"), block)).select(["row"])
-            sizes = pc.fill_null(pc.utf8_length(pc.struct_field(rows.column("row"), "text")), 0)
-            for part in tables.slices(sizes.to_pylist(), CHARS_PER_SLICE):
+        rows, blocks = batch.select(["row"]), batch.column("block").to_numpy()
+        sizes = pc.fill_null(pc.utf8_length(pc.struct_field(rows.column("row"), "text")), 0).to_numpy()
+        for block in np.unique(blocks):
+            own = np.flatnonzero(blocks == block)
+            for part in tables.slices(sizes[own].tolist(), CHARS_PER_SLICE):
                 chunk = pa.BufferOutputStream()
-                with pa.ipc.new_stream(chunk, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(rows.slice(part.start, part.stop - part.start))
+                with pa.ipc.new_stream(chunk, rows.schema, options=options) as out:
+                    out.write_batch(rows.take(pa.array(own[part])))
                 yield pa.RecordBatch.from_pydict(
-                    {"block": [block.as_py()], "chunk": pa.array([chunk.getvalue().to_pybytes()], pa.binary())})
+                    {"block": pa.array([block]), "chunk": pa.array([chunk.getvalue().to_pybytes()], pa.binary())})
 
 
 def unpacked(block: pa.Table) -> Iterator[tuple[pa.Table, Texts]]:
@@ -210,9 +224,12 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     characters = model.characters
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = np.zeros(0, np.uint64)
+        longest, keys = np.zeros(0, np.uint64), [np.zeros(0, np.uint64)]
         for _, texts in unpacked(block):
-            keys = pd.unique(np.concatenate([keys, texts.wanted()]))
+            new, wanted = texts.wanted(longest)
+            longest = np.sort(np.concatenate([longest, new]), kind="stable")
+            keys.append(wanted)
+        keys = pd.unique(np.concatenate(keys))
         return pa.table({"block": np.repeat(block["block"][0].as_py(), len(keys)), "key": np.sort(keys.view(np.int64))})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
