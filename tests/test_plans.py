@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from tillroll.__main__ import available_reports, main
-from tillroll.plans import orders, retail
+from tillroll.plans import details, orders, retail
+from tillroll.sources import catalog
 
 
 def reports():
@@ -15,6 +16,7 @@ def reports():
 
 @pytest.mark.parametrize("name,fn", reports(), ids=[n for n, _ in reports()])
 def test_no_python_evaluation(spark, sf0001, name, fn, capsys):
+    catalog.drop_if_exists(spark, details.MONTHLY_ORDERS_SNAPSHOT, "table")  # a first build needs the name free
     fn(spark, sf0001).explain()
     plan = capsys.readouterr().out
     assert "EvalPython" not in plan and "PythonUDF" not in plan, name
