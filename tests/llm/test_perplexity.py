@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import perplexity
@@ -95,6 +96,14 @@ def test_a_block_asks_for_each_ngram_once():
     assert not len(new) and not len(more)
 
 
+def test_a_chunk_is_looked_up_in_parts():
+    row = pa.StructArray.from_arrays([pa.array(["tari " * 20_000] * 4 + [None])], ["text"])
+    [chunk] = perplexity.packed([pa.record_batch({"row": row, "block": pa.array([0] * 5)})])
+    parts = list(perplexity.unpacked(chunk["chunk"]))
+    assert [texts.lengths.tolist() for _, texts in parts] == [[100_000] * 2, [100_000] * 2 + [0]]
+    assert pa.concat_tables([rows for rows, _ in parts])["row"].to_pylist() == row.to_pylist()
+
+
 def test_limit_is_the_quantile_of_held_out_documents(spark, trained):
     texts, model = trained
     df = spark.createDataFrame([(t,) for t in texts], "text string")

@@ -20,7 +20,7 @@ little, so a text may exceed its limit by a fixed number of bits in total.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,7 @@ from tillroll.session import materialize
 ORDER = 5
 START = "\n"  # a text begins like a line
 CHARS_PER_SLICE = 500_000
+CHARS_PER_PART = 250_000  # of a chunk, looked up at once
 CHARS_PER_BLOCK = 48_000_000
 ZSTD_LEVEL = 5  # a sixth smaller than level 1, for little more time
 HELD_OUT = 10  # every tenth trusted document sets limits instead of training
@@ -59,34 +60,35 @@ def keys_of(ngrams: pa.Array) -> np.ndarray:
 class Texts:
     """Distinct character n-grams of some texts, each text starting afresh.
 
-    ``keys[k]`` holds the key of the k characters up to every position, ``at``
-    one position of every distinct longest n-gram, and ``codes`` says which of
-    them ends at each character of the texts.
+    ``at`` holds one position of every distinct longest n-gram, and ``codes``
+    says which of them ends at each character of the texts.
     """
 
     def __init__(self, texts: list[str]):
         self.lengths = np.array([len(t) for t in texts], np.int64)
         self.joined = (START * ORDER).join(["", *texts])
-        points = np.frombuffer(self.joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        self.keys = [np.ones(len(points), np.uint64)]
-        for _ in range(ORDER):
-            longer = points + FACTOR
-            longer[1:] = self.keys[-1][:-1] * FACTOR + points[1:]
-            self.keys.append(longer)
+        self.points = np.frombuffer(self.joined.encode("utf-32-le"), np.uint32)
         row_starts = np.cumsum(self.lengths + ORDER) - self.lengths
-        in_text = np.ones(len(points), bool)
+        in_text = np.ones(len(self.points), bool)
         for k in range(1, ORDER + 1):
             in_text[row_starts - k] = False
         positions = np.flatnonzero(in_text)
-        self.codes, distinct = pd.factorize(self.keys[ORDER][positions])
+        self.codes, distinct = pd.factorize(self.keys(positions, ORDER))
         self.at = np.zeros(len(distinct), np.int64)
         self.at[self.codes] = positions
 
+    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Keys of the ``size`` characters up to each position, computed when asked for: all of them would take 48 bytes a character."""
+        keys = np.ones(len(at), np.uint64)
+        for back in reversed(range(size)):
+            keys = keys * FACTOR + self.points[at - back]
+        return keys
+
     def wanted(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Longest n-grams that are not ``known`` (ascending keys), and all n-grams and contexts that scoring them looks up."""
-        at = self.at[place_in(known, self.keys[ORDER][self.at]) < 0]
-        own = [self.keys[k][at] for k in range(1, ORDER + 1)]
-        contexts = [self.keys[k][at - 1] for k in range(ORDER)]
+        at = self.at[place_in(known, self.keys(self.at, ORDER)) < 0]
+        own = [self.keys(at, k) for k in range(1, ORDER + 1)]
+        contexts = [self.keys(at - 1, k) for k in range(ORDER)]
         return own[-1], pd.unique(np.concatenate(own + contexts))
 
     def bits(self, known: np.ndarray, p: np.ndarray, rest: np.ndarray, characters: int) -> np.ndarray:
@@ -99,11 +101,11 @@ class Texts:
 
         chance, unsettled = np.ones(len(self.at)), np.arange(len(self.at))
         for size in range(ORDER, 0, -1):  # shorter forms are looked up only for n-grams without an estimate
-            own = found(p, self.keys[size][self.at[unsettled]])
+            own = found(p, self.keys(self.at[unsettled], size))
             seen = ~np.isnan(own)
             chance[unsettled[seen]] *= own[seen]
             unsettled = unsettled[~seen]
-            left = found(rest, self.keys[size - 1][self.at[unsettled] - 1])
+            left = found(rest, self.keys(self.at[unsettled] - 1, size - 1))
             chance[unsettled] *= np.where(np.isnan(left), 1, left)
         chance[unsettled] /= characters
         return tables.sum_by_row(-np.log2(chance)[self.codes], self.lengths)
@@ -204,11 +206,13 @@ def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     {"block": pa.array([block]), "chunk": pa.array([chunk.getvalue().to_pybytes()], pa.binary())})
 
 
-def unpacked(block: pa.Table) -> Iterator[tuple[pa.Table, Texts]]:
-    """The chunks of a block, one at a time, with their texts."""
-    for chunk in block["chunk"]:
+def unpacked(chunks: Iterable[pa.Scalar]) -> Iterator[tuple[pa.Table, Texts]]:
+    """Rows of the chunks with their texts, a part of a chunk at a time."""
+    for chunk in chunks:
         rows = pa.ipc.open_stream(chunk.as_buffer()).read_all()
-        yield rows, Texts(pc.fill_null(pc.struct_field(rows["row"], "text"), "").to_pylist())
+        texts = pc.fill_null(pc.struct_field(rows["row"], "text"), "")
+        for part in tables.slices(pc.utf8_length(texts).to_pylist(), CHARS_PER_PART):
+            yield rows[part], Texts(texts[part].to_pylist())
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
@@ -220,31 +224,34 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     place = F.spark_partition_id() + F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / (1 << 20)
     blocks = docs.select(F.struct("*").alias("row")).withColumn("block", F.floor(place * per_partition))
     kind = T.StructType([blocks.schema["row"], T.StructField("perplexity", T.DoubleType())])
-    blocks = blocks.mapInArrow(packed, "block long, chunk binary")
+    blocks = blocks.mapInArrow(packed, "block long, chunk binary").repartition("block")
     characters = model.characters
 
     def ask(block: pa.Table) -> pa.Table:
         longest, keys = np.zeros(0, np.uint64), [np.zeros(0, np.uint64)]
-        for _, texts in unpacked(block):
+        for _, texts in unpacked(block["chunk"]):
             new, wanted = texts.wanted(longest)
             longest = np.sort(np.concatenate([longest, new]), kind="stable")
             keys.append(wanted)
-        keys = pd.unique(np.concatenate(keys))
-        return pa.table({"block": np.repeat(block["block"][0].as_py(), len(keys)), "key": np.sort(keys.view(np.int64))})
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = answers["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        known, p, rest = keys[order], *[answers[c].to_numpy().astype(np.float64)[order] for c in ("p", "rest")]
-        scored = []
-        for rows, texts in unpacked(block):
+        keys = np.unique(np.concatenate(keys).view(np.int64))
+        return pa.table({"block": np.repeat(block["block"][0].as_py(), len(keys)), "key": keys})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, answers = [], []
+        for batch in batches:  # in any order
+            chunks.extend(batch.column("chunk").drop_null())
+            answers.append(batch.select(["key", "p", "rest"]).filter(batch.column("key").is_valid()))
+        keys, p, rest = [column.to_numpy() for column in pa.Table.from_batches(answers).columns]
+        order = np.argsort(keys.view(np.uint64))
+        known, p, rest = keys.view(np.uint64)[order], p[order], rest[order]
+        for rows, texts in unpacked(chunks):  # one at a time, so that a block's texts are never held together
             bits = texts.bits(known, p, rest, characters)
             per_character = np.where(texts.lengths > 0, 2 ** (bits / np.maximum(texts.lengths, 1)), np.nan)
-            scored.append(rows.append_column("perplexity", pa.array(per_character, from_pandas=True)))
-        return pa.concat_tables(scored)
+            yield from rows.append_column("perplexity", pa.array(per_character, from_pandas=True)).to_batches()
 
-    answers = blocks.groupBy("block").applyInArrow(ask, "block long, key long").join(model.estimates, "key")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
+    answers = blocks.groupBy("block").applyInArrow(ask, "block long, key long").join(model.estimates, "key").repartition("block")
+    both = blocks.unionByName(answers, allowMissingColumns=True)  # both sides are in place for the grouping
+    return both.groupBy("block").applyInArrow(score, kind)
 
 
 def train(trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> Model:
