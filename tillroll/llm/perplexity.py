@@ -73,7 +73,10 @@ class Texts:
         for k in range(1, ORDER + 1):
             in_text[row_starts - k] = False
         positions = np.flatnonzero(in_text)
-        self.codes, distinct = pd.factorize(self.keys(positions, ORDER))
+        longest = np.ones(len(self.points) - ORDER + 1, np.uint64)
+        for k in range(ORDER):
+            longest = longest * FACTOR + self.points[k:k + len(longest)]
+        self.codes, distinct = pd.factorize(longest[positions - ORDER + 1])
         self.at = np.zeros(len(distinct), np.int64)
         self.at[self.codes] = positions
 

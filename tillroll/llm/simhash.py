@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,11 +60,10 @@ def fingerprint(text: str, words_per_shingle: int = SHINGLE_WORDS) -> int:
 def fingerprints(text: Column, words_per_shingle: int = SHINGLE_WORDS) -> Column:
     """Fingerprint of a text column as a (signed) long; a NULL text is an empty one."""
 
-    @F.pandas_udf("long")
-    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            values = [fingerprint(t, words_per_shingle) for t in batch.fillna("")]
-            yield pd.Series(np.array(values, np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:  # only one text at a time becomes a string
+        values = [fingerprint(t.as_py() or "", words_per_shingle) for t in texts]
+        return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return hashed.asNondeterministic()(text)
 
